@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space, together with the four ASCII separator controls.
-_WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
-_NUMBER = r"-?[0-9]+(\.[0-9]+)?"
+# Unicode white space, which ends at U+3000, together with the four ASCII separator controls.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 # A number as sign, whole part without leading zeros, and fraction without trailing zeros.
 _NUMBER_PARTS = r"\A(-?)0*([1-9][0-9]*|0)(?:\.0+|(\.[0-9]*[1-9])0*)?\z"
 
@@ -17,7 +17,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 def strip_space(text: Column | str) -> Column:
     """``text`` without any white space, inner white space included."""
-    return F.regexp_replace(text, _WHITE_SPACE, "")
+    return F.translate(text, _WHITE_SPACE, "")
 
 
 def to_number(text: Column | str) -> Column:
@@ -25,8 +25,7 @@ def to_number(text: Column | str) -> Column:
 
     A cast alone would also accept ``NaN``, ``1e3`` and ``4d``.
     """
-    bare = strip_space(text)
-    return F.when(matches(bare, _NUMBER), bare.try_cast("double"))
+    return F.regexp_substr(strip_space(text), F.lit(_NUMBER)).cast("double")
 
 
 def shorten_number(text: Column) -> Column:

@@ -76,7 +76,7 @@ def impute_customer_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["gender", "relation_type", "segment", "join_channel", "area_name"]
     raw = read_table(spark, data_dir, "train_profile").select("row_id", "customer_id", *columns)
     profile = strip_columns(raw.withColumn("n_gaps", count_gaps(columns)), columns)
-    modes = fit_group_modes(profile, CUSTOMER, columns)
+    modes = fit_group_modes(raw, CUSTOMER, columns, tidy=strip_space("category"))
     counted = modes.fill_from_groups(profile).withColumns(
         {
             "n_from_customer": F.col("n_gaps") - count_gaps(columns),

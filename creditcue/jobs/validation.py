@@ -10,7 +10,7 @@ from creditcue.operators.counting import CATEGORY, count_categories, count_codes
 from creditcue.operators.imputation import describe_groups, fill_constants
 from creditcue.operators.panel import stack_splits, strip_columns
 from creditcue.operators.sketches import frequent_values
-from creditcue.plans.cleaning import tidy_codes
+from creditcue.plans.cleaning import tidy_category
 from creditcue.schema import ACCOUNT, AGE_COLUMNS, CODE_COLUMNS, CUSTOMER
 from creditcue.sources.tables import read_table
 from creditcue.timeline import RunMonths
@@ -43,7 +43,8 @@ def label_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per code column, how much the customer-mode fill supplies and how often it is contested."""
-    customers = describe_groups(tidy_codes(read_profiles(spark, data_dir)), CUSTOMER, CODE_COLUMNS)
+    profiles = read_profiles(spark, data_dir)
+    customers = describe_groups(profiles, CUSTOMER, CODE_COLUMNS, tidy=tidy_category())
     own_fills = F.sum(F.when(F.col("n_values") > 0, F.col("n_gaps")).otherwise(0))
     return customers.groupBy("column_name").agg(
         F.sum("n_present").alias("n_present"),

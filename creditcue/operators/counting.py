@@ -14,8 +14,11 @@ CATEGORY = ("column_name", "category")
 def melt(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per cell of ``columns``, as ``column_name`` and the text ``category``."""
     others = [name for name in rows.columns if name not in columns]
-    cells = [F.col(name).cast("string").alias(name) for name in columns]
-    return rows.unpivot(others, cells, *CATEGORY)
+    cells = F.posexplode(F.array(*[F.col(name).cast("string") for name in columns]))
+    # Unlike ``unpivot``, an explode lets Spark keep relying on how the rows are partitioned.
+    exploded = rows.select(*others, cells.alias("column_no", "category"))
+    name = F.get(F.lit(list(columns)), "column_no")
+    return exploded.select(*others, name.alias("column_name"), "category")
 
 
 def count_categories(

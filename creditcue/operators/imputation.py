@@ -93,17 +93,25 @@ class GroupModes:
 
 
 def fit_group_modes(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *, for_new_rows: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    *,
+    tidy: Column | None = None,
+    for_new_rows: bool = False,
 ) -> GroupModes:
     """Learn the modes of all ``columns`` in one pass over ``rows``, which have a ``row_id``.
 
     Within a group the largest value wins a tie. The column's mode is that of the column once its
     groups are filled, and there the smallest wins. Only the group modes that ``rows`` itself needs
     are kept, unless they are ``for_new_rows``.
+
+    For raw rows, ``tidy`` gives the clean value of a ``column_name`` and raw ``category``. It is
+    evaluated once per group and spelling instead of once per row.
     """
     numeric = numeric_columns(rows)
     hot = find_hot_keys(rows, keys)
-    counts = _count_in_groups(rows, hot, columns)
+    counts = _count_in_groups(rows, hot, columns, tidy)
     # A group's mode stands for as many more rows as the group has gaps.
     fills = counts.groupBy(*keys, "column_name").agg(
         F.max(_candidate(F.col("n_rows"), numeric))["category"].alias("category"),
@@ -130,13 +138,15 @@ def fit_group_modes(
     )
 
 
-def describe_groups(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group and ``column_name``, the evidence behind its mode.
+def describe_groups(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *, tidy: Column | None = None
+) -> DataFrame:
+    """Per group and ``column_name``, the evidence behind the mode of ``fit_group_modes``.
 
     ``n_present`` and ``n_gaps`` count rows, ``n_values`` the distinct values, and ``tied`` says
     whether several of them share the highest count.
     """
-    counts = _count_in_groups(rows, find_hot_keys(rows, keys), columns)
+    counts = _count_in_groups(rows, find_hot_keys(rows, keys), columns, tidy)
     largest = F.max(_candidate(F.col("n_rows")))["category"]
     smallest = F.min(_candidate(-F.col("n_rows")))["category"]
     return counts.groupBy(*keys, "column_name").agg(
@@ -147,11 +157,16 @@ def describe_groups(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     )
 
 
-def _count_in_groups(rows: DataFrame, hot: HotKeys, columns: Sequence[str]) -> DataFrame:
+def _count_in_groups(
+    rows: DataFrame, hot: HotKeys, columns: Sequence[str], tidy: Column | None
+) -> DataFrame:
     # Extracts arrive month by month, so a task meets a group about once and could not combine its
     # cells. Bringing whole rows together first is far cheaper than shuffling every cell.
-    together = rows.repartition(*hot.keys, hot.salt(["row_id"]))
-    return count_categories(together, columns, by=hot.keys)
+    parts = [*hot.keys, "part"]
+    together = rows.withColumn("part", hot.salt(["row_id"])).repartition(*parts)
+    spellings = count_categories(together, columns, by=parts)
+    values = spellings if tidy is None else spellings.withColumn("category", tidy)
+    return values.groupBy(*hot.keys, *CATEGORY).agg(F.sum("n_rows").alias("n_rows"))
 
 
 def _candidate(rank: Column, numeric: Sequence[str] = ()) -> Column:

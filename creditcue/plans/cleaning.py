@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditcue.errors import DataError
@@ -33,10 +33,15 @@ def clean_logs(train: DataFrame, test: DataFrame, undated_month: str = UNDATED_M
     return fill_constants(strip_columns(logs, ["period"]), dict.fromkeys(FLAGS, 0))
 
 
-def tidy_codes(profiles: DataFrame) -> DataFrame:
-    """Strip the code columns, and give the numbers among the customer types one spelling."""
-    codes = {name: strip_space(name) for name in CODE_COLUMNS}
-    return profiles.withColumns(codes | {"customer_type": shorten_number(codes["customer_type"])})
+def tidy_code(column_name: Column, code: Column) -> Column:
+    """A code without white space. Numbers among the customer types also get one spelling."""
+    bare = strip_space(code)
+    return F.when(column_name == "customer_type", shorten_number(bare)).otherwise(bare)
+
+
+def tidy_category() -> Column:
+    """``tidy_code`` for counted codes, which come as ``column_name`` and ``category``."""
+    return tidy_code(F.col("column_name"), F.col("category"))
 
 
 def fit_age_bins(counts: DataFrame, bin_counts: Mapping[str, int] = BIN_COUNTS) -> dict[str, Bins]:
@@ -52,13 +57,15 @@ def clean_profiles(profiles: DataFrame, bins: Mapping[str, Bins]) -> DataFrame:
     snapshots, and those in the indexes by a default. Address type, area code, spouse index and
     last active date carry no signal and are dropped.
     """
-    tidy = (
-        tidy_codes(fill_constants(profiles, INDEX_DEFAULTS))
+    binned = (
+        fill_constants(profiles, INDEX_DEFAULTS)
         .withColumns({name: to_number(name) for name in AGE_COLUMNS})
         .withColumns({f"{name}_bin": bins[name].assign(F.col(name)) for name in AGE_COLUMNS})
         .select("split", *ROW_KEYS, *AGE_COLUMNS, *BIN_COLUMNS, *CODE_COLUMNS, *INDEX_DEFAULTS)
     )
-    return fit_group_modes(tidy, CUSTOMER, [*BIN_COLUMNS, *CODE_COLUMNS]).fill(tidy)
+    modes = fit_group_modes(binned, CUSTOMER, [*BIN_COLUMNS, *CODE_COLUMNS], tidy=tidy_category())
+    codes = {name: tidy_code(F.lit(name), F.col(name)) for name in CODE_COLUMNS}
+    return modes.fill(binned.withColumns(codes))
 
 
 def check_rows_kept(name: str, before: DataFrame, after: DataFrame, keys: Sequence[str]) -> None:

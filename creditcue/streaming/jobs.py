@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from creditcue.functions.months import period_of
 from creditcue.functions.outcomes import count_cells, has_class, has_score, log_loss, rate_or_zero
+from creditcue.functions.text import strip_space
 from creditcue.operators.boosting import QUICK, Boosting
 from creditcue.operators.counting import CATEGORY, click_counts, target_rates, with_click_rates
 from creditcue.operators.imputation import GroupModes, fit_group_modes
@@ -73,17 +74,14 @@ def stream_impute_profiles(
     The modes are fitted and saved on the first call, so a resumed stream fills alike.
     """
     codes = ["gender", "segment", "join_channel", "area_name"]
-
-    def tidy(profile: DataFrame) -> DataFrame:
-        return strip_columns(profile.select("row_id", "customer_id", *codes), codes)
-
     folder = _stream_folder(spark, out_dir, "stream_impute_profiles")
     saved = VersionedFolder(spark, f"{folder}/modes")
     if not saved.current():
-        history = tidy(read_table(spark, data_dir, "train_profile"))
-        fit_group_modes(history, CUSTOMER, codes, for_new_rows=True).save(saved)
-    arrivals = tidy(stream_table(spark, data_dir, "test_profile", files_per_batch))
-    return append_stream(GroupModes.load(saved).fill(arrivals), folder)
+        history, tidy = read_table(spark, data_dir, "train_profile"), strip_space("category")
+        fit_group_modes(history, CUSTOMER, codes, tidy=tidy, for_new_rows=True).save(saved)
+    arrivals = stream_table(spark, data_dir, "test_profile", files_per_batch)
+    stripped = strip_columns(arrivals.select("row_id", "customer_id", *codes), codes)
+    return append_stream(GroupModes.load(saved).fill(stripped), folder)
 
 
 def stream_latest_accounts(
