@@ -1,9 +1,9 @@
 """Stored results that are safe to rerun and to interrupt.
 
-Every write goes to a new version folder and ends by adding a manifest. Readers take the newest
-version that has one. A rerun thus replaces a result as a whole, a stopped write is never seen,
-and a job can read a table while it writes the next version. This needs no rename, so it holds on
-object stores too. Nothing is deleted: expire old versions with the storage's own retention rules.
+Every write goes to a new version folder and ends by adding an empty ``_COMPLETE`` file. Readers
+take the newest version that has one. A rerun thus replaces a result as a whole, a stopped write is
+never seen, and a job can read a table while it writes the next version. This needs no rename, so it
+holds on object stores too. Nothing is deleted: expire old versions by the storage's own rules.
 """
 
 import hashlib
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from creditcue.sources.folders import Location
 
 MANIFEST = "_manifest.json"
+_COMPLETE = "_COMPLETE"
 _VERSION_NAME = re.compile(r"v([0-9]{8})-[0-9a-f]{8}")
 
 
@@ -44,14 +45,10 @@ class VersionedFolder:
     def current(self) -> Version | None:
         """The newest complete version, if there is one."""
         for name in reversed(self._version_names()):
-            manifest = Location(self.spark, f"{self.root}/{name}/{MANIFEST}")
-            if not manifest.exists():
-                continue
-            try:
-                return Version(f"{self.root}/{name}", json.loads(manifest.read_text()))
-            except json.JSONDecodeError:
-                # The writer was stopped inside the manifest itself.
-                continue
+            path = f"{self.root}/{name}"
+            if Location(self.spark, f"{path}/{_COMPLETE}").exists():
+                manifest = Location(self.spark, f"{path}/{MANIFEST}").read_text()
+                return Version(path, json.loads(manifest))
         return None
 
     def require(self) -> Version:
@@ -68,6 +65,7 @@ class VersionedFolder:
         path = f"{self.root}/v{number:08d}-{uuid.uuid4().hex[:8]}"
         manifest = {"parameters": self._parameters, **write(path)}
         Location(self.spark, f"{path}/{MANIFEST}").create_text(json.dumps(manifest, indent=1))
+        Location(self.spark, f"{path}/{_COMPLETE}").create_text("")
         return Version(path, manifest)
 
     def record(self, **facts: Any) -> Version:

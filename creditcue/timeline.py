@@ -1,4 +1,4 @@
-"""The months that a job works with. A month is text of the form ``YYYY-MM``, which sorts by time."""
+"""The months that a job works with. A month is written ``YYYY-MM``, which sorts by time."""
 
 import re
 from dataclasses import astuple, dataclass

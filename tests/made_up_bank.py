@@ -22,11 +22,11 @@ OPEN_DATES = [None, date(1970, 1, 1), date(2012, 2, 29)]
 AGES = [None, " NA", "N A", "?", "", "1e2", "NaN", "7.", "٤٢", "-1", " 18", "27", "2 7.0", "27.5"]
 AGES += ["30", "45\n", "52", "65", "70", "99.9", "100"]
 # U+FF5E ranks below U+1F3E6 by code point, but above it in UTF-16.
-CODES = [None, None, None, "", " \t", "A", "a", " A", "B　", "\x1cB", "～", "\U0001f3e6"]
+CODES = [None, None, None, "", " \t", "A", "a", " A", "B\u3000", "\x1cB", "\uff5e", "\U0001f3e6"]
 SPECIAL_CODES = {
     "customer_type": [None, None, "1", "01", "1.0", " 1 0", "2.50", "2.5", "-0.0", "P", "1.", ".5"],
     "staff_flag": [None, "S", " S", "s", "A", "N"],
-    "area_name": [None, None, "", 'Old, "Town"', "St. Ive\\", "Two\r\nLines", "雾区", "NA", "x" * 300],
+    "area_name": [None, None, "", 'Old, "Town"', "St.\\", "Two\r\nLines", "雾区", "NA", "x" * 300],
 }
 
 
@@ -47,11 +47,12 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     """All eight tables."""
     chance = random.Random(seed)
     train = [_snapshot(chance, 3 * n, 60, [*MONTHS, "2016-03", "2016-04"]) for n in range(420)]
+    test = [_snapshot(chance, n, 80, ["2016-03"] + 3 * ["2016-04"]) for n in range(90)]
     labelled = chance.sample([row["row_id"] for row in train], 390) + [1, 4, 5000]
     impressions = [_impression(chance, n) for n in range(300)]
     return {
         "train_profile": train,
-        "test_profile": [_snapshot(chance, n, 80, ["2016-03"] + 3 * ["2016-04"]) for n in range(90)],
+        "test_profile": test,
         "train_label": [{"row_id": n, "label": chance.choice([0, 0, 1, None])} for n in labelled],
         "train_log": [_holdings(chance, 65, [*MONTHS, None]) for _ in range(150)] * 2,
         "test_log": [_holdings(chance, 70, [*MONTHS[4:], "2016-04", None]) for _ in range(60)],
@@ -117,7 +118,7 @@ def _score(chance: random.Random, score_id: int, snapshot: dict) -> dict:
 def _delivery_lines(chance: random.Random) -> list[dict]:
     log_headers = [
         "customer_id,period,has_tax,has_home",
-        '﻿"has_tax",customer_id,has_legacy_plan,has_tax\r',
+        '\ufeff"has_tax",customer_id,has_legacy_plan,has_tax\r',
         "has_home,Period, has_tax,customer_id",
         "period,has_tax,has_funds,has_home",
         'customer_id,"period,has_tax,has_home',
@@ -126,10 +127,10 @@ def _delivery_lines(chance: random.Random) -> list[dict]:
     for delivery_id, log_header in enumerate(log_headers):
         size = 80 if delivery_id == 0 else 25
         header = ",".join(SNAPSHOT_COLUMNS)
-        answers = ["0", "1", "1\r", "NA", " 1", "1\r\r", '"0"']
-        files[delivery_id, "profile"] = ["", f"﻿{header}", header]
+        labels = chance.choices(["0", "1", "1\r", "NA", " 1", "1\r\r", '"0"'], k=size + delivery_id)
+        files[delivery_id, "profile"] = ["", f"\ufeff{header}", header]
         files[delivery_id, "profile"] += [_profile_line(chance) for _ in range(size)]
-        files[delivery_id, "label"] = ["label", "\r", *chance.choices(answers, k=size + delivery_id)]
+        files[delivery_id, "label"] = ["label", "\r", *labels]
         files[delivery_id, "log"] = ["\r", log_header, log_header, ""]
         files[delivery_id, "log"] += [_log_line(chance) for _ in range(size)]
     # The files are interleaved, so that the line ids of each one have gaps.
@@ -147,7 +148,8 @@ def _profile_line(chance: random.Random) -> str:
         chance.choice(["2015-01", '"2016-12"'] * 6 + ["", "2015-13", "2015-00", "2015-01-01"]),
     ]
     rest = chance.choices(["", '""', " 4 ", '"a,b"', '"""q"""', '""""', "\\", '","'], k=19)
-    last = chance.choice(["x", "", "x\r", '"y"\r'] * 4 + ['"open', 'mid"dle', '"a"b', "x,y", ' "a"'])
+    damaged = ['"open', 'mid"dle', '"a"b', "x,y", ' "a"']
+    last = chance.choice(["x", "", "x\r", '"y"\r'] * 4 + damaged)
     return ",".join([*key, *rest, last][: chance.choice([23] * 9 + [22])])
 
 
