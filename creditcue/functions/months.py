@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 MONTH_PATTERN = "[0-9]{4}-(?:0[1-9]|1[0-2])"
 
-# The longest gap, in months, of recency buckets 1 to 4. Longer gaps are bucket 5.
-_BUCKET_LIMITS = (1, 2, 4, 6)
-RECENCY_BUCKETS = range(len(_BUCKET_LIMITS) + 2)
+# The recency bucket of each gap from -1 to 7 months; gaps beyond these count as the nearest.
+_BUCKET_BY_GAP = [1, 0, 1, 2, 3, 3, 4, 4, 5]
+RECENCY_BUCKETS = sorted(set(_BUCKET_BY_GAP))
 
 
 def first_day(period: Column) -> Column:
@@ -50,7 +50,5 @@ def months_since(month: Column, cutoff: str, slack_days: int = 2) -> Column:
 
 def recency_bucket(gap: Column) -> Column:
     """Coarsen a gap in months: 1, 2, 3-4, 5-6 and more are buckets 1 to 5; 0 or null is 0."""
-    bucket = F.when(F.coalesce(gap, F.lit(0)) == 0, 0)
-    for number, limit in enumerate(_BUCKET_LIMITS, start=1):
-        bucket = bucket.when(gap <= limit, number)
-    return bucket.otherwise(RECENCY_BUCKETS[-1])
+    index = F.least(F.greatest(F.zeroifnull(gap) + 1, F.lit(0)), F.lit(len(_BUCKET_BY_GAP) - 1))
+    return F.get(F.lit(_BUCKET_BY_GAP), index)

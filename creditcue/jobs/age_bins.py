@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditcue.functions.text import to_number
 from creditcue.jobs.inputs import read_profiles
 from creditcue.operators.binning import fit_bins, histograms, refit_bins
-from creditcue.operators.counting import count_numbers, melt
+from creditcue.operators.counting import count_numbers
 from creditcue.operators.sketches import quantiles
 from creditcue.plans.cleaning import fit_age_bins
 from creditcue.plans.ingest import bins_to_json
@@ -75,9 +75,8 @@ def kmeans_refit_from_centres(
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the deciles of both ages, as borders for the interval encoder."""
-    numbers = melt(read_profiles(spark, data_dir), AGE_COLUMNS).select(
-        "column_name", to_number("category").alias("number")
-    )
+    ages = [to_number(name).alias(name) for name in AGE_COLUMNS]
+    numbers = read_profiles(spark, data_dir).unpivot([], ages, "column_name", "number")
     shares = {percent: percent / 100 for percent in range(10, 100, 10)}
     deciles = quantiles(numbers, ["column_name"], "number", shares, rank_error=1e-3)
     return deciles.withColumnsRenamed({"point": "percentile", "quantile": "border"})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditcue.functions.text import recode, shorten_number, strip_space, to_number
+from creditcue.functions.text import recode, strip_space, to_number
 from creditcue.jobs.inputs import read_profiles
 from creditcue.operators.counting import count_categories, count_codes, count_numbers
 from creditcue.operators.imputation import (
@@ -46,12 +46,8 @@ def clean_product_logs(
 
 def normalise_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every spelling of the profile codes with its clean category and its row count."""
-    column, bare = F.col("column_name"), strip_space("category")
-    clean = (
-        F.when(column == "customer_type", shorten_number(bare))
-        .when(column == "staff_flag", recode(bare, cleaning.STAFF_SYNONYMS))
-        .otherwise(bare)
-    )
+    column, tidy = F.col("column_name"), cleaning.tidy_category()
+    clean = F.when(column == "staff_flag", recode(tidy, cleaning.STAFF_SYNONYMS)).otherwise(tidy)
     spellings = count_categories(read_profiles(spark, data_dir), CODE_COLUMNS)
     return spellings.dropna(subset="category").select(
         column, F.col("category").alias("raw_value"), clean.alias("clean_value"), "n_rows"

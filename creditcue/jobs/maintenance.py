@@ -91,7 +91,8 @@ def store_sorted_log(
     sizes = log.groupBy("customer_id", "period").agg(F.count("*").alias("n_rows"))
     _, index = run_concurrently(
         spark,
-        lambda: table.write(log.orderBy(order)),
+        # Ties are ordered by their input split, so that a huge customer-month spans many tasks.
+        lambda: table.write(log.orderBy(*order, F.spark_partition_id())),
         lambda: running_totals(sizes, order, {"last_position": F.col("n_rows")}),
     )
     first_position = F.col("last_position") - F.col("n_rows") + 1

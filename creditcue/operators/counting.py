@@ -11,16 +11,6 @@ from creditcue.functions.text import strip_space, to_number
 CATEGORY = ("column_name", "category")
 
 
-def melt(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per cell of ``columns``, as ``column_name`` and the text ``category``."""
-    others = [name for name in rows.columns if name not in columns]
-    cells = F.posexplode(F.array(*[F.col(name).cast("string") for name in columns]))
-    # Unlike ``unpivot``, an explode lets Spark keep relying on how the rows are partitioned.
-    exploded = rows.select(*others, cells.alias("column_no", "category"))
-    name = F.get(F.lit(list(columns)), "column_no")
-    return exploded.select(*others, name.alias("column_name"), "category")
-
-
 def count_categories(
     rows: DataFrame,
     columns: Sequence[str],
@@ -32,7 +22,15 @@ def count_categories(
     Each entry of ``where`` adds a count of the rows that meet its condition.
     """
     counts = [F.count_if(condition).alias(name) for name, condition in (where or {}).items()]
-    return melt(rows, columns).groupBy(*by, *CATEGORY).agg(F.count("*").alias("n_rows"), *counts)
+    # Unlike ``unpivot``, an explode lets Spark keep relying on how the rows are partitioned.
+    cells = F.posexplode(F.array(*[F.col(name).cast("string") for name in columns]))
+    return (
+        rows.select("*", cells.alias("_column_no", "_cell"))
+        .groupBy(*by, "_column_no", "_cell")
+        .agg(F.count("*").alias("n_rows"), *counts)
+        .withColumn("_column_no", F.get(F.lit(list(columns)), "_column_no"))
+        .withColumnsRenamed({"_column_no": "column_name", "_cell": "category"})
+    )
 
 
 def count_codes(

@@ -9,6 +9,17 @@ from pyspark.sql import functions as F
 
 from creditcue.functions.outcomes import is_purchase
 from creditcue.operators.metrics import judged
+from creditcue.session import shuffle_partitions
+
+
+def few_tasks(rows: DataFrame) -> DataFrame:
+    """``rows`` in no more tasks than keep the cluster busy, without a shuffle.
+
+    A group's sketches, one from every task, are merged in one place. This keeps their number from
+    growing with the number of input splits.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
 
 def quantiles(
@@ -23,7 +34,8 @@ def quantiles(
     Each quantile is one of the group's values. ``n_rows`` counts its non-null values exactly.
     """
     estimate = F.percentile_approx(value, list(shares.values()), round(1 / rank_error))
-    groups = rows.groupBy(*by).agg(F.count(value).alias("n_rows"), estimate.alias("quantile"))
+    summary = [F.count(value).alias("n_rows"), estimate.alias("quantile")]
+    groups = few_tasks(rows).groupBy(*by).agg(*summary)
     points = F.inline(F.arrays_zip(F.lit(list(shares)).alias("point"), "quantile"))
     return groups.select(*by, "n_rows", points).select(*by, "point", "n_rows", "quantile")
 
@@ -44,7 +56,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         for name in columns
     ]
     return (
-        rows.agg(F.count("*").alias("n_rows"), *tops)
+        few_tasks(rows)
+        .agg(F.count("*").alias("n_rows"), *tops)
         .unpivot("n_rows", list(columns), "column_name", "top")
         .select("column_name", "n_rows", F.inline("top"))
         .where(F.col("item").isNotNull() & (F.col("est_rows") >= 0.75 * share * F.col("n_rows")))
@@ -99,7 +112,7 @@ class CountMin:
 
     def summarise(self, rows: DataFrame, keys: Sequence[str], *counts: Column) -> DataFrame:
         """The aggregates ``counts`` per ``cell``, where each key falls into ``depth`` cells."""
-        return rows.withColumn("cell", self._cells(keys)).groupBy("cell").agg(*counts)
+        return few_tasks(rows).withColumn("cell", self._cells(keys)).groupBy("cell").agg(*counts)
 
     def estimate(self, summary: DataFrame, wanted: DataFrame) -> DataFrame:
         """``est_<count>`` for each distinct row of ``wanted``, whose columns are the keys."""

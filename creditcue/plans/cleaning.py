@@ -17,6 +17,8 @@ BIN_COUNTS = {"age": 5, "account_age": 4}
 BIN_COLUMNS = tuple(f"{name}_bin" for name in AGE_COLUMNS)
 # What a gap means in the numeric indexes: not new, the basic level, not active.
 INDEX_DEFAULTS = {"new_customer_index": 0, "customer_level": 1, "activity_index": 0}
+# Code columns that mix numbers with letters.
+NUMERIC_CODES = ["customer_type"]
 # Staff codes that mean the same as another.
 STAFF_SYNONYMS = {"S": "A"}
 UNDATED_MONTH = RunMonths().last_logged
@@ -34,9 +36,9 @@ def clean_logs(train: DataFrame, test: DataFrame, undated_month: str = UNDATED_M
 
 
 def tidy_code(column_name: Column, code: Column) -> Column:
-    """A code without white space. Numbers among the customer types also get one spelling."""
+    """A code without white space, and with one spelling per number where codes are numbers."""
     bare = strip_space(code)
-    return F.when(column_name == "customer_type", shorten_number(bare)).otherwise(bare)
+    return F.when(column_name.isin(NUMERIC_CODES), shorten_number(bare)).otherwise(bare)
 
 
 def tidy_category() -> Column:

@@ -14,8 +14,10 @@ Result = TypeVar("Result")
 TUNING = {
     # Recording the Python call site of every Column triples the time to build wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Training and scoring sets have well over the default of 100 columns.
-    "spark.sql.codegen.maxFields": "200",
+    # The JVM never compiles a longer method, so such a stage is faster in separate steps.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One run generates several hundred classes, and its training and scoring halves share many.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -32,8 +34,11 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": str(256 * 1024),
+            # With one class loader, planning and tasks compile generated code once between them.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     )

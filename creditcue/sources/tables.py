@@ -18,7 +18,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One table as a stream, in which every file that is added to it arrives once."""
-    reader = spark.readStream.schema(TABLES[name])
+    # By default Spark skips a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream's plain path must be a folder, but a glob may match a single file as well.

@@ -33,6 +33,7 @@ from creditcue.sources.extracts import Extracts
 from creditcue.sources.scratch import output_folder
 from creditcue.sources.store import VersionedFolder
 from creditcue.sources.tables import read_table, stream_table
+from creditcue.streaming.deduplication import count_once
 from creditcue.streaming.matching import count_labelled_rows
 from creditcue.streaming.scoring import prepare_scorer
 from creditcue.streaming.sinks import append_stream, upsert_stream
@@ -168,11 +169,10 @@ def stream_daily_click_rates(
         .withColumn("shown_on", F.col("shown_at").cast("date"))
         .select("impression_id", *keys, "click")
         .dropna()
-        .dropDuplicates(["impression_id"])
     )
-    rates = with_click_rates(click_counts(impressions, keys))
     folder = _stream_folder(spark, out_dir, "stream_daily_click_rates")
-    return upsert_stream(rates.select(*keys, "clicks", "no_clicks", "click_rate"), keys, folder)
+    counts = count_once(impressions, keys, lambda rows: click_counts(rows, keys), folder)
+    return with_click_rates(counts).select(*keys, "clicks", "no_clicks", "click_rate")
 
 
 def stream_score_monitor(

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Streams that start side by side must not undo each other's settings.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -81,7 +84,7 @@ def batch_table(spark: SparkSession, root: str, batch_id: int) -> StoredTable:
 def run_available(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Process everything that has arrived since the checkpoint in ``folder``, then stop."""
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    with _defaults(spark, _STATE_DEFAULTS):
+    with _STARTING, _defaults(spark, _STATE_DEFAULTS):
         query = writer.start()
     try:
         query.awaitTermination()

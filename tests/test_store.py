@@ -121,6 +121,14 @@ def test_the_index_points_into_the_sorted_log(spark, odd_bank, odd_dir, tmp_path
         assert {(row["customer_id"], row["period"]) for row in block} == {(customer_id, period)}
 
 
+@pytest.mark.usefixtures("large_table_plans")
+def test_sorting_splits_the_copies_of_one_log_row(spark, odd_bank, tmp_path):
+    data_dir = write_tables(tmp_path / "data", {"train_log": odd_bank["train_log"][:1] * 400}, 4)
+    maintenance.store_sorted_log(spark, data_dir, out_dir=str(tmp_path))
+    parts = current(spark, tmp_path / "sorted_log").glob("*.parquet")
+    assert max(pq.read_metadata(part).num_rows for part in parts) <= 200
+
+
 def test_deduplicated_snapshots_are_stored_whole(spark, odd_bank, odd_dir, tmp_path):
     winners = maintenance.dedupe_snapshots(spark, odd_dir, out_dir=str(tmp_path)).collect()
     columns, kept = TABLES["train_profile"].names, {row.row_id for row in winners}

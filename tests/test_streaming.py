@@ -1,6 +1,7 @@
 """Streams reach the batch result whatever the arrival order, and across stops and replays."""
 
 import json
+import os
 import random
 from unittest.mock import patch
 
@@ -58,7 +59,9 @@ def test_a_resumed_stream_equals_the_batch_result(resumed_streams, name):
     resumed_streams[name].result()
 
 
-@pytest.mark.parametrize("name", ["stream_latest_accounts", "stream_customer_features"])
+@pytest.mark.parametrize(
+    "name", ["stream_latest_accounts", "stream_customer_features", "stream_daily_click_rates"]
+)
 def test_a_batch_that_was_written_but_not_committed_counts_once(spark, odd_bank, tmp_path, name):
     data_dir = write_tables(tmp_path / "data", instalments(odd_bank, name, 1)[0], files=3)
     options = {"out_dir": str(tmp_path / "out"), "files_per_batch": 1}
@@ -74,6 +77,18 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, odd_bank,
     assert_matches_sql(JOBS[name](spark, data_dir, **options), data_dir, STATEMENTS[name])
 
 
+def test_a_file_that_arrives_years_late_is_not_skipped(spark, odd_bank, tmp_path):
+    name, out_dir = "stream_score_monitor", str(tmp_path / "out")
+    first, late = instalments(odd_bank, name, 2)
+    data_dir = write_tables(tmp_path / "data", first)
+    JOBS[name](spark, data_dir, out_dir=out_dir)
+    punctual = set(tmp_path.glob("data/*/*"))
+    write_tables(tmp_path / "data", late)
+    for path in set(tmp_path.glob("data/*/*")) - punctual:
+        os.utime(path, (10**9, 10**9))
+    assert_matches_sql(JOBS[name](spark, data_dir, out_dir=out_dir), data_dir, STATEMENTS[name])
+
+
 def test_compaction_keeps_the_content_and_bounds_what_is_read(spark, tmp_path):
     schema = "key int, n long"
 
