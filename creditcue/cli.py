@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import fields, replace
+from functools import partial
 
 from creditcue.catalog import all_jobs
 from creditcue.operators.boosting import QUICK, Boosting
@@ -17,7 +18,12 @@ from creditcue.sources.keyless import KeylessExtracts
 from creditcue.sources.store import StoredTable
 from creditcue.timeline import RunMonths
 
-_FORMATS = {"csv": CsvExtracts, "keyless-csv": KeylessExtracts, "parquet": Extracts}
+_FORMATS = {
+    "csv": CsvExtracts,
+    "single-line-csv": partial(CsvExtracts, line_breaks=False),
+    "keyless-csv": KeylessExtracts,
+    "parquet": Extracts,
+}
 _BOOSTING_OPTIONS = {"step_size": float, "max_rounds": int, "patience": int}
 
 

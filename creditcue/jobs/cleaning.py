@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditcue.functions.text import recode, strip_space, to_number
 from creditcue.jobs.inputs import read_profiles
-from creditcue.operators.counting import count_categories, count_codes, count_numbers
+from creditcue.operators.counting import count_categories, count_codes
 from creditcue.operators.imputation import (
     column_modes,
     count_gaps,
@@ -28,10 +28,9 @@ def clean_profiles(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     The result is stored, once it is shown that each split has kept its rows.
     """
     raw = read_profiles(spark, data_dir)
-    bins = cleaning.fit_age_bins(count_numbers(raw, AGE_COLUMNS))
     table = StoredTable(spark, f"{output_folder(spark, out_dir, 'clean_profiles')}/profiles")
     return table.write(
-        cleaning.clean_profiles(raw, bins),
+        cleaning.ProfileCleaner.fit(raw).clean(raw),
         check=lambda stored: cleaning.check_rows_kept("profiles", raw, stored, ["split", "row_id"]),
     )
 

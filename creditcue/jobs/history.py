@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from creditcue.functions.months import calendar_months, first_day, period_of, recency_bucket
 from creditcue.functions.outcomes import is_purchase, rate_or_zero
 from creditcue.jobs.inputs import read_labelled, read_profiles, read_with_purchases
-from creditcue.operators.counting import count_numbers
-from creditcue.operators.panel import attach_purchases, stack_splits, take_split
-from creditcue.plans.cleaning import ROW_KEYS, clean_profiles, fit_age_bins
+from creditcue.operators.panel import attach_purchases, latest_rows, stack_splits
+from creditcue.plans.cleaning import ROW_KEYS, ProfileCleaner
 from creditcue.plans.features import Layout, account_block, customer_block
-from creditcue.schema import ACCOUNT, AGE_COLUMNS, PROFILE_TABLES
+from creditcue.schema import ACCOUNT, PROFILE_TABLES, UNUSED_COLUMNS
 from creditcue.sources.extracts import Extracts
-from creditcue.sources.scratch import materialize, output_folder
+from creditcue.sources.scratch import output_folder
 from creditcue.sources.store import SnapshotStore, StoredTable
 from creditcue.sources.tables import read_table
 from creditcue.timeline import Horizon
@@ -43,11 +42,14 @@ def account_features(
     """
 
     def build() -> DataFrame:
-        raw = read_profiles(spark, data_dir)
-        cleaned = clean_profiles(raw, fit_age_bins(count_numbers(raw, AGE_COLUMNS)))
-        snapshots = materialize(take_split(cleaned, "train").where(horizon.through_cutoff()))
-        outcomes = attach_purchases(snapshots, read_table(spark, data_dir, "train_label"))
-        return account_block(snapshots, outcomes, horizon.cutoff)
+        raw = read_profiles(spark, data_dir).drop(*UNUSED_COLUMNS)
+        cleaner = ProfileCleaner.fit(raw)
+        window = raw.where((F.col("split") == "train") & horizon.through_cutoff())
+        # Only the latest rows are cleaned in full; of all others the rates read two columns.
+        latest = cleaner.clean(latest_rows(window, ACCOUNT, ["period", "row_id"]))
+        labels = read_table(spark, data_dir, "train_label")
+        outcomes = attach_purchases(cleaner.clean(window), labels)
+        return account_block(latest, outcomes, horizon.cutoff)
 
     store = SnapshotStore(spark, output_folder(spark, out_dir, "account_features"))
     inputs = Extracts(spark, data_dir).version([*PROFILE_TABLES, "train_label"])

@@ -52,14 +52,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fraction: float = 0.02)
     """
     slots = 2 * shuffle_partitions(rows.sparkSession)
     sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction=fraction, seed=0)
-    # The rollup's grand total has a null hash, and no count is higher.
-    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(slots + 1))
-    total = counts.pop(None, 0)
+    counts = sample.groupBy("key_hash").count()
+    needed = slots * F.col("count") / counts.select(F.sum("count")).scalar()
     tiers = defaultdict(list)
-    for key_hash, count in counts.items():
-        needed = slots * count / total
-        if needed > 1:
-            tiers[2 ** math.ceil(math.log2(needed))].append(key_hash)
+    for key_hash, splits in counts.where(needed > 1).select("key_hash", needed).collect():
+        tiers[2 ** math.ceil(math.log2(splits))].append(key_hash)
     return HotKeys(list(keys), sorted(tiers.items()))
 
 

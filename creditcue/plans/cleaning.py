@@ -1,6 +1,7 @@
 """The bank's cleaning rules. Train and test are cleaned together; no label takes part."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from creditcue.errors import DataError
 from creditcue.functions.text import shorten_number, strip_space, to_number
 from creditcue.operators.binning import Bins, fit_bins, histograms
-from creditcue.operators.imputation import fill_constants, fit_group_modes
+from creditcue.operators.counting import count_numbers
+from creditcue.operators.imputation import GroupModes, fill_constants, fit_group_modes
 from creditcue.operators.panel import stack_splits, strip_columns
 from creditcue.schema import AGE_COLUMNS, CODE_COLUMNS, CUSTOMER, FLAGS
 from creditcue.timeline import RunMonths
@@ -52,22 +54,32 @@ def fit_age_bins(counts: DataFrame, bin_counts: Mapping[str, int] = BIN_COUNTS)
     return {name: fit_bins(cells[name], k) for name, k in bin_counts.items()}
 
 
-def clean_profiles(profiles: DataFrame, bins: Mapping[str, Bins]) -> DataFrame:
-    """One clean row per row of the stacked raw profiles.
+@dataclass(frozen=True)
+class ProfileCleaner:
+    """What cleaning learns from all snapshots. With that, each row can be cleaned on its own."""
 
-    Ages become numbers and get a bin. Gaps in bins and codes are filled from the customer's other
-    snapshots, and those in the indexes by a default. Address type, area code, spouse index and
-    last active date carry no signal and are dropped.
-    """
-    binned = (
-        fill_constants(profiles, INDEX_DEFAULTS)
-        .withColumns({name: to_number(name) for name in AGE_COLUMNS})
-        .withColumns({f"{name}_bin": bins[name].assign(F.col(name)) for name in AGE_COLUMNS})
-        .select("split", *ROW_KEYS, *AGE_COLUMNS, *BIN_COLUMNS, *CODE_COLUMNS, *INDEX_DEFAULTS)
-    )
-    modes = fit_group_modes(binned, CUSTOMER, [*BIN_COLUMNS, *CODE_COLUMNS], tidy=tidy_category())
-    codes = {name: tidy_code(F.lit(name), F.col(name)) for name in CODE_COLUMNS}
-    return modes.fill(binned.withColumns(codes))
+    bins: Mapping[str, Bins]
+    modes: GroupModes
+
+    @classmethod
+    def fit(cls, profiles: DataFrame, bins: Mapping[str, Bins] | None = None) -> "ProfileCleaner":
+        """Learn the modes of the stacked raw profiles, and the age bins unless they are given."""
+        bins = bins or fit_age_bins(count_numbers(profiles, AGE_COLUMNS))
+        binned, columns = _with_bins(profiles, bins), [*BIN_COLUMNS, *CODE_COLUMNS]
+        return cls(bins, fit_group_modes(binned, CUSTOMER, columns, tidy=tidy_category()))
+
+    def clean(self, profiles: DataFrame) -> DataFrame:
+        """One clean row per raw row.
+
+        Ages become numbers and get a bin. Gaps in bins and codes are filled from the customer's
+        other snapshots, and those in the indexes by a default. The ``UNUSED_COLUMNS`` are dropped.
+        """
+        tidy = (
+            _with_bins(fill_constants(profiles, INDEX_DEFAULTS), self.bins)
+            .withColumns({name: tidy_code(F.lit(name), F.col(name)) for name in CODE_COLUMNS})
+            .select("split", *ROW_KEYS, *AGE_COLUMNS, *BIN_COLUMNS, *CODE_COLUMNS, *INDEX_DEFAULTS)
+        )
+        return self.modes.fill(tidy)
 
 
 def check_rows_kept(name: str, before: DataFrame, after: DataFrame, keys: Sequence[str]) -> None:
@@ -77,7 +89,8 @@ def check_rows_kept(name: str, before: DataFrame, after: DataFrame, keys: Sequen
     """
 
     def marks(rows: DataFrame, sign: int) -> DataFrame:
-        mark = F.hash(*keys).cast("decimal(20, 0)")
+        # Marks of 20 bits can be added up over trillions of rows without overflow.
+        mark = F.shiftright(F.xxhash64(*keys), 44)
         return rows.select(F.lit(sign).alias("sign"), mark.alias("mark"))
 
     both = marks(after, 1).unionByName(marks(before, -1))
@@ -86,3 +99,8 @@ def check_rows_kept(name: str, before: DataFrame, after: DataFrame, keys: Sequen
         raise DataError(f"cleaning changed the row count of {name} by {surplus:+d}")
     if difference:
         raise DataError(f"cleaning changed {list(keys)} in some rows of {name}")
+
+
+def _with_bins(profiles: DataFrame, bins: Mapping[str, Bins]) -> DataFrame:
+    numbers = profiles.withColumns({name: to_number(name) for name in AGE_COLUMNS})
+    return numbers.withColumns({f"{name}_bin": bins[name].assign(F.col(name)) for name in bins})

@@ -17,7 +17,6 @@ from creditcue.functions.text import recode
 from creditcue.operators.counting import target_rates
 from creditcue.operators.encoding import Feature, fit_indicators
 from creditcue.operators.joins import join_categories
-from creditcue.operators.panel import latest_rows
 from creditcue.operators.recency import last_held
 from creditcue.plans.cleaning import STAFF_SYNONYMS
 from creditcue.schema import ACCOUNT, CORE_FLAGS, CORE_PRODUCTS, RATE_COLUMNS
@@ -48,18 +47,11 @@ BLOCKS = {
 }
 
 
-def account_block(
-    snapshots: DataFrame,
-    outcomes: DataFrame,
-    cutoff: str,
-    order_by: Sequence[str] = ("period", "row_id"),
-) -> DataFrame:
-    """Per account of ``snapshots``: its latest attributes, and its channel's and area's rates.
+def account_block(latest: DataFrame, outcomes: DataFrame, cutoff: str) -> DataFrame:
+    """The attributes of each account's ``latest`` snapshot, and its channel's and area's rates.
 
     The rates come from the labelled rows ``outcomes`` before the cutoff.
     """
-    attributes = snapshots.select(*ACCOUNT, *order_by, *ONE_HOT_GROUPS, *RATE_COLUMNS)
-    latest = latest_rows(attributes, ACCOUNT, order_by)
     rates = materialize(target_rates(outcomes.where(F.col("period") < cutoff), RATE_COLUMNS))
     return (
         join_categories(latest, rates, RATE_COLUMNS, "rate")

@@ -34,6 +34,8 @@ CODE_COLUMNS = (
 )
 # Codes with too many values for indicators; they are encoded by their purchase rate.
 RATE_COLUMNS = ("join_channel", "area_name")
+# Constant, redundant or nearly always null; cleaning drops them.
+UNUSED_COLUMNS = ("address_type", "area_code", "spouse_index", "last_active_date")
 
 # The products that the model uses, then all products that both logs report.
 CORE_PRODUCTS = (

@@ -17,6 +17,8 @@ from creditcue.sources.tables import read_table
 _CSV_FORMAT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which then vanishes from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -14,7 +14,7 @@ from creditcue.errors import DataError
 from creditcue.functions.text import strip_space
 from creditcue.operators.joins import fits_broadcast, join_lookup
 from creditcue.operators.ordering import running_totals
-from creditcue.schema import CORE_FLAGS, SNAPSHOT_COLUMNS, TABLES
+from creditcue.schema import CORE_FLAGS, SNAPSHOT_COLUMNS, TABLES, UNUSED_COLUMNS
 from creditcue.sources.extracts import Extracts
 from creditcue.sources.scratch import materialize
 
@@ -69,8 +69,8 @@ HEADERS = {
     "是否开办家庭帐户": "has_home",
 }
 
-# Any other column of a table's schema may be absent, and is then null.
-_REQUIRED = frozenset((*SNAPSHOT_COLUMNS, "label", *CORE_FLAGS))
+# Any other column of a table's schema is null where it is absent or unreadable.
+_REQUIRED = frozenset((*SNAPSHOT_COLUMNS, "label", *CORE_FLAGS)).difference(UNUSED_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -131,7 +131,8 @@ def _typed(field: StructField, present: bool) -> Column:
     if field.name == "period" or field.dataType != StringType():
         bare = strip_space(value)
         value = F.when(~bare.isin("", "NA"), bare)
-    if field.dataType == IntegerType():
-        # Integer columns with gaps are exported as decimals, such as 1.0.
-        value = value.cast("double")
-    return value.cast(field.dataType).alias(field.name)
+    # Integer columns with gaps are exported as decimals, such as 1.0.
+    steps = ["double", "int"] if field.dataType == IntegerType() else [field.dataType]
+    for kind in steps:
+        value = value.cast(kind) if field.name in _REQUIRED else value.try_cast(kind)
+    return value.alias(field.name)

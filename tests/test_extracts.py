@@ -1,15 +1,18 @@
 """CSV extracts come back with exactly their values, and keyless ones with their positions."""
 
 import csv
+from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditcue.errors import DataError
 from creditcue.schema import EXTRACT_TABLES, TABLES
 from creditcue.sources.extracts import CsvExtracts, Extracts, export_as_csv
 from creditcue.sources.keyless import FILE_NAMES, HEADERS, KeylessExtracts
 from creditcue.sources.store import SnapshotStore
+from tests.made_up_bank import write_tables
 from tests.support import assert_same_rows, run_sql, settings
 
 
@@ -37,6 +40,24 @@ def test_csv_files_hold_exactly_the_values_of_the_tables(spark, odd_dir, tmp_pat
         assert_same_rows(files.read(name), tables.read(name))
 
 
+def test_every_short_mix_of_special_characters_survives(spark, tmp_path):
+    texts = ["".join(mix) for size in range(4) for mix in product('",\n\r\0\\ #a', repeat=size)]
+    rows = [{"row_id": n, "remark": text} for n, text in enumerate([None, "null", *texts])]
+    tables = Extracts(spark, write_tables(tmp_path / "data", {"train_profile": rows}))
+    files = export_as_csv(tables, SnapshotStore(spark, str(tmp_path)))
+    assert_same_rows(files.read("train_profile").select("row_id", "remark"), rows)
+
+
+def test_a_profile_file_without_line_breaks_is_read_in_parallel(spark, tmp_path):
+    columns = TABLES["test_profile"].names
+    lines = [",".join(columns), *(f"{n}" + "," * (len(columns) - 1) for n in range(500))]
+    (tmp_path / "test_profile.csv").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        rows = CsvExtracts(spark, str(tmp_path), line_breaks=False).read("test_profile")
+        tasks = dict(rows.select("row_id", F.spark_partition_id()).collect())
+    assert sorted(tasks) == list(range(500)) and len(set(tasks.values())) > 2
+
+
 # Files that are damaged on purpose, made up for this test.
 @pytest.mark.parametrize("content", ["label,row_id\n1,0\n", "row_id,label\n1,yes\n"])
 def test_a_file_that_defies_the_schema_is_an_error(spark, tmp_path, content):
