@@ -25,7 +25,8 @@ def to_number(text: Column | str) -> Column:
 
     A cast alone would also accept ``NaN``, ``1e3`` and ``4d``.
     """
-    return F.regexp_substr(strip_space(text), F.lit(_NUMBER)).cast("double")
+    # ``regexp_substr`` would give the same, but evaluates its input twice.
+    return F.get(F.regexp_extract_all(strip_space(text), F.lit(_NUMBER), 0), 0).cast("double")
 
 
 def shorten_number(text: Column) -> Column:

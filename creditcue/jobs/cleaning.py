@@ -47,8 +47,7 @@ def normalise_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every spelling of the profile codes with its clean category and its row count."""
     column, tidy = F.col("column_name"), cleaning.tidy_category()
     clean = F.when(column == "staff_flag", recode(tidy, cleaning.STAFF_SYNONYMS)).otherwise(tidy)
-    spellings = count_categories(read_profiles(spark, data_dir), CODE_COLUMNS)
-    return spellings.dropna(subset="category").select(
+    return count_categories(read_profiles(spark, data_dir), CODE_COLUMNS).select(
         column, F.col("category").alias("raw_value"), clean.alias("clean_value"), "n_rows"
     )
 

@@ -78,8 +78,7 @@ def target_rates_backfill(
     monthly = count_codes(history, RATE_COLUMNS, ["period"], where={"purchases": is_purchase()})
     later = months_after(first_day(F.col("period")), first_day(F.lit(horizon.cutoff)))
     return (
-        monthly.dropna(subset="category")
-        .withColumn("month", F.explode(later))
+        monthly.withColumn("month", F.explode(later))
         .groupBy(period_of(F.col("month")).alias("cutoff"), *CATEGORY)
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("purchases").alias("purchases"))
         .withColumn("rate", F.col("purchases") / F.col("n_rows"))

@@ -57,8 +57,8 @@ def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract, month and text column: nulls, white space, markers and distinct values."""
-    group = ["split", "period"]
-    spellings = count_categories(read_profiles(spark, data_dir), AGE_COLUMNS + CODE_COLUMNS, group)
+    profiles, group = read_profiles(spark, data_dir), ["split", "period"]
+    spellings = count_categories(profiles, AGE_COLUMNS + CODE_COLUMNS, group, nulls=True)
     raw, bare = F.col("category"), F.col("bare")
     return (
         spellings.withColumn("bare", strip_space(raw))
@@ -78,7 +78,7 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each code's share of the train and test extracts; mark it unseen, gone or shared."""
     splits = ("train", "test")
     in_split = {f"{split}_rows": F.col("split") == split for split in splits}
-    counts = count_codes(read_profiles(spark, data_dir), CODE_COLUMNS, where=in_split)
+    counts = count_codes(read_profiles(spark, data_dir), CODE_COLUMNS, where=in_split, nulls=True)
 
     def share(split: str) -> Column:
         size = read_table(spark, data_dir, f"{split}_profile").select(F.count("*")).scalar()

@@ -61,7 +61,7 @@ class Histogram(NamedTuple):
 def histograms(counts: DataFrame, columns: Sequence[str]) -> dict[str, Histogram]:
     """Per column, one cell for each number if there are few enough, else coarser cells."""
     number = F.col("number")
-    wanted = _finite(counts).where(F.col("column_name").isin(list(columns)))
+    wanted = counts.where(F.col("column_name").isin(list(columns)))
     singles = wanted.select("column_name", number, number, "n_rows", number * F.col("n_rows"))
     cells = singles.take(MAX_CELLS + 1)
     if len(cells) > MAX_CELLS:
@@ -157,17 +157,14 @@ def _cells_between(counts: DataFrame, borders: Sequence[float]) -> Histogram:
     splits = [-np.inf, *map(float, borders), np.inf]
     cells = Bucketizer(splits=splits, inputCol="number", outputCol="cell")
     sums = (
-        cells.transform(_finite(counts))
+        cells.transform(counts.where(F.abs("number") < np.inf))
         .groupBy("cell")
         .agg(F.min("number"), F.max("number"), F.sum("n_rows"), F.sum(F.expr("number * n_rows")))
     )
     return _as_histogram(sums.drop("cell").collect())
 
 
-def _finite(counts: DataFrame) -> DataFrame:
-    """Leave out digit strings too long for a double; they would drag a centre to infinity."""
-    return counts.where(F.abs("number") < float("inf"))
-
-
 def _as_histogram(cells: list) -> Histogram:
-    return Histogram(*np.array(sorted(cells), dtype=float).reshape(-1, 4).T)
+    table = np.array(sorted(cells), dtype=float).reshape(-1, 4)
+    # Digit strings too long for a double are left out; they would drag a centre to infinity.
+    return Histogram(*table[np.isfinite(table[:, 0])].T)

@@ -16,16 +16,20 @@ def count_categories(
     columns: Sequence[str],
     by: Sequence[str] = (),
     where: Mapping[str, Column] | None = None,
+    *,
+    nulls: bool = False,
 ) -> DataFrame:
-    """``n_rows`` per group of ``by``, ``column_name`` and ``category``, null included.
+    """``n_rows`` per group of ``by``, ``column_name`` and ``category``, which is text.
 
-    Each entry of ``where`` adds a count of the rows that meet its condition.
+    Each entry of ``where`` adds a count of the rows that meet its condition. Null is a category
+    only if ``nulls`` is set.
     """
     counts = [F.count_if(condition).alias(name) for name, condition in (where or {}).items()]
     # Unlike ``unpivot``, an explode lets Spark keep relying on how the rows are partitioned.
     cells = F.posexplode(F.array(*[F.col(name).cast("string") for name in columns]))
     return (
         rows.select("*", cells.alias("_column_no", "_cell"))
+        .where(F.lit(nulls) | F.col("_cell").isNotNull())
         .groupBy(*by, "_column_no", "_cell")
         .agg(F.count("*").alias("n_rows"), *counts)
         .withColumn("_column_no", F.get(F.lit(list(columns)), "_column_no"))
@@ -38,12 +42,15 @@ def count_codes(
     columns: Sequence[str],
     by: Sequence[str] = (),
     where: Mapping[str, Column] | None = None,
+    *,
+    nulls: bool = False,
 ) -> DataFrame:
     """``count_categories`` for raw codes, of which those that differ in white space are one.
 
-    Spellings are counted first, so each is stripped once instead of once per row.
+    Spellings are counted first, so each is stripped once instead of once per row. A filter on the
+    result's ``category`` undoes that gain, as Spark pushes it down to the rows.
     """
-    spellings = count_categories(rows, columns, by, where)
+    spellings = count_categories(rows, columns, by, where, nulls=nulls)
     return spellings.groupBy(*by, "column_name", strip_space("category").alias("category")).agg(
         *[F.sum(name).alias(name) for name in ("n_rows", *(where or {}))]
     )
@@ -74,7 +81,7 @@ def target_rates(rows: DataFrame, columns: Sequence[str], *, raw: bool = False)
     """
     count = count_codes if raw else count_categories
     counts = count(rows, columns, where={"purchases": is_purchase()})
-    return counts.dropna(subset="category").withColumn("rate", F.col("purchases") / F.col("n_rows"))
+    return counts.withColumn("rate", F.col("purchases") / F.col("n_rows"))
 
 
 def click_sides() -> list[Column]:

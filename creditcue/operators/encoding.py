@@ -31,9 +31,9 @@ class Feature:
 
 
 def vocabulary(counts: DataFrame) -> DataFrame:
-    """The non-null categories of a table of category counts, each with its ``indicator`` name."""
+    """The categories of a table of category counts, each with its ``indicator`` name."""
     name = indicator_name(F.col("column_name"), F.col("category"))
-    return counts.dropna(subset="category").select(*CATEGORY, name.alias("indicator"))
+    return counts.select(*CATEGORY, name.alias("indicator"))
 
 
 def with_slots(entries: DataFrame, columns: Sequence[str]) -> DataFrame:

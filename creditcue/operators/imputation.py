@@ -164,7 +164,7 @@ def _count_in_groups(
     # cells. Bringing whole rows together first is far cheaper than shuffling every cell.
     parts = [*hot.keys, "part"]
     together = rows.withColumn("part", hot.salt(["row_id"])).repartition(*parts)
-    spellings = count_categories(together, columns, by=parts)
+    spellings = count_categories(together, columns, by=parts, nulls=True)
     values = spellings if tidy is None else spellings.withColumn("category", tidy)
     return values.groupBy(*hot.keys, *CATEGORY).agg(F.sum("n_rows").alias("n_rows"))
 

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from creditcue.schema import EXTRACT_TABLES, PROFILE_TABLES, TABLES
 from creditcue.session import map_concurrently
+from creditcue.sources.large_files import read_csv_records
 from creditcue.sources.scratch import materialize
 from creditcue.sources.store import SnapshotStore, digest
 from creditcue.sources.tables import read_table
 
+# Up to this size, a file with line breaks in its text is always left to a single task.
+ONE_TASK_BYTES = 256 * 1024**2
+
 # RFC 4180 with a header, and no trimming: padding is part of the raw values.
 _CSV_FORMAT = {
     "header": True,
@@ -45,23 +49,17 @@ class Extracts:
 
     def version(self, names: Sequence[str] = EXTRACT_TABLES) -> str:
         """A fingerprint of the named extracts' file names, sizes and times. Reads no content."""
-        files = self.spark.read.load(
-            [self.path(name) for name in names], "binaryFile", recursiveFileLookup=True
-        )
         marks = F.xxhash64("path", "length", "modificationTime")
-        return digest(files.agg(F.count("*"), F.bit_xor(marks)).first())
+        return digest(self._files(names).agg(F.count("*"), F.bit_xor(marks)).first())
+
+    def _files(self, names: Sequence[str]) -> DataFrame:
+        paths = [self.path(name) for name in names]
+        return self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True).drop("content")
 
 
 @dataclass(frozen=True)
 class CsvExtracts(Extracts):
-    """A folder that holds each extract as ``<name>.csv``, one file or a folder of files.
-
-    Profile text may contain line breaks, and Spark cannot split such a file, so large profile
-    extracts should come as many files. Set ``line_breaks`` to False if they contain none; one
-    large file is then read in parallel, as logs and labels always are.
-    """
-
-    line_breaks: bool = True
+    """A folder that holds each extract as ``<name>.csv``, one file or a folder of files."""
 
     def path(self, name: str) -> str:
         """The file, or folder of files, of one extract."""
@@ -69,22 +67,30 @@ class CsvExtracts(Extracts):
 
     def read(self, name: str) -> DataFrame:
         """The rows of one extract. A header or a value that defies the schema is an error."""
+        schema, path = TABLES[name], self.path(name)
+        # An unquoted empty field is always null. With a null marker that no file holds, a quoted
+        # empty field stays the empty text that it is.
+        options = {**_CSV_FORMAT, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+        line_breaks = name in PROFILE_TABLES
+        if line_breaks and self._has_outsized_file(name):
+            is_header = F.translate("record", '\ufeff"', "") == ",".join(schema.names)
+            records = read_csv_records(self.spark, path).where(~is_header)
+            fields = F.from_csv("record", schema.toDDL(), options)
+            return records.select(fields.alias("fields")).select("fields.*")
         return self.spark.read.csv(
-            self.path(name),
-            TABLES[name],
-            mode="FAILFAST",
-            enforceSchema=False,
-            multiLine=self.line_breaks and name in PROFILE_TABLES,
-            # An unquoted empty field is always null. With a null marker that no file holds, a
-            # quoted empty field stays the empty text that it is.
-            nullValue=uuid.uuid4().hex,
-            **_CSV_FORMAT,
+            path, schema, enforceSchema=False, multiLine=line_breaks, **options
         )
 
     def read_columnar(self, name: str) -> DataFrame:
         """The rows of one extract, parsed once into scratch space."""
         return materialize(self.read(name))
 
+    def _has_outsized_file(self, name: str) -> bool:
+        """Whether the task with the largest file would keep the rest of the cluster waiting."""
+        largest, total = self._files([name]).agg(F.max("length"), F.sum("length")).first()
+        fair_share = (total or 0) / self.spark.sparkContext.defaultParallelism
+        return (largest or 0) > max(ONE_TASK_BYTES, fair_share)
+
 
 def export_as_csv(source: Extracts, store: SnapshotStore) -> CsvExtracts:
     """Put the five extracts into CSV files that hold exactly their values, unless that is done."""

@@ -12,11 +12,9 @@ from pyspark.sql.types import IntegerType, StringType, StructField
 
 from creditcue.errors import DataError
 from creditcue.functions.text import strip_space
-from creditcue.operators.joins import fits_broadcast, join_lookup
-from creditcue.operators.ordering import running_totals
 from creditcue.schema import CORE_FLAGS, SNAPSHOT_COLUMNS, TABLES, UNUSED_COLUMNS
 from creditcue.sources.extracts import Extracts
-from creditcue.sources.scratch import materialize
+from creditcue.sources.large_files import number_lines
 
 # The export's file names.
 FILE_NAMES = {
@@ -104,28 +102,6 @@ class KeylessExtracts(Extracts):
             raise DataError(f"{n_labels} labels cannot be matched to {n_snapshots} snapshots")
 
 
-def number_lines(rows: DataFrame) -> DataFrame:
-    """Add ``row_id``, the place from 0 in the files, to rows that come straight from a scan.
-
-    Spark reads a large file in splits. A row's place is its place in its split plus the rows of
-    all earlier splits, so only one count per split is shuffled.
-    """
-    split = ["_file", "_offset"]
-    marks = {
-        "_file": F.col("_metadata.file_name"),
-        "_offset": F.col("_metadata.file_block_start"),
-        "_tick": F.monotonically_increasing_id(),
-    }
-    marked = materialize(rows.withColumns(marks).drop("_metadata"))
-    sizes = marked.groupBy(split).agg(F.count("*").alias("size"), F.max("_tick").alias("last"))
-    ends = running_totals(sizes, split, {"end": F.col("size")})
-    shifts = materialize(ends.select(*split, (F.col("end") - 1 - F.col("last")).alias("_shift")))
-    joined = join_lookup(
-        marked, shifts, split, spread_by=["_tick"], broadcast=fits_broadcast(shifts)
-    )
-    return joined.withColumn("row_id", F.col("_tick") + F.col("_shift")).drop(*marks, "_shift")
-
-
 def _typed(field: StructField, present: bool) -> Column:
     value = F.col(field.name) if present else F.lit(None)
     if field.name == "period" or field.dataType != StringType():

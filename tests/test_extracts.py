@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from creditcue.errors import DataError
 from creditcue.schema import EXTRACT_TABLES, TABLES
+from creditcue.sources import extracts
 from creditcue.sources.extracts import CsvExtracts, Extracts, export_as_csv
 from creditcue.sources.keyless import FILE_NAMES, HEADERS, KeylessExtracts
+from creditcue.sources.large_files import read_csv_records
 from creditcue.sources.store import SnapshotStore
 from tests.made_up_bank import write_tables
 from tests.support import assert_same_rows, run_sql, settings
@@ -40,7 +42,11 @@ def test_csv_files_hold_exactly_the_values_of_the_tables(spark, odd_dir, tmp_pat
         assert_same_rows(files.read(name), tables.read(name))
 
 
-def test_every_short_mix_of_special_characters_survives(spark, tmp_path):
+@pytest.mark.parametrize("one_task_bytes", [extracts.ONE_TASK_BYTES, 0], ids=["small", "large"])
+def test_every_short_mix_of_special_characters_survives(
+    spark, tmp_path, monkeypatch, one_task_bytes
+):
+    monkeypatch.setattr(extracts, "ONE_TASK_BYTES", one_task_bytes)
     texts = ["".join(mix) for size in range(4) for mix in product('",\n\r\0\\ #a', repeat=size)]
     rows = [{"row_id": n, "remark": text} for n, text in enumerate([None, "null", *texts])]
     tables = Extracts(spark, write_tables(tmp_path / "data", {"train_profile": rows}))
@@ -48,14 +54,25 @@ def test_every_short_mix_of_special_characters_survives(spark, tmp_path):
     assert_same_rows(files.read("train_profile").select("row_id", "remark"), rows)
 
 
-def test_a_profile_file_without_line_breaks_is_read_in_parallel(spark, tmp_path):
-    columns = TABLES["test_profile"].names
-    lines = [",".join(columns), *(f"{n}" + "," * (len(columns) - 1) for n in range(500))]
-    (tmp_path / "test_profile.csv").write_text("\n".join(lines))
+def test_a_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extracts, "ONE_TASK_BYTES", 4096)
+    notes = ["plain", 'two\r\n"lines"', "\n\n\n", "long\n" * 2000]
+    rows = [{"row_id": n, "mailing_wave": notes[3 if n == 250 else n % 3]} for n in range(500)]
+    with open(tmp_path / "test_profile.csv", "w", newline="", encoding="utf-8-sig") as file:
+        writer = csv.DictWriter(file, TABLES["test_profile"].names)
+        writer.writeheader()
+        writer.writerows(rows)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        rows = CsvExtracts(spark, str(tmp_path), line_breaks=False).read("test_profile")
-        tasks = dict(rows.select("row_id", F.spark_partition_id()).collect())
-    assert sorted(tasks) == list(range(500)) and len(set(tasks.values())) > 2
+        read = CsvExtracts(spark, str(tmp_path)).read("test_profile")
+        assert read.select(F.spark_partition_id()).distinct().count() > 3
+        assert_same_rows(read.select("row_id", "mailing_wave"), rows)
+
+
+def test_an_unclosed_quote_in_a_large_file_is_an_error(spark, tmp_path):
+    # A file that is damaged on purpose, made up for this test.
+    (tmp_path / "notes.csv").write_text('a,"two\nlines"\nb,"open\nc,d\n')
+    with pytest.raises(DataError, match="line 3"):
+        read_csv_records(spark, str(tmp_path))
 
 
 # Files that are damaged on purpose, made up for this test.
