@@ -67,6 +67,16 @@ def test_number_rows_equals_a_window_and_stays_balanced(skewed, within):
     assert largest_share(numbered, "position") < 0.12
 
 
+def test_rows_return_to_their_tasks_after_shuffle_output_is_lost(spark, skewed):
+    lookup = frame(spark, "key long, value string", [(0, "hot")])
+    joined = joins.join_lookup(number_rows(skewed, ["row_id"], ["key"]), lookup, ["key"])
+    placed = joined.withColumn("task", F.spark_partition_id())
+    before = placed.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(placed, before)
+
+
 def test_running_totals_of_several_amounts(spark):
     rows = frame(spark, "key string, x long", [("a", 5), (None, 1), ("c", -2), ("b", 0)])
     amounts = {"sum": F.col("x"), "squares": F.col("x") * F.col("x")}
