@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import fields, replace
+from dataclasses import replace
 
 from creditcue.catalog import all_jobs
 from creditcue.operators.boosting import QUICK, Boosting
@@ -18,6 +18,11 @@ from creditcue.sources.store import StoredTable
 from creditcue.timeline import RunMonths
 
 _FORMATS = {"csv": CsvExtracts, "keyless-csv": KeylessExtracts, "parquet": Extracts}
+_MONTH_OPTIONS = {
+    "start": "the first month of the training window",
+    "end": "the last month of the training window",
+    "scoring": "the month to predict",
+}
 _BOOSTING_OPTIONS = {"step_size": float, "max_rounds": int, "patience": int}
 
 
@@ -39,15 +44,15 @@ def _parser() -> argparse.ArgumentParser:
     scoring.add_argument("input_dir", help="the folder with the five extracts")
     scoring.add_argument("out_dir", help="where stages and scores go; reuse it to restart a run")
     scoring.add_argument("--format", choices=_FORMATS, default="csv", help="default: %(default)s")
-    for month in fields(RunMonths):
-        scoring.add_argument(
-            f"--{month.name}", default=month.default, metavar="YYYY-MM", help="default: %(default)s"
-        )
+    for name, meaning in _MONTH_OPTIONS.items():
+        month = getattr(RunMonths, name)
+        scoring.add_argument(f"--{name}", default=month, help=f"{meaning}; default: {month}")
 
     parser = argparse.ArgumentParser(prog="creditcue", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", parents=[scoring], help="train and score every customer")
+    run.add_argument("--label", help="the month whose purchases are learnt; default: --end")
     run.add_argument("--seed", type=int, default=Sampling.seed, help="default: %(default)s")
     run.add_argument("--ratio", type=int, default=Sampling.ratio, help="non-purchases per purchase")
     run.add_argument("--quick", action="store_true", help="fit a few trees with large steps")
@@ -58,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 
     score = commands.add_parser("score", parents=[scoring], help="score with a saved model")
     score.add_argument("--model", required=True, help="the model folder that `run` reported")
-    score.set_defaults(command=_score)
+    score.set_defaults(command=_score, label=None)
 
     job = commands.add_parser("job", help="run one job over Parquet tables and store its result")
     job.add_argument("name", choices=all_jobs(), metavar="name", help="see `jobs`")
@@ -110,7 +115,8 @@ def _source(arguments: argparse.Namespace) -> Extracts:
 
 
 def _months(arguments: argparse.Namespace) -> RunMonths:
-    return RunMonths(arguments.start, arguments.end, arguments.label, arguments.scoring)
+    label = arguments.label or arguments.end
+    return RunMonths(arguments.start, arguments.end, label, arguments.scoring)
 
 
 def _report(delivery: Delivery) -> None:

@@ -2,7 +2,7 @@
 
 Without a watermark, a stream-stream join would keep every row of both sides for ever. A ``row_id``
 occurs once on each side, so a pair can be forgotten as soon as it is complete. The only state here
-is a table of the rows that are still waiting for their partner.
+is a table of the rows still waiting for their partner, which each micro-batch writes anew.
 """
 
 from pyspark.sql import DataFrame
