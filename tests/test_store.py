@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditcue.jobs import clicks, encoders, evaluation, history, ingestion, maintenance
-from creditcue.schema import TABLES
+from creditcue.schema import EXTRACT_TABLES, TABLES
 from creditcue.sources.folders import Location
 from creditcue.sources.scratch import materialize, shared_folder
 from creditcue.sources.store import StoredTable
@@ -63,6 +63,24 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_an_ingest_that_failed_its_check_publishes_nothing_and_can_be_rerun(
+    spark, odd_bank, odd_dir, tmp_path
+):
+    failing = patch("creditcue.plans.ingest.check_rows_kept", side_effect=InterruptedError)
+    with failing, pytest.raises(InterruptedError):
+        ingestion.ingest_and_store(spark, odd_dir, out_dir=str(tmp_path))
+    assert not any(manifests(tmp_path / name) for name in EXTRACT_TABLES)
+
+    ingestion.ingest_and_store(spark, odd_dir, out_dir=str(tmp_path))
+    stored = manifests(tmp_path)
+    inventory = ingestion.ingest_and_store(spark, odd_dir, out_dir=str(tmp_path))
+    assert manifests(tmp_path) == stored
+    assert_same_rows(
+        inventory.groupBy("table_name").sum("n_rows"),
+        [(name, len(odd_bank[name])) for name in EXTRACT_TABLES],
+    )
+
+
 def test_snapshots_are_reused_until_the_inputs_change(spark, odd_bank, tmp_path):
     data_dir, out_dir = write_tables(tmp_path / "data", odd_bank), str(tmp_path / "out")
 

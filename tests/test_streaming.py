@@ -14,7 +14,7 @@ from creditcue.jobs.models import train_and_score_accounts
 from creditcue.operators.boosting import Boosting
 from creditcue.streaming import jobs
 from creditcue.streaming.sinks import ChangeTable
-from tests.made_up_bank import write_tables
+from tests.made_up_bank import HOUSE_CUSTOMER, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, frame, run_side_by_side
 
 JOBS = all_jobs()
@@ -89,6 +89,17 @@ def test_a_file_that_arrives_years_late_is_not_skipped(spark, odd_bank, tmp_path
     assert_matches_sql(JOBS[name](spark, data_dir, out_dir=out_dir), data_dir, STATEMENTS[name])
 
 
+def test_a_resumed_stream_keeps_the_modes_that_it_started_with(spark, odd_bank, tmp_path):
+    name, out_dir = "stream_impute_profiles", str(tmp_path / "out")
+    first, second = instalments(odd_bank, name, 2)
+    data_dir = write_tables(tmp_path / "data", first)
+    JOBS[name](spark, data_dir, out_dir=out_dir)
+    flood = [{"row_id": -n, "customer_id": HOUSE_CUSTOMER, "gender": "Z"} for n in range(1, 999)]
+    write_tables(tmp_path / "data", second | {"train_profile": flood})
+    unflooded = write_tables(tmp_path / "expected", odd_bank)
+    assert_matches_sql(JOBS[name](spark, data_dir, out_dir=out_dir), unflooded, STATEMENTS[name])
+
+
 def test_compaction_keeps_the_content_and_bounds_what_is_read(spark, tmp_path):
     schema = "key int, n long"
 
