@@ -1,7 +1,12 @@
 """Creating a Spark session for the jobs, and running independent jobs side by side on it."""
 
+import atexit
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from pathlib import Path
+from tempfile import TemporaryDirectory
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,6 +49,19 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
     )
 
 
+def give_local_folder(spark: SparkSession) -> str:
+    """Give a one-process session a checkpoint folder that goes away at exit, and return it.
+
+    Any other session is refused, since its executors could not reach the folder.
+    """
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    folder = TemporaryDirectory(prefix="creditcue-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    spark.sparkContext.setCheckpointDir(Path(folder.name).as_uri())
+    return spark.sparkContext.getCheckpointDir()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle, before any are merged."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -58,7 +76,10 @@ def map_concurrently(
     The jobs keep the caller's job group and tags, and are therefore cancelled along with it.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 

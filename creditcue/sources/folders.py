@@ -9,6 +9,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._temporary = False
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
@@ -42,3 +43,11 @@ class Location:
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+        self._temporary = True
+
+    def remove_temporary_folder(self) -> None:
+        """Remove early the temporary folder that this very object created, and nothing else."""
+        if self._temporary:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)
+            self._temporary = False

@@ -4,28 +4,29 @@ What is written there outlives the loss of any executor, unlike cached blocks an
 """
 
 import logging
-import tempfile
 import uuid
-from pathlib import Path
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditcue.session import give_local_folder
 from creditcue.sources.folders import Location
 
 logger = logging.getLogger(__name__)
 
+_scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which this call also makes ready for ``checkpoint()``.
 
-    Only a session that runs on one machine may fall back on a temporary folder.
-    """
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which this call also makes ready for ``checkpoint()``."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = Path(tempfile.mkdtemp(prefix="creditcue-")).as_uri()
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or give_local_folder(spark)
+    )
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -38,14 +39,42 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return folder.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that lasts until its :func:`scratch_scope` or else the application ends."""
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    location = Location(spark, folder)
+    location.create_temporary_folder()
+    if (made := _scope.get()) is not None:
+        made.append(location)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside the block when it ends. Store its result before."""
+    made: list[Location] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for location in made:
+            location.remove_temporary_folder()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table that lasts as long as the application.
+    """Compute ``rows`` once into a Parquet table in a :func:`scratch_folder`.
 
     This cuts the lineage like ``checkpoint()``. In addition, later steps read only the columns
     they need, and Spark plans their joins from the table's real size.
     """
-    spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return materialize_stage(rows.sparkSession, lambda: rows)
+
+
+def materialize_stage(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the scratch tables that it needed on the way."""
+    table = f"{scratch_folder(spark)}/rows"
+    with scratch_scope():
+        rows = build()
+        rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
