@@ -15,12 +15,16 @@ from creditcue.llm.batches import as_bytes, as_strings, slices, with_results
 from creditcue.llm.folding import Folder
 from creditcue.llm.samples import sample_classes
 from creditcue.llm.toxicity import ENGLISH_INSULTS, Lexicon, TermMatcher
+from creditcue.llm.words import shingle_hashes
 from creditcue.session import shuffle_partitions
 from creditcue.sources.scratch import materialize, scratch_scope
 
+_SHINGLE_WIDTH = 5
 _SHORTEST_STEM, _LONGEST_STEM = 4, 8
-_LEAST_SUPPORT = 3
-_LEAST_PRECISION = 0.6
+# A new term needs so many toxic texts, this share of its uses in them, this log-likelihood ratio
+# against chance, and must explain this much of a toxic text that other terms do not.
+_LEAST_TEXTS, _LEAST_SHARE, _LEAST_EVIDENCE, _LEAST_GAIN = 3, 0.5, 10.0, 0.15
+_COST_OF_CLEAN_TEXT = 0.25
 # A starting weight counts as much as so many labelled documents.
 _PRIOR_DOCUMENTS = 2
 
@@ -42,39 +46,37 @@ def fit_lexicon(
     It learns from the whole texts of at most ``max_toxic`` and ``max_clean`` labelled documents. Of
     the ``max_candidates`` most telling terms, it takes one after another while they explain toxic
     documents that the earlier ones do not. That keeps out the ordinary words of a toxic text with
-    many near copies. A weight is the share of toxic texts among those with the term, and the
-    threshold is that with the fewest errors.
+    many near copies. A weight grows with the share of a term's uses that are in toxic texts, and
+    the threshold is that with the fewest errors.
 
-    Labels other than 0 and 1, and those without a document, are ignored. Equal texts count once, as
-    toxic if any label says so. Without texts of both classes the result is ``start``.
+    Labels other than 0 and 1, and those without a document, are ignored. Equal texts count once per
+    label, and an id with both labels is toxic. Without texts of both classes the result is
+    ``start``.
     """
     label = F.col(label_column)
     known = labels.where(label.isin(0, 1)).select(id_column, label.cast("int")).toDF("id", "label")
     bound = F.when(F.col("label") == 1, max_toxic).otherwise(max_clean)
     with scratch_scope():
-        sample = materialize(
+        labelled = (
             docs.select(F.col(id_column).alias("id"), as_bytes(text_column).alias("text"))
             .join(F.broadcast(sample_classes(known, "label", ["id"], bound)), "id")
             .groupBy("id")
             .agg(F.max("text").alias("text"), F.max("label").alias("label"))
-            .groupBy("text")
-            .agg(F.max("label").alias("label"))
         )
-        sizes = dict(sample.groupBy("label").count().collect())
+        sample = materialize(_thin_out_copies(labelled))
+        sizes = dict(sample.groupBy("label").agg(F.sum(F.length("text") + 1)).collect())
         if len(sizes) < 2:
             return start
         sample = sample.repartition(shuffle_partitions(docs.sparkSession), "text")
         folder = Folder()
         folded = {" ".join(folder.words(term)) + "*" * term.endswith("*") for term in start.weights}
-        candidates = _candidates(sample, sizes[0] / sizes[1], max_candidates)
-        terms = [*start.weights, *(term for term in candidates if term not in folded)]
+        candidates = _candidates(sample, sizes[1] / (sizes[0] + sizes[1]), max_candidates)
+        offered = {term: weight for term, weight in candidates.items() if term not in folded}
+        terms = [*start.weights, *offered]
         hits = _find_hits(sample, terms, start.exceptions)
 
-    weights = _choose_terms(hits, terms, list(start.weights.values()))
+    weights, text_weights = _choose_terms(hits, [*start.weights.values()], [*offered.values()])
     lexicon = replace(start, weights={t: w for t, w in zip(terms, weights.tolist()) if w})
-    heaviest = np.zeros(len(hits.text_of_place))
-    np.maximum.at(heaviest, hits.place, weights[hits.term])
-    text_weights = np.bincount(hits.text_of_place, heaviest, len(hits.toxic))
     densities = lexicon.density(text_weights, hits.words)
     return replace(lexicon, threshold=_best_threshold(densities, hits.toxic) or start.threshold)
 
@@ -90,8 +92,18 @@ class _Hits:
     term: np.ndarray
 
 
-def _candidates(sample: DataFrame, clean_per_toxic: float, limit: int) -> list[str]:
-    """The words and stems that mostly toxic texts have, those with the most first."""
+def _thin_out_copies(labelled: DataFrame) -> DataFrame:
+    """One text per label and smallest shingle hash, which all copies and most near copies share."""
+
+    def smallest_hashes(texts: list[bytes]) -> list[Sequence]:
+        return [[shingle_hashes(text, _SHINGLE_WIDTH)[:1].tobytes() for text in texts]]
+
+    marked = with_results(labelled, ["text"], smallest_hashes, "family binary")
+    return marked.groupBy("family", "label").agg(F.max("text").alias("text")).drop("family")
+
+
+def _candidates(sample: DataFrame, toxic_share: float, limit: int) -> dict[str, float]:
+    """The words and stems that are mostly used in toxic texts, each with its weight."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder()
@@ -102,30 +114,32 @@ def _candidates(sample: DataFrame, clean_per_toxic: float, limit: int) -> list[s
                     counters[label.as_py()].update(_words_and_stems(folder.words(text)))
                 for label, counter in enumerate(counters):
                     terms = pa.array(list(counter), pa.string())
-                    texts = pa.array(list(counter.values()), pa.int64())
-                    toxic = pc.multiply(texts, label)
-                    yield pa.record_batch({"term": terms, "texts": texts, "toxic": toxic})
-
-    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
-    # Where most of the sample is toxic, a clean text counts for more.
-    precision = toxic / (toxic + clean * max(clean_per_toxic**-1, 1.0) + 1)
+                    uses = pa.array(list(counter.values()), pa.int64())
+                    toxic = pc.multiply(uses, label)
+                    yield pa.record_batch({"term": terms, "uses": uses, "toxic": toxic})
+
+    toxic, clean, uses = F.col("toxic"), F.col("uses") - F.col("toxic"), F.col("uses")
+    evidence = sum(
+        own * F.zeroifnull(F.log(own / uses / by_chance))
+        for own, by_chance in ((toxic, toxic_share), (clean, 1 - toxic_share))
+    )
+    # Where most of the sample is toxic, a use in a clean text counts for more.
+    share = toxic / (toxic + clean * max(toxic_share / (1 - toxic_share), 1.0) + 1)
     best = (
-        sample.mapInArrow(count, "term string, texts bigint, toxic bigint")
+        sample.mapInArrow(count, "term string, uses bigint, toxic bigint")
         .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        .where((toxic >= _LEAST_SUPPORT) & (precision >= _LEAST_PRECISION))
-        .orderBy(clean - toxic, F.col("term").endswith("*"), -F.length("term"), "term")
+        .agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
+        .where((share >= _LEAST_SHARE) & (evidence >= _LEAST_EVIDENCE))
+        .orderBy(-evidence, F.col("term").endswith("*"), -F.length("term"), "term")
         .limit(limit)
     )
-    return best.select("term").toArrow()["term"].to_pylist()
+    return dict(best.select("term", share * share).collect())
 
 
-def _words_and_stems(words: Sequence[str]) -> set[str]:
-    terms, stems = set(words), set(words)
-    for length in range(_LONGEST_STEM, _SHORTEST_STEM - 1, -1):
-        stems = {stem[:length] for stem in stems}
-        terms.update([f"{stem}*" for stem in stems if len(stem) == length])
-    return terms
+def _words_and_stems(words: Sequence[str]) -> list[str]:
+    """Each distinct word, and its stems. A stem is thus used once for each form of it."""
+    distinct, lengths = set(words), range(_SHORTEST_STEM, _LONGEST_STEM + 1)
+    return [*distinct, *[f"{word[:n]}*" for n in lengths for word in distinct if len(word) >= n]]
 
 
 def _find_hits(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> _Hits:
@@ -148,32 +162,42 @@ def _find_hits(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str
     )
 
 
-def _choose_terms(hits: _Hits, terms: Sequence[str], priors: Sequence[float]) -> np.ndarray:
-    """The weight of each term, 0 if it is left out. The first terms come with ``priors``."""
-    pairs = np.unique(hits.text_of_place[hits.place] * len(terms) + hits.term)
-    text, term = np.divmod(pairs, len(terms))
-    toxic = np.bincount(term, hits.toxic[text], len(terms))
-    clean = np.bincount(term, ~hits.toxic[text], len(terms))
-    weights = np.zeros(len(terms))
-    given = slice(len(priors))
-    weights[given] = (toxic[given] + _PRIOR_DOCUMENTS * np.array(priors)) / (
-        toxic[given] + clean[given] + _PRIOR_DOCUMENTS
-    )
-    # Each term found in a toxic text halves what another one gains from it.
-    unexplained = hits.toxic * 0.5 ** np.bincount(text, weights[term], len(hits.toxic))
-    spellings = np.array([one[:-1] if one.endswith("*") else f"{one} " for one in terms], "T")
-    open_terms = np.arange(len(terms)) >= len(priors)
-    while open_terms.any():
-        gains = np.where(open_terms, np.bincount(term, unexplained[text], len(terms)) - clean, 0)
-        if gains[best := gains.argmax()] < _LEAST_SUPPORT:
-            break
-        weights[best] = toxic[best] / (toxic[best] + clean[best] + 1)
-        unexplained[text[term == best]] *= 0.5 ** weights[best]
-        # A shorter stem of this term would gain from the same words again.
-        open_terms &= ~np.strings.startswith(spellings[best : best + 1], spellings)
-        covered = np.strings.startswith(spellings, spellings[best])
-        open_terms &= ~covered | (toxic / (toxic + clean + 1) > weights[best])
-    return weights
+def _choose_terms(
+    hits: _Hits, priors: Sequence[float], offered: Sequence[float]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of each term, 0 if it is left out, and the weight that gives to each text.
+
+    The terms with ``priors`` all stay, and their labelled texts move their weights.
+    """
+    count, given = len(priors) + len(offered), slice(len(priors))
+    text_and_term = hits.text_of_place[hits.place] * count + hits.term
+    pairs, pair_of_hit = np.unique(text_and_term, return_inverse=True)
+    text, term = np.divmod(pairs, count)
+    texts, toxic = np.bincount(term, minlength=count), np.bincount(term, hits.toxic[text], count)
+    weights = np.zeros(count)
+    pull = toxic[given] + _PRIOR_DOCUMENTS * np.array(priors)
+    weights[given] = pull / (texts[given] + _PRIOR_DOCUMENTS)
+    offers = np.concatenate([weights[given], offered]) * (toxic >= _LEAST_TEXTS)
+
+    def weigh() -> tuple[np.ndarray, np.ndarray]:
+        """The weight of each text, and what taking each offer would gain."""
+        heaviest = np.zeros(len(hits.text_of_place))
+        np.maximum.at(heaviest, hits.place, weights[hits.term])
+        text_weights = np.bincount(hits.text_of_place, heaviest, len(hits.toxic))
+        # Each unit of weight that a toxic text already has halves what a term gains from it.
+        at_stake = np.where(hits.toxic, 0.5**text_weights, -_COST_OF_CLEAN_TEXT)
+        added = np.bincount(pair_of_hit, (offers[hits.term] - heaviest[hits.place]).clip(min=0))
+        return text_weights, np.bincount(term, (1 - 0.5**added) * at_stake[text], count).round(9)
+
+    chosen = []
+    while (gains := weigh()[1]).max(initial=0) >= _LEAST_GAIN:
+        chosen.append(gains.argmax())
+        weights[chosen] = offers[chosen]
+    # A broad stem that was taken early may have been made needless by better terms.
+    for number in chosen:
+        weights[number] = 0
+        weights[number] = offers[number] * (weigh()[1][number] >= _LEAST_GAIN)
+    return weights, weigh()[0]
 
 
 def _best_threshold(densities: np.ndarray, toxic: np.ndarray) -> float | None:

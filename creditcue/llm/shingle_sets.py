@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from creditcue.llm.words import hash_windows, hash_words
+from creditcue.llm.words import shingle_hashes
 
 _ROW_BYTES = 128
 _COUNTS = pa.schema(
@@ -46,12 +46,6 @@ class Similarity:
     width: int
     threshold: Fraction
 
-    def shingles(self, text: bytes) -> np.ndarray:
-        """The sorted hashes of the distinct shingles, with A-Z in lower case."""
-        words = hash_words(text.lower())
-        hashes = np.sort(hash_windows(words, min(self.width, len(words))))
-        return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
-
     def least_overlap(self, both_sizes):
         """How many shingles two similar sets share at least, given the sum of their sizes."""
         above, below = self.threshold.as_integer_ratio()
@@ -96,7 +90,7 @@ def _count_block(block: pa.Table, similarity: Similarity, ranges: int) -> pa.Tab
     Within a range, 32 bits stand for a shingle. A clash makes it look more common to all blocks
     alike, which cannot lose a link.
     """
-    sets = [similarity.shingles(text) for text in block["text"].to_pylist()]
+    sets = [shingle_hashes(text, similarity.width) for text in block["text"].to_pylist()]
     distinct, counts = np.unique(np.concatenate(sets), return_counts=True)
     if not len(distinct):
         return _COUNTS.empty_table()
@@ -122,7 +116,7 @@ def _total_range(counts: pa.Table) -> pa.Table:
 
 def _describe_block(block: pa.Table, answers: pa.Table, similarity: Similarity) -> pa.Table:
     block = block.sort_by("id")
-    sets = [similarity.shingles(text) for text in block["text"].to_pylist()]
+    sets = [shingle_hashes(text, similarity.width) for text in block["text"].to_pylist()]
     _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
     all_levels = _unpack(answers.sort_by("range")["levels"], np.uint8)[shingle]
     set_levels = np.split(all_levels, np.cumsum([len(shingles) for shingles in sets])[:-1])

@@ -31,3 +31,13 @@ def hash_windows(words: np.ndarray, width: int) -> np.ndarray:
         windows *= np.uint64(MULTIPLIER)
         windows += words[offset : offset + count]
     return windows
+
+
+def shingle_hashes(text: bytes, width: int) -> np.ndarray:
+    """The sorted, distinct hashes of the runs of ``width`` words, with A-Z in lower case.
+
+    A shorter text is one shingle, and a text without words has none.
+    """
+    words = hash_words(text.lower())
+    hashes = np.sort(hash_windows(words, min(width, len(words))))
+    return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
