@@ -25,6 +25,8 @@ _LEGAL_WORD = (
 _PASSAGE_END = r"\n(?![ \t]*(?:#|//|\*|--|;))"
 _PARAGRAPH_END = r"\n[ \t\r]*\n"
 _TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
+# About the norm of a one-line statement, whose cosine counts half against that of a long text.
+_SHORT_NORM = 5.0
 
 
 def scan_licenses(
@@ -41,10 +43,11 @@ def scan_licenses(
     Paths are separated by ``/`` and start with their repository. ``templates`` has the columns of
     ``TEMPLATE_SCHEMA``, with any number of texts per licence. A notice is a line or a comment block
     with a legal word, anywhere in a text of any length; a licence file is also matched whole and by
-    paragraph. Of the matches with a cosine of at least ``threshold``, that with the most matching
-    text counts, and ties go to the name that sorts first. ``origin`` is ``own`` or ``inherited``,
-    and ``license_path`` is the file that says so. All four are null if nothing applies. A licence
-    file that matches nothing is ``NOASSERTION``, and hides the licences above it.
+    paragraph. Of the matches with a cosine of at least ``threshold``, the closest counts, a full
+    notice outranks a mere mention, and ties go to the name that sorts first. ``origin`` is ``own``
+    or ``inherited``, and ``license_path`` is the file that says so. All four are null if nothing
+    applies. A licence file that matches nothing is ``NOASSERTION``, and hides the licences above
+    it.
 
     A null or empty text has no notice, and a null path inherits nothing. Null ids and repeated rows
     are kept, other columns are not read, and no rows give no rows.
@@ -80,7 +83,7 @@ def scan_licenses(
 def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """For each distinct ``passage`` with a known term, its ``digest``, ``license`` and ``cosine``.
 
-    ``rank`` is the lower, the more of the passage matches.
+    ``rank`` is the lower, the closer and the longer the match.
 
     A term weighs ``(1 + ln count) * ln(1 + licences / licences with it)``. Terms that no template
     has weigh like the rarest, so unrelated text around a few legal words does not match.
@@ -115,7 +118,8 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
         .agg(best.alias("best"))
         .join(norms, "digest")
         .withColumn("cosine", F.round(-F.col("best.rank") / F.col("norm"), 6))
-        .select("digest", "best.rank", "best.license", "cosine")
+        .withColumn("rank", F.round(F.col("best.rank") / (F.col("norm") + _SHORT_NORM), 6))
+        .select("digest", "rank", "best.license", "cosine")
     )
 
 
