@@ -135,7 +135,7 @@ def _with_taken(rows: DataFrame, sizes: DataFrame, weights: DataFrame, mix: Mix)
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
-    """For each source its size, target, whole passes and number of shards."""
+    """For each source of the one ``mix``, its size, target, whole passes and number of shards."""
     given = weights.where((F.col("weight") > 0) & ~F.isnan("weight")).groupBy(_source_key("source"))
     source_size = F.col("source_size")
     sources = materialize(
@@ -146,6 +146,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     )
     budget = mix.budget * (sources.agg(F.sum(source_size)).first()[0] or 0)
     return share_with_ceilings(sources, "key", budget).select(
+        F.lit(0).alias("mix"),
         "key",
         "source_size",
         "target",
@@ -157,7 +158,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
 def _shard_quotas(sharded: DataFrame, targets: DataFrame, block: int) -> DataFrame:
     """How many blocks each shard takes on top of the whole passes, as its ``seats``."""
     rest = F.greatest(F.col("target") - F.col("passes") * F.col("source_size"), F.lit(0.0))
-    sources = targets.select(F.lit(0).alias("mix"), "key", (rest / block).alias("quota"))
+    sources = targets.select("mix", "key", (rest / block).alias("quota"))
     blocks = materialize(sainte_lague(sources, "mix", ["key"]).select("key", "seats"))
     shards = sharded.groupBy("key", "shard", "source_size").agg(F.sum("size").alias("size"))
     small = fits_broadcast(blocks)
