@@ -49,7 +49,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pattern = F.col("pattern")
     rule = F.when(pattern.isin([site[0] for site in sites]), F.ltrim(pattern, F.lit("|")))
     judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
-    return judged.select("page_id", "host", "path", rule.alias("rule"), "verdict", "pattern")
+    return judged.select("page_id", "host", "path", rule.alias("rule"), "verdict")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
