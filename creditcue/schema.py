@@ -1,5 +1,7 @@
 """The declared schemas of the bank's tables, and the column groups that the jobs work on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -62,6 +64,17 @@ CORE_FLAGS = tuple(map(flag_of, CORE_PRODUCTS))
 FLAGS = tuple(map(flag_of, PRODUCTS))
 
 
+def flags_among(log_columns: Sequence[str]) -> list[str]:
+    """The product flags of a log, known or new: all its columns but the keys."""
+    return [name for name in log_columns if name not in ("split", "customer_id", "period")]
+
+
+def log_schema(flags: Sequence[str]) -> StructType:
+    """The schema of a product log that reports these flags."""
+    holdings = dict.fromkeys(flags, IntegerType())
+    return _schema(customer_id=LongType(), period=StringType(), **holdings)
+
+
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
@@ -94,18 +107,12 @@ _SNAPSHOT = {
 # The fields of an account snapshot, in the order in which profile files hold them.
 SNAPSHOT_COLUMNS = tuple(_SNAPSHOT)
 
-_HOLDINGS = {
-    "customer_id": LongType(),
-    "period": StringType(),
-    **dict.fromkeys(FLAGS, IntegerType()),
-}
-
 TABLES = {
     "train_profile": _schema(row_id=LongType(), **_SNAPSHOT, remark=StringType()),
     "test_profile": _schema(row_id=LongType(), **_SNAPSHOT, mailing_wave=StringType()),
     "train_label": _schema(row_id=LongType(), label=IntegerType()),
-    "train_log": _schema(**_HOLDINGS, has_legacy_plan=IntegerType()),
-    "test_log": _schema(**_HOLDINGS),
+    "train_log": log_schema([*FLAGS, "has_legacy_plan"]),
+    "test_log": log_schema(FLAGS),
     "delivery_lines": _schema(
         line_id=LongType(),
         delivery_id=LongType(),

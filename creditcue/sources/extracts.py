@@ -7,15 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditcue.schema import EXTRACT_TABLES, PROFILE_TABLES, TABLES
+from creditcue.schema import (
+    EXTRACT_TABLES,
+    LOG_TABLES,
+    PROFILE_TABLES,
+    TABLES,
+    flags_among,
+    log_schema,
+)
 from creditcue.session import map_concurrently
 from creditcue.sources.large_files import read_csv_records
-from creditcue.sources.scratch import materialize
+from creditcue.sources.scratch import materialize_stage
 from creditcue.sources.store import SnapshotStore, digest
-from creditcue.sources.tables import read_table
-
-# Up to this size, a file with line breaks in its text is always left to a single task.
-ONE_TASK_BYTES = 256 * 1024**2
+from creditcue.sources.tables import read_log, read_table
 
 # RFC 4180 with a header, and no trimming: padding is part of the raw values.
 _CSV_FORMAT = {
@@ -40,8 +44,8 @@ class Extracts:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """The rows of one extract, with its declared schema."""
-        return read_table(self.spark, self.folder, name)
+        """The rows of one extract, with its declared schema. A log may have further flags."""
+        return (read_log if name in LOG_TABLES else read_table)(self.spark, self.folder, name)
 
     def read_columnar(self, name: str) -> DataFrame:
         """The rows of one extract in a form that is cheap to scan several times."""
@@ -50,11 +54,9 @@ class Extracts:
     def version(self, names: Sequence[str] = EXTRACT_TABLES) -> str:
         """A fingerprint of the named extracts' file names, sizes and times. Reads no content."""
         marks = F.xxhash64("path", "length", "modificationTime")
-        return digest(self._files(names).agg(F.count("*"), F.bit_xor(marks)).first())
-
-    def _files(self, names: Sequence[str]) -> DataFrame:
         paths = [self.path(name) for name in names]
-        return self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True).drop("content")
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return digest(files.agg(F.count("*"), F.bit_xor(marks)).first())
 
 
 @dataclass(frozen=True)
@@ -66,30 +68,29 @@ class CsvExtracts(Extracts):
         return f"{self.folder}/{name}.csv"
 
     def read(self, name: str) -> DataFrame:
-        """The rows of one extract. A header or a value that defies the schema is an error."""
+        """The rows of one extract, read in splits and by the same rules at any size.
+
+        Every file starts with its header, in any case. A missing or repeated header, a wrong number
+        of fields and a value that defies the schema are errors. Only profiles have free text, so
+        only their fields may hold line breaks.
+        """
         schema, path = TABLES[name], self.path(name)
         # An unquoted empty field is always null. With a null marker that no file holds, a quoted
         # empty field stays the empty text that it is.
         options = {**_CSV_FORMAT, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-        line_breaks = name in PROFILE_TABLES
-        if line_breaks and self._has_outsized_file(name):
-            is_header = F.translate("record", '\ufeff"', "") == ",".join(schema.names)
-            records = read_csv_records(self.spark, path).where(~is_header)
-            fields = F.from_csv("record", schema.toDDL(), options)
-            return records.select(fields.alias("fields")).select("fields.*")
-        return self.spark.read.csv(
-            path, schema, enforceSchema=False, multiLine=line_breaks, **options
-        )
+        if name in PROFILE_TABLES:
+            fields = F.from_csv("record", schema.toDDL(), options).alias("fields")
+            records = read_csv_records(self.spark, path, schema.names)
+            return records.select(fields).select("fields.*")
+        if name in LOG_TABLES:
+            header = self.spark.read.csv(path, header=True).columns
+            schema = log_schema(flags_among([column.lower() for column in header]))
+        reader = self.spark.read.option("columnPruning", False)
+        return reader.csv(path, schema, enforceSchema=False, **options)
 
     def read_columnar(self, name: str) -> DataFrame:
         """The rows of one extract, parsed once into scratch space."""
-        return materialize(self.read(name))
-
-    def _has_outsized_file(self, name: str) -> bool:
-        """Whether the task with the largest file would keep the rest of the cluster waiting."""
-        largest, total = self._files([name]).agg(F.max("length"), F.sum("length")).first()
-        fair_share = (total or 0) / self.spark.sparkContext.defaultParallelism
-        return (largest or 0) > max(ONE_TASK_BYTES, fair_share)
+        return materialize_stage(self.spark, lambda: self.read(name))
 
 
 def export_as_csv(source: Extracts, store: SnapshotStore) -> CsvExtracts:

@@ -1,7 +1,8 @@
 """Extracts as the core banking system exports them: CSV files without a ``row_id``.
 
 The n-th label belongs to the n-th training snapshot, so rows are numbered as they are read.
-Columns are found by header name, in Chinese or English and in any order.
+Columns are found by header name, in Chinese or English and in any order. A line with too few or too
+many fields is an error: padding it would invent values, and dropping it would shift the labels.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,15 @@ from pyspark.sql.types import IntegerType, StringType, StructField
 
 from creditcue.errors import DataError
 from creditcue.functions.text import strip_space
-from creditcue.schema import CORE_FLAGS, SNAPSHOT_COLUMNS, TABLES, UNUSED_COLUMNS
+from creditcue.schema import (
+    CORE_FLAGS,
+    LOG_TABLES,
+    SNAPSHOT_COLUMNS,
+    TABLES,
+    UNUSED_COLUMNS,
+    flags_among,
+    log_schema,
+)
 from creditcue.sources.extracts import Extracts
 from creditcue.sources.large_files import number_lines
 
@@ -84,17 +93,20 @@ class KeylessExtracts(Extracts):
         schema, rows = TABLES[name], self._read_text(name)
         if absent := sorted(_REQUIRED.intersection(schema.names).difference(rows.columns)):
             raise DataError(f"{self.path(name)} lacks the columns {absent}")
-        if "row_id" in schema.names:
-            rows = number_lines(rows)
+        if name in LOG_TABLES:
+            schema = log_schema(flags_among(list(dict.fromkeys(schema.names + rows.columns))))
+        else:
+            rows = number_lines(rows.select("*", "_metadata"))
         if name == "train_label":
             self._check_alignment(rows)
         return rows.select([_typed(field, field.name in rows.columns) for field in schema])
 
     def _read_text(self, name: str) -> DataFrame:
-        rows = self.spark.read.csv(
+        # Spark counts a line's fields only if it parses them all.
+        rows = self.spark.read.options(mode="FAILFAST", columnPruning=False).csv(
             self.path(name), header=True, escape='"', nullValue="NA", enforceSchema=False
         )
-        return rows.select("*", "_metadata").withColumnsRenamed(HEADERS)
+        return rows.withColumnsRenamed(HEADERS)
 
     def _check_alignment(self, labels: DataFrame) -> None:
         n_labels, n_snapshots = labels.count(), self._read_text("train_profile").count()

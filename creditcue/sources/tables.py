@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from creditcue.schema import TABLES
+from creditcue.schema import TABLES, flags_among, log_schema
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,6 +14,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A product log with every flag that one of its files has, declared or not."""
+    path = f"{data_dir}/{name}.parquet"
+    flags = flags_among(spark.read.parquet(path, mergeSchema=True).columns)
+    return spark.read.schema(log_schema(flags)).parquet(path)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

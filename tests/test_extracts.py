@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from creditcue.errors import DataError
 from creditcue.schema import EXTRACT_TABLES, TABLES
-from creditcue.sources import extracts
 from creditcue.sources.extracts import CsvExtracts, Extracts, export_as_csv
 from creditcue.sources.keyless import FILE_NAMES, HEADERS, KeylessExtracts
-from creditcue.sources.large_files import read_csv_records
 from creditcue.sources.store import SnapshotStore
 from tests.made_up_bank import write_tables
 from tests.support import assert_same_rows, run_sql, settings
@@ -34,6 +32,27 @@ def write_keyless(folder: Path, name: str, rows: list[dict]) -> None:
         writer.writerows([cell(row, column) for column in columns.values()] for row in rows)
 
 
+@pytest.fixture(params=["128m", "600"], ids=["one split", "many splits"])
+def any_split_size(spark, request):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
+def read_profile_lines(spark, folder, lines):
+    """The remarks of a file that has these lines and some good ones after them."""
+    filler = [profile_line("filler")] * 60
+    (folder / "train_profile.csv").write_text("\n".join([*lines, *filler]))
+    rows = CsvExtracts(spark, str(folder)).read("train_profile").collect()
+    return sorted(row.remark for row in rows if row.remark != "filler")
+
+
+def profile_line(remark):
+    return "1" + "," * (len(TABLES["train_profile"]) - 1) + remark
+
+
+HEADER = ",".join(TABLES["train_profile"].names)
+
+
 def test_csv_files_hold_exactly_the_values_of_the_tables(spark, odd_dir, tmp_path):
     tables = Extracts(spark, odd_dir)
     files = export_as_csv(tables, SnapshotStore(spark, str(tmp_path)))
@@ -42,11 +61,7 @@ def test_csv_files_hold_exactly_the_values_of_the_tables(spark, odd_dir, tmp_pat
         assert_same_rows(files.read(name), tables.read(name))
 
 
-@pytest.mark.parametrize("one_task_bytes", [extracts.ONE_TASK_BYTES, 0], ids=["small", "large"])
-def test_every_short_mix_of_special_characters_survives(
-    spark, tmp_path, monkeypatch, one_task_bytes
-):
-    monkeypatch.setattr(extracts, "ONE_TASK_BYTES", one_task_bytes)
+def test_every_short_mix_of_special_characters_survives(spark, tmp_path, any_split_size):
     texts = ["".join(mix) for size in range(4) for mix in product('",\n\r\0\\ #a', repeat=size)]
     rows = [{"row_id": n, "remark": text} for n, text in enumerate([None, "null", *texts])]
     tables = Extracts(spark, write_tables(tmp_path / "data", {"train_profile": rows}))
@@ -54,8 +69,7 @@ def test_every_short_mix_of_special_characters_survives(
     assert_same_rows(files.read("train_profile").select("row_id", "remark"), rows)
 
 
-def test_a_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(extracts, "ONE_TASK_BYTES", 4096)
+def test_a_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path):
     notes = ["plain", 'two\r\n"lines"', "\n\n\n", "long\n" * 2000]
     rows = [{"row_id": n, "mailing_wave": notes[3 if n == 250 else n % 3]} for n in range(500)]
     with open(tmp_path / "test_profile.csv", "w", newline="", encoding="utf-8-sig") as file:
@@ -68,15 +82,36 @@ def test_a_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, mo
         assert_same_rows(read.select("row_id", "mailing_wave"), rows)
 
 
-def test_an_unclosed_quote_in_a_large_file_is_an_error(spark, tmp_path):
-    # A file that is damaged on purpose, made up for this test.
-    (tmp_path / "notes.csv").write_text('a,"two\nlines"\nb,"open\nc,d\n')
-    with pytest.raises(DataError, match="line 3"):
-        read_csv_records(spark, str(tmp_path))
+@pytest.mark.usefixtures("any_split_size")
+def test_a_bare_quote_is_text_and_a_header_may_be_in_upper_case(spark, tmp_path):
+    remarks = ['5" disk', '"two\nlines"', '8" disk']
+    lines = [HEADER.upper(), *map(profile_line, remarks)]
+    assert read_profile_lines(spark, tmp_path, lines) == ['5" disk', '8" disk', "two\nlines"]
+
+
+# Files that are damaged on purpose, made up for this test.
+@pytest.mark.parametrize(
+    ("lines", "complaint"),
+    [
+        ([profile_line("a"), HEADER], "does not start with the header"),
+        ([HEADER, profile_line("a"), HEADER], "MALFORMED_RECORD"),
+        ([HEADER, profile_line("a,b")], "MALFORMED_RECORD"),
+        ([HEADER, profile_line('"a\nb"'), profile_line('"open')], "unpaired quote in line 4"),
+        ([HEADER, profile_line('"open'), profile_line('"again')], "unpaired quote in line 2"),
+    ],
+    ids=["no header", "repeated header", "extra field", "open quote", "two open quotes"],
+)
+@pytest.mark.usefixtures("any_split_size")
+def test_a_damaged_profile_is_an_error(spark, tmp_path, lines, complaint):
+    with pytest.raises(Exception, match=complaint):
+        read_profile_lines(spark, tmp_path, lines)
 
 
 # Files that are damaged on purpose, made up for this test.
-@pytest.mark.parametrize("content", ["label,row_id\n1,0\n", "row_id,label\n1,yes\n"])
+@pytest.mark.parametrize(
+    "content",
+    ["label,row_id\n1,0\n", "row_id,label\n1,yes\n", "1,0\n", "row_id,label\n1,0\nrow_id,label\n"],
+)
 def test_a_file_that_defies_the_schema_is_an_error(spark, tmp_path, content):
     (tmp_path / "train_label.csv").write_text(content)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -115,3 +150,14 @@ def test_a_keyless_label_file_of_another_length_is_refused(spark, tmp_path):
     write_keyless(tmp_path, "train_label", [{"label": 1}] * 2)
     with pytest.raises(DataError, match="2 labels cannot be matched to 3"):
         KeylessExtracts(spark, str(tmp_path)).read("train_label")
+
+
+# Lines that are damaged on purpose, made up for this test.
+@pytest.mark.parametrize("name", ["train_log", "test_profile"])
+@pytest.mark.parametrize("n_fields", [3, 30])
+def test_a_keyless_line_with_a_wrong_field_count_is_an_error(spark, tmp_path, name, n_fields):
+    write_keyless(tmp_path, name, [dict.fromkeys(HEADERS.values())])
+    with open(tmp_path / FILE_NAMES[name], "a") as file:
+        file.write(",".join(["1"] * n_fields))
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        KeylessExtracts(spark, str(tmp_path)).read(name).select("customer_id").collect()
