@@ -9,7 +9,7 @@ from creditcue.jobs.inputs import read_profiles
 from creditcue.operators.counting import CATEGORY, count_categories, count_codes, rows_where
 from creditcue.operators.imputation import describe_groups, fill_constants
 from creditcue.operators.panel import stack_splits, strip_columns
-from creditcue.operators.sketches import few_tasks, frequent_values
+from creditcue.operators.sketches import frequent_values, split_bundle
 from creditcue.plans.cleaning import tidy_category
 from creditcue.schema import ACCOUNT, AGE_COLUMNS, CODE_COLUMNS, CUSTOMER
 from creditcue.sources.tables import read_table
@@ -127,8 +127,8 @@ def approx_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The table is sketched once; the monthly sketches are merged for the whole span.
     """
-    profile = few_tasks(read_table(spark, data_dir, "train_profile"))
-    sketches = profile.groupBy("period", "join_channel").agg(
+    profile = read_table(spark, data_dir, "train_profile")
+    sketches = profile.groupBy("period", "join_channel", split_bundle()).agg(
         F.count("*").alias("n_rows"), F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("ids")
     )
     return (

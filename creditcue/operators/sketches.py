@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from creditcue.functions.outcomes import is_purchase
 from creditcue.operators.metrics import judged
-from creditcue.session import shuffle_partitions
+from creditcue.sources.scratch import materialize
 
+_SPLITS_PER_BUNDLE = 512
 
-def few_tasks(rows: DataFrame) -> DataFrame:
-    """``rows`` in no more tasks than keep the cluster busy, without a shuffle.
 
-    A group's sketches, one from every task, are merged in one place. This keeps their number from
-    growing with the number of input splits.
+def split_bundle() -> Column:
+    """A key that some hundred input splits share.
+
+    Summaries are merged by bundle first and by group second. The scan thus keeps its natural width,
+    and no task has to merge a summary from every split.
     """
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    return F.floor(F.spark_partition_id() / _SPLITS_PER_BUNDLE).alias("bundle")
 
 
 def quantiles(
@@ -27,15 +28,24 @@ def quantiles(
     by: Sequence[str],
     value: str,
     shares: Mapping[int, float],
-    rank_error: float = 1e-4,
+    rank_error: float = 2.5e-4,
 ) -> DataFrame:
     """Per group and ``point`` of ``shares``: the ``quantile`` with that share of rows up to it.
 
-    Each quantile is one of the group's values. ``n_rows`` counts its non-null values exactly.
+    Each quantile is one of the group's values, and within ``rank_error`` with a probability above
+    99%. ``n_rows`` counts the non-null values exactly.
     """
-    estimate = F.percentile_approx(value, list(shares.values()), round(1 / rank_error))
-    summary = [F.count(value).alias("n_rows"), estimate.alias("quantile")]
-    groups = few_tasks(rows).groupBy(*by).agg(*summary)
+    size = min(math.ceil(4 / rank_error), 2**16 - 1)
+    sketch = F.kll_sketch_agg_double(F.col(value).cast("double"), size).alias("sketch")
+    ranks = F.lit(list(shares.values()))
+    groups = (
+        rows.groupBy(*by, split_bundle())
+        .agg(F.count(value).alias("n_rows"), sketch)
+        .where(F.col("n_rows") > 0)
+        .groupBy(*by)
+        .agg(F.sum("n_rows").alias("n_rows"), F.kll_merge_agg_double("sketch").alias("sketch"))
+        .withColumn("quantile", F.kll_sketch_get_quantile_double("sketch", ranks))
+    )
     points = F.inline(F.arrays_zip(F.lit(list(shares)).alias("point"), "quantile"))
     return groups.select(*by, "n_rows", points).select(*by, "point", "n_rows", "quantile")
 
@@ -46,22 +56,23 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     Estimates are off by under a quarter of that share, so no such item is missed, and none with
     less than half of it is returned. Nulls count as rows but are not items.
     """
-    # The sketch overcounts by at most 3.5 / capacity of all rows.
-    capacity = math.ceil(16 / share)
-    most = math.ceil(2 / share) + 1
+    # A bundle's sketch overcounts by at most 3.5 / capacity of its rows, and an item that is not
+    # among those listed has at most 1 / listed of them more than that.
+    capacity, listed = math.ceil(32 / share), math.ceil(8 / share)
     tops = [
-        F.call_function("approx_top_k", F.col(name), F.lit(most), F.lit(capacity))
+        F.call_function("approx_top_k", F.col(name), F.lit(listed), F.lit(capacity))
         .cast("array<struct<item: string, est_rows: bigint>>")
         .alias(name)
         for name in columns
     ]
+    bundles = materialize(rows.groupBy(split_bundle()).agg(F.count("*").alias("n_rows"), *tops))
+    n_rows = bundles.select(F.sum("n_rows")).scalar()
     return (
-        few_tasks(rows)
-        .agg(F.count("*").alias("n_rows"), *tops)
-        .unpivot("n_rows", list(columns), "column_name", "top")
-        .select("column_name", "n_rows", F.inline("top"))
-        .where(F.col("item").isNotNull() & (F.col("est_rows") >= 0.75 * share * F.col("n_rows")))
-        .drop("n_rows")
+        bundles.unpivot([], list(columns), "column_name", "top")
+        .select("column_name", F.inline("top"))
+        .groupBy("column_name", "item")
+        .agg(F.sum("est_rows").alias("est_rows"))
+        .where(F.col("item").isNotNull() & (F.col("est_rows") >= 0.75 * share * n_rows))
     )
 
 
@@ -112,7 +123,7 @@ class CountMin:
 
     def summarise(self, rows: DataFrame, keys: Sequence[str], *counts: Column) -> DataFrame:
         """The aggregates ``counts`` per ``cell``, where each key falls into ``depth`` cells."""
-        return few_tasks(rows).withColumn("cell", self._cells(keys)).groupBy("cell").agg(*counts)
+        return rows.withColumn("cell", self._cells(keys)).groupBy("cell").agg(*counts)
 
     def estimate(self, summary: DataFrame, wanted: DataFrame) -> DataFrame:
         """``est_<count>`` for each distinct row of ``wanted``, whose columns are the keys."""

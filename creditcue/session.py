@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# The jobs give the same results without these settings; they only make them faster.
+# The jobs give the same results without these settings; they only save time and space.
 TUNING = {
     # Recording the Python call site of every Column triples the time to build wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -23,6 +23,9 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One run generates several hundred classes, and its training and scoring halves share many.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Above so many groups, a task that builds sketches falls back on sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

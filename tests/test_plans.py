@@ -5,7 +5,7 @@ import re
 import pytest
 
 from creditcue.catalog import all_jobs
-from tests.support import physical_plan, settings
+from tests.support import physical_plan, settings, written_plans
 
 pytestmark = pytest.mark.usefixtures("large_table_plans")
 
@@ -29,7 +29,6 @@ def plan_of(spark, sample_dir):
         ("recency_months", 1),
         ("normalise_codes", 1),
         ("click_counts", 1),
-        ("approx_score_cutoffs", 1),
     ],
 )
 def test_all_columns_share_one_pass(plan_of, name, shuffles):
@@ -64,3 +63,11 @@ def test_an_age_is_parsed_once_for_all_its_intervals(plan_of):
 def test_rankings_never_gather_in_one_partition(plan_of, name):
     plan = plan_of(name)
     assert "Window" in plan and "SinglePartition" not in plan and "TakeOrdered" not in plan
+
+
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("approx_")])
+def test_sketches_scan_at_full_width_and_merge_in_two_steps(plan_of, name):
+    with written_plans() as plans:
+        plan = plan_of(name) + "".join(plans)
+    assert not re.search(r"\bCoalesce \d", plan)
+    assert re.search(r"hashpartitioning\(.*(_groupingexpression|cell)#", plan)
