@@ -24,7 +24,7 @@ def export_customer_scores(
 ) -> DataFrame:
     """Write one CSV folder per month with each customer's highest score; return what was written.
 
-    A rerun publishes a new set of files in place of the old one.
+    A rerun adds no file unless the scores have changed. New ones supersede the old as a whole.
     """
     best = metrics.best_per_customer(_scores(spark, data_dir), by=["period"])
     files = ScoreFiles(spark, f"{output_folder(spark, out_dir, 'export_customer_scores')}/scores")

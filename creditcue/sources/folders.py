@@ -9,7 +9,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._temporary = False
+        self._claimed = False
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
@@ -37,17 +37,22 @@ class Location:
         finally:
             stream.close()
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that goes away with the application. Fails if it exists."""
+    def claim(self) -> "Location":
+        """Take this place for something that is about to be written. Fails if it exists."""
         if self.exists():
             raise FileExistsError(self._path.toString())
+        self._claimed = True
+        return self
+
+    def create_temporary_folder(self) -> None:
+        """Claim and create a folder that goes away with the application."""
+        self.claim()
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
-        self._temporary = True
 
-    def remove_temporary_folder(self) -> None:
-        """Remove early the temporary folder that this very object created, and nothing else."""
-        if self._temporary:
+    def remove_claimed(self) -> None:
+        """Remove what was written here, provided that this very object claimed the place."""
+        if self._claimed:
             self._files.delete(self._path, True)
             self._files.cancelDeleteOnExit(self._path)
-            self._temporary = False
+            self._claimed = False

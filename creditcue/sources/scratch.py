@@ -59,7 +59,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _scope.reset(token)
         for location in made:
-            location.remove_temporary_folder()
+            location.remove_claimed()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Every write goes to a new version folder and ends by adding an empty ``_COMPLETE`` file. Readers
 take the newest version that has one. A rerun thus replaces a result as a whole, a stopped write is
 never seen, and a job can read a table while it writes the next version. This needs no rename, so it
-holds on object stores too. Nothing is deleted: expire old versions by the storage's own rules.
+holds on object stores too. What an earlier run wrote is never deleted: expire old versions by the
+storage's own rules.
 """
 
 import hashlib
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from creditcue.sources.folders import Location
+from creditcue.sources.scratch import scratch_scope
 
 MANIFEST = "_manifest.json"
 _COMPLETE = "_COMPLETE"
@@ -41,6 +43,7 @@ class VersionedFolder:
         self.spark = spark
         self.root = root
         self._parameters = parameters or {}
+        self._made: list[Location] = []
 
     def current(self) -> Version | None:
         """The newest complete version, if there is one."""
@@ -63,6 +66,7 @@ class VersionedFolder:
         names = self._version_names()
         number = int(_VERSION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
         path = f"{self.root}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+        self._made.append(Location(self.spark, path).claim())
         manifest = {"parameters": self._parameters, **write(path)}
         Location(self.spark, f"{path}/{MANIFEST}").create_text(json.dumps(manifest, indent=1))
         Location(self.spark, f"{path}/{_COMPLETE}").create_text("")
@@ -72,6 +76,11 @@ class VersionedFolder:
         """Make a new version that consists of its manifest alone."""
         return self.publish(lambda path: facts)
 
+    def withdraw(self) -> None:
+        """Remove the versions that this very object wrote, and no others."""
+        while self._made:
+            self._made.pop().remove_claimed()
+
     def _version_names(self) -> list[str]:
         return list(filter(_VERSION_NAME.fullmatch, Location(self.spark, self.root).children()))
 
@@ -105,7 +114,12 @@ class StoredTable(VersionedFolder):
 
     def read_or_write(self, build: Callable[[], DataFrame], **write_options: Any) -> DataFrame:
         """The stored rows. ``build`` is called only if no complete version exists."""
-        return self.read() if self.current() else self.write(build(), **write_options)
+        return self.read() if self.current() else self.build(build, **write_options)
+
+    def build(self, build: Callable[[], DataFrame], **write_options: Any) -> DataFrame:
+        """Store what ``build`` returns, and then free the scratch tables that it made."""
+        with scratch_scope():
+            return self.write(build(), **write_options)
 
     def _scan(self, path: str, schema: StructType) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(path)
