@@ -10,6 +10,8 @@ from dataclasses import replace
 from creditcue.catalog import all_jobs
 from creditcue.operators.boosting import QUICK, Boosting
 from creditcue.operators.sampling import Sampling
+from creditcue.plans.cleaning import BIN_COUNTS
+from creditcue.plans.features import FeatureChoice
 from creditcue.plans.run import Delivery, run_propensity, score_with_model
 from creditcue.session import create_session
 from creditcue.sources.extracts import CsvExtracts, Extracts
@@ -59,6 +61,15 @@ def _parser() -> argparse.ArgumentParser:
     for name, kind in _BOOSTING_OPTIONS.items():
         usual = f"default: {getattr(Boosting, name)}, or {getattr(QUICK, name)} with --quick"
         run.add_argument(f"--{name.replace('_', '-')}", type=kind, help=usual)
+    for name, count in BIN_COUNTS.items():
+        option = f"--{name.replace('_', '-')}-bins"
+        run.add_argument(option, type=int, default=count, help="default: %(default)s")
+    run.add_argument(
+        "--products",
+        nargs="+",
+        default=FeatureChoice.products,
+        help="the products that the model sees, each a log column has_<product>",
+    )
     run.set_defaults(command=_run)
 
     score = commands.add_parser("score", parents=[scoring], help="score with a saved model")
@@ -79,6 +90,7 @@ def _run(arguments: argparse.Namespace) -> None:
     given = {k: v for k, v in vars(arguments).items() if k in _BOOSTING_OPTIONS and v is not None}
     boosting = replace(QUICK if arguments.quick else Boosting(), **given)
     months, source = _months(arguments), _source(arguments)
+    bin_counts = {name: getattr(arguments, f"{name}_bins") for name in BIN_COUNTS}
     _report(
         run_propensity(
             source,
@@ -87,6 +99,7 @@ def _run(arguments: argparse.Namespace) -> None:
             arguments.seed,
             ratio=arguments.ratio,
             boosting=boosting,
+            features=FeatureChoice(bin_counts, arguments.products),
         )
     )
 

@@ -1,16 +1,22 @@
 """Choosing bins for age and account age, on train and test snapshots together."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditcue.functions.text import to_number
 from creditcue.jobs.inputs import read_profiles
-from creditcue.operators.binning import fit_bins, histograms, refit_bins
+from creditcue.operators.binning import Bins, fit_bins, histograms, refit_bins
 from creditcue.operators.counting import count_numbers
 from creditcue.operators.sketches import quantiles
-from creditcue.plans.cleaning import fit_age_bins
+from creditcue.plans.cleaning import (
+    BIN_COLUMNS,
+    BIN_COUNTS,
+    ProfileCensus,
+    ProfileCleaner,
+    fit_age_bins,
+)
 from creditcue.plans.ingest import bins_to_json
 from creditcue.schema import AGE_COLUMNS
 from creditcue.sources.scratch import materialize, output_folder
@@ -19,13 +25,19 @@ from creditcue.sources.store import VersionedFolder
 EARLIER_AGE_CENTRES = (20.0, 35.0, 50.0, 65.0, 80.0)
 
 
-def kmeans_age_bins(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Cluster age into five and account age into four bins, and store them for later extracts.
+def kmeans_age_bins(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    bin_counts: Mapping[str, int] = BIN_COUNTS,
+) -> DataFrame:
+    """Cluster age and account age into bins, and store them for later extracts.
 
     Returns every distinct number with its row count, its bin and the bin's centre.
     """
-    counts = materialize(count_numbers(read_profiles(spark, data_dir), AGE_COLUMNS))
-    fitted = fit_age_bins(counts)
+    counts = materialize(count_numbers(read_profiles(spark, data_dir), list(bin_counts)))
+    fitted = fit_age_bins(counts, bin_counts)
     folder = output_folder(spark, out_dir, "kmeans_age_bins")
     VersionedFolder(spark, f"{folder}/age_bins").record(bins=bins_to_json(fitted))
 
@@ -37,19 +49,47 @@ def kmeans_age_bins(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 def kmeans_bin_count_sweep(spark: SparkSession, data_dir: str, *, max_bins: int = 8) -> DataFrame:
     """The squared error of both ages for 1 to ``max_bins`` clusters, to choose how many to use."""
     counts = materialize(count_numbers(read_profiles(spark, data_dir), AGE_COLUMNS))
-    distances = {}
-    for name, cells in histograms(counts, AGE_COLUMNS).items():
-        fits = [fit_bins(cells, k + 1) for k in range(min(max_bins, len(cells.n_rows)))]
-        distances[name] = F.array(*[bins.squared_distance(F.col("number")) for bins in fits])
-    per_fit = F.posexplode(_by_column(distances).cast("array<double>")).alias("index", "distance")
-    return (
-        counts.select("column_name", "n_rows", per_fit)
-        .groupBy("column_name", (F.col("index") + 1).alias("k"))
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum(F.col("n_rows") * F.col("distance")).alias("squared_error"),
-        )
-    )
+    return _squared_errors(counts, _fits_up_to(counts, max_bins))
+
+
+def choose_and_apply_age_bins(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    error_share: float = 0.05,
+    max_bins: int = 8,
+    seed: int = 0,
+) -> DataFrame:
+    """Bin both ages with the fewest clusters that leave ``error_share`` of the error of one.
+
+    If no count up to ``max_bins`` does, the largest is used. Returns every snapshot with the chosen
+    counts and its bins, gaps filled as in cleaning. The counts and centres are stored; pass the
+    counts as ``bin_counts`` to cleaning or to a run. The fits involve no chance, so ``seed`` only
+    picks the sample in which large customers are looked for.
+    """
+    raw = read_profiles(spark, data_dir)
+    census = ProfileCensus(raw, seed)
+    fits = _fits_up_to(census.ages(), max_bins)
+    measured = _squared_errors(census.ages(), fits).collect()
+    errors = {(row["column_name"], row["k"]): row["squared_error"] for row in measured}
+
+    def choose(name: str) -> Bins:
+        for k, bins in enumerate(fits[name], start=1):
+            if errors[name, k] <= error_share * errors[name, 1] or k == len(fits[name]):
+                return bins
+        return Bins([], [])
+
+    chosen = {name: choose(name) for name in AGE_COLUMNS}
+    counts = {name: len(bins.centres) or None for name, bins in chosen.items()}
+    folder = output_folder(spark, out_dir, "choose_and_apply_age_bins")
+    stored = VersionedFolder(spark, f"{folder}/chosen_age_bins")
+    stored.record(bin_counts=counts, bins=bins_to_json(chosen))
+
+    cleaner = ProfileCleaner.fit_modes(raw, chosen, census.hot_customers(), codes=())
+    ks = [F.lit(k).cast("int").alias(f"{name}_k") for name, k in counts.items()]
+    columns = ["split", "row_id", "customer_id", *AGE_COLUMNS, *ks, *BIN_COLUMNS]
+    return cleaner.clean(raw).select(columns)
 
 
 def kmeans_refit_from_centres(
@@ -82,6 +122,30 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return deciles.withColumnsRenamed({"point": "percentile", "quantile": "border"})
 
 
+def _fits_up_to(counts: DataFrame, max_bins: int) -> dict[str, list[Bins]]:
+    """Per age column, the fits with 1, 2, ... bins, as far as it has distinct numbers."""
+    return {
+        name: [fit_bins(cells, k + 1) for k in range(min(max_bins, len(cells.n_rows)))]
+        for name, cells in histograms(counts, dict.fromkeys(AGE_COLUMNS, max_bins)).items()
+    }
+
+
+def _squared_errors(counts: DataFrame, fits: Mapping[str, Sequence[Bins]]) -> DataFrame:
+    distances = {
+        name: F.array(*[bins.squared_distance(F.col("number")) for bins in column_fits])
+        for name, column_fits in fits.items()
+    }
+    per_fit = F.posexplode(_by_column(distances).cast("array<double>")).alias("index", "distance")
+    return (
+        counts.select("column_name", "n_rows", per_fit)
+        .groupBy("column_name", (F.col("index") + 1).alias("k"))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum(F.col("n_rows") * F.col("distance")).alias("squared_error"),
+        )
+    )
+
+
 def _by_column(choices: dict[str, Column]) -> Column:
     """The expression that belongs to each row's ``column_name``."""
     column = F.col("column_name")

@@ -1,10 +1,13 @@
 """Cleaning the raw tables and filling their gaps."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditcue.functions.text import recode, strip_space, to_number
 from creditcue.jobs.inputs import read_profiles
+from creditcue.operators.checksums import RowCheck
 from creditcue.operators.counting import count_categories, count_codes
 from creditcue.operators.imputation import (
     column_modes,
@@ -17,29 +20,36 @@ from creditcue.operators.imputation import (
 from creditcue.operators.panel import strip_columns
 from creditcue.plans import cleaning
 from creditcue.schema import AGE_COLUMNS, CODE_COLUMNS, CUSTOMER, LOG_TABLES
-from creditcue.sources.scratch import output_folder
+from creditcue.sources.scratch import output_folder, scratch_scope
 from creditcue.sources.store import StoredTable
-from creditcue.sources.tables import read_table
+from creditcue.sources.tables import read_log, read_table
 
 
-def clean_profiles(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def clean_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    bin_counts: Mapping[str, int] = cleaning.BIN_COUNTS,
+) -> DataFrame:
     """Clean train and test snapshots together: strip text, bin the ages and fill the gaps.
 
-    The result is stored, once it is shown that each split has kept its rows.
+    The raw rows are read three times. The result is stored, once it is shown that each split has
+    kept its rows.
     """
     raw = read_profiles(spark, data_dir)
     table = StoredTable(spark, f"{output_folder(spark, out_dir, 'clean_profiles')}/profiles")
-    return table.write(
-        cleaning.ProfileCleaner.fit(raw).clean(raw),
-        check=lambda stored: cleaning.check_rows_kept("profiles", raw, stored, ["split", "row_id"]),
-    )
+    check = RowCheck("profiles", raw, ["split", "row_id"])
+    with scratch_scope():
+        cleaned = cleaning.ProfileCleaner.fit(raw, bin_counts).clean(check.reading())
+        return table.write(check.writing(cleaned), check=check.verify)
 
 
 def clean_product_logs(
     spark: SparkSession, data_dir: str, *, undated_month: str = cleaning.UNDATED_MONTH
 ) -> DataFrame:
     """Clean both product logs: align their columns, zero-fill the flags, date the test rows."""
-    train, test = (read_table(spark, data_dir, name) for name in LOG_TABLES)
+    train, test = (read_log(spark, data_dir, name) for name in LOG_TABLES)
     return cleaning.clean_logs(train, test, undated_month)
 
 

@@ -8,7 +8,7 @@ from creditcue.jobs.inputs import read_labelled, training_datasets
 from creditcue.operators.imputation import fill_constants, fill_means
 from creditcue.operators.joins import join_lookup
 from creditcue.operators.sampling import SEED, Sampling, assign_folds, sample_negatives
-from creditcue.plans.features import product_block
+from creditcue.plans.features import FeatureChoice, product_block
 from creditcue.plans.run import PropensityRun
 from creditcue.schema import ACCOUNT, CORE_FLAGS, CUSTOMER
 from creditcue.sources.extracts import Extracts
@@ -54,9 +54,14 @@ def training_set(
     out_dir: str | None = None,
     months: RunMonths = RunMonths(),
     sampling: Sampling = Sampling(),
+    features: FeatureChoice = FeatureChoice(),
 ) -> DataFrame:
-    """The resampled label month with all model inputs, one column each and zero where missing."""
-    datasets = training_datasets(spark, data_dir, output_folder(spark, out_dir, "training_set"))
+    """The resampled label month with one column per feature.
+
+    A one-hot group holds the slot of its indicator that is 1, or null. A missing number is 0.
+    """
+    folder = output_folder(spark, out_dir, "training_set")
+    datasets = training_datasets(spark, data_dir, folder, features)
     return datasets.training_set(months.training_horizon, months.label, sampling).rows
 
 
@@ -66,10 +71,11 @@ def scoring_set(
     *,
     out_dir: str | None = None,
     months: RunMonths = RunMonths(),
+    features: FeatureChoice = FeatureChoice(),
 ) -> DataFrame:
     """Every test row with the model inputs at the scoring month, in the training set's layout."""
     folder = output_folder(spark, out_dir, "scoring_set")
-    datasets = PropensityRun(Extracts(spark, data_dir), folder, months).datasets
+    datasets = PropensityRun(Extracts(spark, data_dir), folder, months, features=features).datasets
     return datasets.scoring_set(months, datasets.layout(months.training_horizon))
 
 

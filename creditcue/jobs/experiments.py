@@ -16,7 +16,7 @@ from creditcue.operators.boosting import QUICK, Boosting, fit_ensemble
 from creditcue.operators.metrics import roc_auc
 from creditcue.operators.sampling import Sampling
 from creditcue.plans.datasets import Datasets
-from creditcue.plans.features import BLOCKS
+from creditcue.plans.features import FeatureChoice, blocks
 from creditcue.session import map_concurrently
 from creditcue.sources.scratch import materialize, output_folder
 from creditcue.timeline import Horizon, add_months
@@ -30,11 +30,12 @@ def rolling_backtest(
     horizon: Horizon = Horizon(),
     n_periods: int = 3,
     boosting: Boosting = QUICK,
+    features: FeatureChoice = FeatureChoice(),
 ) -> DataFrame:
     """Replay the run for the last months: score each with a model of the month before it."""
     folder = output_folder(spark, out_dir, "rolling_backtest")
     horizons = [_months_back(horizon, count) for count in range(n_periods + 1)]
-    datasets = _prepare(spark, data_dir, folder, horizons)
+    datasets = _prepare(spark, data_dir, folder, features, horizons)
 
     def replay(scored: Horizon) -> DataFrame:
         trial = _Trial(datasets, scored, Sampling(seed=boosting.seed))
@@ -52,10 +53,11 @@ def negative_ratio_sweep(
     horizon: Horizon = Horizon(),
     ratios: Sequence[int] = (3, 6, 8),
     boosting: Boosting = QUICK,
+    features: FeatureChoice = FeatureChoice(),
 ) -> DataFrame:
     """Compare numbers of sampled non-purchases per purchase by how well they rank a later month."""
     folder = output_folder(spark, out_dir, "negative_ratio_sweep")
-    datasets = _prepare(spark, data_dir, folder, [horizon, _months_back(horizon, 1)])
+    datasets = _prepare(spark, data_dir, folder, features, [horizon, _months_back(horizon, 1)])
 
     def try_ratio(ratio: int) -> DataFrame:
         trial = _Trial(datasets, horizon, Sampling(ratio, boosting.seed))
@@ -73,16 +75,17 @@ def feature_block_ablation(
     out_dir: str | None = None,
     horizon: Horizon = Horizon(),
     boosting: Boosting = QUICK,
+    features: FeatureChoice = FeatureChoice(),
 ) -> DataFrame:
     """Measure how well each feature block ranks the next month alone, against all together."""
     folder = output_folder(spark, out_dir, "feature_block_ablation")
-    datasets = _prepare(spark, data_dir, folder, [horizon, _months_back(horizon, 1)])
+    datasets = _prepare(spark, data_dir, folder, features, [horizon, _months_back(horizon, 1)])
     trial = _Trial(datasets, horizon, Sampling(seed=boosting.seed))
 
     def try_block(block: str | None) -> DataFrame:
         return materialize(trial.scores(boosting, block).withColumn("block", F.lit(block or "all")))
 
-    scores = reduce(DataFrame.unionByName, map_concurrently(spark, try_block, [*BLOCKS, None]))
+    scores = reduce(DataFrame.unionByName, map_concurrently(spark, try_block, [*blocks(), None]))
     return _ranking_quality(scores, "block")
 
 
@@ -107,10 +110,14 @@ def _months_back(horizon: Horizon, count: int) -> Horizon:
 
 
 def _prepare(
-    spark: SparkSession, data_dir: str, folder: str, horizons: Sequence[Horizon]
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    features: FeatureChoice,
+    horizons: Sequence[Horizon],
 ) -> Datasets:
     """Build each horizon's feature tables once, before the trials that share them start."""
-    datasets = training_datasets(spark, data_dir, folder)
+    datasets = training_datasets(spark, data_dir, folder, features)
     map_concurrently(spark, datasets.training_features, horizons)
     return datasets
 

@@ -1,6 +1,6 @@
 """Account and customer features from the labelled snapshots. No label from the cutoff on counts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import reduce
 
@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from creditcue.functions.months import calendar_months, first_day, period_of, recency_bucket
 from creditcue.functions.outcomes import is_purchase, rate_or_zero
 from creditcue.jobs.inputs import read_labelled, read_profiles, read_with_purchases
+from creditcue.operators.counting import CATEGORY
+from creditcue.operators.encoding import vectorise
+from creditcue.operators.imputation import count_gaps
 from creditcue.operators.panel import attach_purchases, latest_rows, stack_splits
-from creditcue.plans.cleaning import ROW_KEYS, ProfileCleaner
-from creditcue.plans.features import Layout, account_block, customer_block
-from creditcue.schema import ACCOUNT, PROFILE_TABLES, UNUSED_COLUMNS
+from creditcue.plans.cleaning import BIN_COUNTS, ROW_KEYS, ProfileCleaner
+from creditcue.plans.features import Layout, account_block, account_vocabulary, customer_block
+from creditcue.schema import ACCOUNT, PROFILE_TABLES, RATE_COLUMNS, UNUSED_COLUMNS
+from creditcue.session import run_concurrently
 from creditcue.sources.extracts import Extracts
-from creditcue.sources.scratch import output_folder
+from creditcue.sources.scratch import materialize, output_folder
 from creditcue.sources.store import SnapshotStore, StoredTable
 from creditcue.sources.tables import read_table
 from creditcue.timeline import Horizon
@@ -33,31 +37,44 @@ def labelled_history(
 
 
 def account_features(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, horizon: Horizon = Horizon()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    horizon: Horizon = Horizon(),
+    bin_counts: Mapping[str, int] = BIN_COUNTS,
 ) -> DataFrame:
     """Per account: the attributes of its latest clean snapshot, and its channel and area rates.
 
     The result names each one-hot group's value. It is stored for reuse under its split, window and
-    input version, as is its wide form, ``account_indicators``, with one 0/1 column per value.
+    input version. So is its wide form, ``account_indicators``: a sparse vector with a 0/1 entry for
+    every value seen, then the two rates. The table ``vocabulary`` names the entries.
     """
 
     def build() -> DataFrame:
         raw = read_profiles(spark, data_dir).drop(*UNUSED_COLUMNS)
-        cleaner = ProfileCleaner.fit(raw)
         window = raw.where((F.col("split") == "train") & horizon.through_cutoff())
-        # Only the latest rows are cleaned in full; of all others the rates read two columns.
-        latest = cleaner.clean(latest_rows(window, ACCOUNT, ["period", "row_id"]))
         labels = read_table(spark, data_dir, "train_label")
-        outcomes = attach_purchases(cleaner.clean(window), labels)
-        return account_block(latest, outcomes, horizon.cutoff)
+        # Only the latest rows and the counts behind the rates are cleaned, not the whole history.
+        cleaner, latest, counts = run_concurrently(
+            spark,
+            lambda: ProfileCleaner.fit(raw, bin_counts),
+            lambda: materialize(latest_rows(window, ACCOUNT, ["period", "row_id"])),
+            lambda: materialize(_raw_outcomes(window.where(horizon.before_cutoff()), labels)),
+        )
+        return account_block(cleaner.clean(latest), _rates(cleaner.clean_codes(counts)))
+
+    def indicators() -> DataFrame:
+        table = store.table("vocabulary", **parameters)
+        layout = Layout.of(table.read_or_write(lambda: account_vocabulary(accounts)))
+        inputs = layout.encode(accounts, ACCOUNT, "account")
+        return vectorise(inputs, layout.names("account")).select(*ACCOUNT, "features")
 
     store = SnapshotStore(spark, output_folder(spark, out_dir, "account_features"))
     inputs = Extracts(spark, data_dir).version([*PROFILE_TABLES, "train_label"])
-    parameters = {"split": "train", "inputs": inputs, **asdict(horizon)}
+    parameters = {"split": "train", "inputs": inputs, "bins": dict(bin_counts), **asdict(horizon)}
     accounts = store.table("account_features", **parameters).read_or_write(build)
-    store.table("account_indicators", **parameters).read_or_write(
-        lambda: accounts.select(*ACCOUNT, *Layout.of_accounts(accounts).columns)
-    )
+    store.table("account_indicators", **parameters).read_or_write(indicators)
     return accounts
 
 
@@ -142,3 +159,23 @@ def account_label_history(
         period_of(F.max(bought_in)).alias("last_purchase_period"),
         recency_bucket(gap).alias("recency_bucket"),
     )
+
+
+def _raw_outcomes(snapshots: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows and purchases per raw channel and area, and per customer too where one is missing."""
+    to_fill = F.when(count_gaps(RATE_COLUMNS) > 0, F.col("customer_id")).alias("customer_id")
+    return (
+        attach_purchases(snapshots, labels)
+        .groupBy(to_fill, *RATE_COLUMNS)
+        .agg(
+            F.min("row_id").alias("row_id"),
+            F.count("*").alias("n_rows"),
+            F.count_if(is_purchase()).alias("purchases"),
+        )
+    )
+
+
+def _rates(outcomes: DataFrame) -> DataFrame:
+    cells = outcomes.unpivot(["n_rows", "purchases"], list(RATE_COLUMNS), *CATEGORY)
+    rate = F.sum("purchases") / F.sum("n_rows")
+    return cells.dropna().groupBy(*CATEGORY).agg(rate.alias("rate"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditcue.operators.panel import attach_labels, attach_purchases, stack_splits
 from creditcue.plans.datasets import Datasets
+from creditcue.plans.features import FeatureChoice
 from creditcue.plans.ingest import TRAINING_TABLES, ingest
 from creditcue.schema import PROFILE_TABLES
 from creditcue.sources.extracts import Extracts
@@ -28,7 +29,10 @@ def read_with_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_purchases(profile, read_table(spark, data_dir, "train_label"))
 
 
-def training_datasets(spark: SparkSession, data_dir: str, folder: str) -> Datasets:
+def training_datasets(
+    spark: SparkSession, data_dir: str, folder: str, features: FeatureChoice = FeatureChoice()
+) -> Datasets:
     """The builder of training and evaluation sets, over cleaned tables stored in ``folder``."""
-    store = SnapshotStore(spark, folder)
-    return Datasets(ingest(Extracts(spark, data_dir), store, TRAINING_TABLES), store)
+    source, store = Extracts(spark, data_dir), SnapshotStore(spark, folder)
+    tables = ingest(source, store, TRAINING_TABLES, bin_counts=features.bin_counts)
+    return Datasets(tables, store, features.products)

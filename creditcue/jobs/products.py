@@ -1,5 +1,6 @@
 """Features from the product log: what each customer held, and how long ago."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,32 +17,37 @@ from creditcue.functions.months import (
 from creditcue.operators.encoding import min_max_scale
 from creditcue.operators.joins import join_lookup
 from creditcue.operators.recency import last_held, last_held_by_cutoff
-from creditcue.plans.features import Layout, product_block
+from creditcue.plans.features import product_block, product_indicators
 from creditcue.schema import CORE_FLAGS, CORE_PRODUCTS, FLAGS, PRODUCTS, flag_of
 from creditcue.sources.extracts import Extracts
 from creditcue.sources.scratch import materialize, output_folder
 from creditcue.sources.store import SnapshotStore, StoredTable
-from creditcue.sources.tables import read_table
+from creditcue.sources.tables import read_log, read_table
 from creditcue.timeline import Horizon
 
 
 def product_features(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, horizon: Horizon = Horizon()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    horizon: Horizon = Horizon(),
+    products: Sequence[str] = CORE_PRODUCTS,
 ) -> DataFrame:
-    """Per customer: whether each core product was held before the cutoff, and its recency bucket.
+    """Per customer: whether each product was held before the cutoff, and its recency bucket.
 
     The result is stored for reuse under its split, window and input version, as is its wide form,
     ``product_indicators``, with one 0/1 column per bucket.
     """
-    log = read_table(spark, data_dir, "train_log").where(horizon.before_cutoff())
+    log = read_log(spark, data_dir, "train_log").where(horizon.before_cutoff())
     store = SnapshotStore(spark, output_folder(spark, out_dir, "product_features"))
     inputs = Extracts(spark, data_dir).version(["train_log"])
-    parameters = {"split": "train", "inputs": inputs, **asdict(horizon)}
+    parameters = {"split": "train", "inputs": inputs, "products": list(products), **asdict(horizon)}
     customers = store.table("product_features", **parameters).read_or_write(
-        lambda: product_block(log, horizon.cutoff)
+        lambda: product_block(log, horizon.cutoff, products)
     )
     store.table("product_indicators", **parameters).read_or_write(
-        lambda: customers.select("customer_id", *Layout.of_products().columns)
+        lambda: customers.select("customer_id", *product_indicators(products))
     )
     return customers
 

@@ -1,15 +1,17 @@
 """K-means bins for one numeric column.
 
 In one dimension a cluster is an interval, so the rows matter only through their histogram. Spark
-reduces the table to that histogram, of at most ``MAX_CELLS`` cells, and the best borders between
-its cells follow by dynamic programming (Fisher, "On grouping for maximum homogeneity", 1958).
-Unlike iterating from random centres, this reads the table once, needs no seed and cannot end in
-a poor local optimum.
-
-The input is that of ``count_numbers``: ``n_rows`` per ``column_name`` and distinct ``number``.
+sums the numbers into cells, and the best borders between cells follow by dynamic programming
+(Fisher, "On grouping for maximum homogeneity", 1958). Spark then cuts up the widest cells, until
+the result is proven to lie within 7% of the least possible error. How many cells that takes
+depends on this accuracy and on the number of bins, not on the size of the table. Iterating from
+random centres gives no such bound, and ends in poor local optima on data with outliers.
+
+The input is that of ``count_numbers``: ``n_rows`` per ``column_name`` and distinct ``number``. It
+may be read several times, so it should be stored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,9 +20,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditcue.sources.scratch import materialize
-
-MAX_CELLS = 2048
+# If the error inside the cells is at most this share s of the error between them, a fit is at most
+# (1 + s) / (1 - sqrt(s))**2 times the optimum, by the triangle inequality.
+_INNER_SHARE = 1e-3
+# The first pass cuts at as many whole numbers from 0, which settles clean ages at once.
+_CUTS_PER_PASS = 400
 
 
 @dataclass(frozen=True)
@@ -57,38 +61,36 @@ class Histogram(NamedTuple):
         """Whether every cell holds a single number."""
         return np.array_equal(self.lowest, self.highest)
 
+    @property
+    def means(self) -> np.ndarray:
+        """The mean of each cell, in a type wide enough for the square of any double."""
+        return (self.total / self.n_rows).clip(self.lowest, self.highest).astype(np.longdouble)
+
+    @property
+    def inner_errors(self) -> np.ndarray:
+        """A bound of each cell's own squared error (Bhatia and Davis); 0 only for one number."""
+        bounds = self.n_rows * (self.highest - self.means) * (self.means - self.lowest)
+        return np.maximum(bounds, (self.highest.astype(np.longdouble) - self.lowest) ** 2 / 2)
 
-def histograms(counts: DataFrame, columns: Sequence[str]) -> dict[str, Histogram]:
-    """Per column, one cell for each number if there are few enough, else coarser cells."""
-    number = F.col("number")
-    wanted = counts.where(F.col("column_name").isin(list(columns)))
-    singles = wanted.select("column_name", number, number, "n_rows", number * F.col("n_rows"))
-    cells = singles.take(MAX_CELLS + 1)
-    if len(cells) > MAX_CELLS:
-        wanted = materialize(wanted)
-        return {name: _coarse_cells(wanted.where(F.col("column_name") == name)) for name in columns}
-    return {name: _as_histogram([row[1:] for row in cells if row[0] == name]) for name in columns}
+
+def histograms(counts: DataFrame, bin_counts: Mapping[str, int]) -> dict[str, Histogram]:
+    """Per column, cells that are fine enough for any number of bins up to its ``bin_counts``."""
+    cuts = np.arange(_CUTS_PER_PASS)
+    while True:
+        cells = _cells_between(counts, list(bin_counts), cuts)
+        coarse = [cells[name] for name, k in bin_counts.items() if _too_coarse(cells[name], k)]
+        if not coarse:
+            return cells
+        cuts = np.unique(np.concatenate([cuts, *map(_finer_cuts, coarse)]))
 
 
 def fit_bins(cells: Histogram, k: int) -> Bins:
     """The ``k`` bins with the least squared error, or one per cell if there are fewer cells."""
     if k < 1:
         raise ValueError(f"the number of bins must be at least 1, not {k}")
-    size = len(cells.n_rows)
-    if size == 0:
+    if len(cells.n_rows) == 0:
         return Bins([], [])
-    error = _interval_errors(cells)
-    best, choices = error[0], []
-    for _ in range(min(k, size) - 1):
-        # Row i: cover the cells up to i as well as possible, and open a new bin after it.
-        candidates = best[:-1, None] + error[1:]
-        choices.append(candidates.argmin(axis=0) + 1)
-        best = candidates.min(axis=0)
-    starts = [size]
-    for last_start in reversed(choices):
-        starts.insert(0, last_start[starts[0] - 1])
-    starts = np.array([0, *starts[:-1]])
-
+    starts, _ = _best_starts(cells, k)
     centres = np.add.reduceat(cells.total, starts) / np.add.reduceat(cells.n_rows, starts)
     # A border stays between the cells that it separates, so each centre is its bin's exact mean.
     after_previous = np.nextafter(cells.highest[starts[1:] - 1], np.inf)
@@ -107,13 +109,12 @@ def refit_bins(
     centres = np.array(centres, dtype=float)
     if max_steps < 1 or len(centres) == 0 or np.any(np.diff(centres) <= 0):
         raise ValueError("refitting needs strictly rising centres and at least one step")
-    counts = counts.where(F.col("column_name") == column)
-    overview = histograms(counts, [column])[column]
-    previous_sizes = None
+    cells = previous_sizes = None
     for _ in range(max_steps):
         borders = _halfway(centres)
-        # A coarse cell may lie across a border; Spark then sums the numbers between the borders.
-        cells = overview if overview.exact or not len(borders) else _cells_between(counts, borders)
+        if cells is None or not cells.exact:
+            cuts = np.union1d(np.arange(_CUTS_PER_PASS), borders)
+            cells = _cells_between(counts, [column], cuts)[column]
         bin_no = np.searchsorted(borders, cells.lowest, side="right")
         sizes = np.bincount(bin_no, cells.n_rows, len(centres))
         if np.array_equal(sizes, previous_sizes):
@@ -129,42 +130,56 @@ def _halfway(centres: np.ndarray) -> np.ndarray:
     return np.nextafter((centres[:-1] + centres[1:]) / 2, np.inf)
 
 
+def _best_starts(cells: Histogram, k: int) -> tuple[np.ndarray, float]:
+    """The first cell of each of the best bins, and the error of the cells' means around them."""
+    size, error = len(cells.n_rows), _interval_errors(cells)
+    best, choices = error[0], []
+    for _ in range(min(k, size) - 1):
+        # Row i: cover the cells up to i as well as possible, and open a new bin after it.
+        candidates = best[:-1, None] + error[1:]
+        choices.append(candidates.argmin(axis=0) + 1)
+        best = candidates.min(axis=0)
+    starts = [size]
+    for last_start in reversed(choices):
+        starts.insert(0, last_start[starts[0] - 1])
+    return np.array([0, *starts[:-1]]), best[-1]
+
+
 def _interval_errors(cells: Histogram) -> np.ndarray:
     """At [i, j], the squared error of one bin made of the cells i to j; infinite if j < i."""
-    means = cells.total / cells.n_rows
     # Distances are taken from each bin's first cell, so far outliers cost others no precision.
-    offsets = means - means[:, None]
+    offsets = cells.means - cells.means[:, None]
     weights = np.triu(np.broadcast_to(cells.n_rows, offsets.shape))
-    n_rows, first, second = (np.cumsum(weights * offsets**power, axis=1) for power in range(3))
-    return np.where(n_rows > 0, second - first**2 / np.maximum(n_rows, 1), np.inf)
+    terms = (weights, weights * offsets, weights * offsets * offsets)
+    n_rows, first, second = (np.cumsum(term, axis=1) for term in terms)
+    return np.where(n_rows > 0, second - first * first / np.maximum(n_rows, 1), np.inf)
 
 
-def _coarse_cells(counts: DataFrame) -> Histogram:
-    """The finest cells that fit the limit.
+def _too_coarse(cells: Histogram, k: int) -> bool:
+    return not cells.exact and cells.inner_errors.sum() > _INNER_SHARE * _best_starts(cells, k)[1]
 
-    Cells are cut evenly between their own extremes, pass after pass, so that outliers get cells to
-    themselves instead of squeezing all other numbers into one.
-    """
-    cells = _cells_between(counts, [0.0])
-    while not cells.exact and (pieces := MAX_CELLS // len(cells.n_rows)) > 1:
-        cuts = np.linspace(cells.lowest, cells.highest, pieces, endpoint=False)
-        cuts[1:] = np.maximum(cuts[1:], np.nextafter(cells.lowest, np.inf))
-        cells = _cells_between(counts, np.unique(cuts))
-    return cells
-
-
-def _cells_between(counts: DataFrame, borders: Sequence[float]) -> Histogram:
-    splits = [-np.inf, *map(float, borders), np.inf]
-    cells = Bucketizer(splits=splits, inputCol="number", outputCol="cell")
-    sums = (
-        cells.transform(counts.where(F.abs("number") < np.inf))
-        .groupBy("cell")
-        .agg(F.min("number"), F.max("number"), F.sum("n_rows"), F.sum(F.expr("number * n_rows")))
-    )
-    return _as_histogram(sums.drop("cell").collect())
+
+def _finer_cuts(cells: Histogram) -> np.ndarray:
+    """Even cuts through the cells, shared by the cube root of their errors, which is optimal."""
+    claims = np.cbrt(cells.inner_errors)
+    counts = (_CUTS_PER_PASS * claims / claims.sum()).astype(int) + (claims >= claims.mean())
+    # Each run starts at the cell's highest number, so even a single cut splits the cell.
+    runs = map(np.linspace, cells.highest, cells.lowest, np.where(counts, counts + 2, 0))
+    return np.concatenate(list(runs))
 
 
-def _as_histogram(cells: list) -> Histogram:
-    table = np.array(sorted(cells), dtype=float).reshape(-1, 4)
+def _cells_between(
+    counts: DataFrame, columns: Sequence[str], cuts: np.ndarray
+) -> dict[str, Histogram]:
     # Digit strings too long for a double are left out; they would drag a centre to infinity.
-    return Histogram(*table[np.isfinite(table[:, 0])].T)
+    wanted = counts.where(F.col("column_name").isin(columns) & (F.abs("number") < np.inf))
+    splits = [-np.inf, *map(float, cuts), np.inf]
+    rows = (
+        Bucketizer(splits=splits, inputCol="number", outputCol="cell")
+        .transform(wanted)
+        .groupBy("column_name", "cell")
+        .agg(F.min("number"), F.max("number"), F.sum("n_rows"), F.sum(F.expr("number * n_rows")))
+        .collect()
+    )
+    tables = {name: sorted(row[2:] for row in rows if row[0] == name) for name in columns}
+    return {name: Histogram(*np.array(tables[name], float).reshape(-1, 4).T) for name in columns}

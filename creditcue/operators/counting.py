@@ -58,9 +58,13 @@ def count_codes(
 
 def count_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_rows`` per ``column_name`` and ``number`` in padded text columns; other text is out."""
+    return merge_numbers(count_categories(rows, columns))
+
+
+def merge_numbers(spellings: DataFrame) -> DataFrame:
+    """``count_numbers`` from the counts of ``count_categories``."""
     return (
-        count_categories(rows, columns)
-        .groupBy("column_name", to_number("category").alias("number"))
+        spellings.groupBy("column_name", to_number("category").alias("number"))
         .agg(rows_where(to_number("category").isNotNull()).alias("n_rows"))
         # A filter on the number itself would be pushed down to the scan, where it would parse
         # every row instead of every spelling.

@@ -1,34 +1,20 @@
-"""Turning categories and numbers into model inputs: indicators, slots and scaled values."""
+"""Turning categories and numbers into model inputs: indicators, slots and scaled values.
+
+A one-hot group is held as one *slot* column: the number of its indicator that is 1, or null if all
+are 0. The vocabulary stays a table and the indicators become a sparse vector, so a group may have
+any number of categories.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditcue.errors import DataError
 from creditcue.functions.text import indicator_name
-from creditcue.operators.counting import CATEGORY, count_categories
+from creditcue.operators.counting import CATEGORY
 from creditcue.operators.ordering import number_rows
 
-# A table with one column per category stops being workable long before this.
-MAX_INDICATORS = 10_000
-
-
-@dataclass(frozen=True)
-class Feature:
-    """One numeric model input: the column ``source``, or the indicator of one of its categories."""
-
-    name: str
-    source: str
-    category: str | int | None = None
-
-    def column(self) -> Column:
-        """The feature's value. It is 0 where the source is null."""
-        if self.category is None:
-            return F.coalesce(self.source, F.lit(0)).alias(self.name)
-        return F.col(self.source).eqNullSafe(self.category).cast("int").alias(self.name)
-
 
 def vocabulary(counts: DataFrame) -> DataFrame:
     """The categories of a table of category counts, each with its ``indicator`` name."""
@@ -43,23 +29,36 @@ def with_slots(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
     return numbered.select(*entries.columns, (F.col("position") - 1).cast("int").alias("slot"))
 
 
-def fit_indicators(rows: DataFrame, columns: Sequence[str]) -> list[Feature]:
-    """One indicator per value seen in each text or integer column, in rising order.
-
-    None is dropped. Applied to other rows, a null or unseen value gives all zeros.
-    """
-    entries = vocabulary(count_categories(rows, columns)).take(MAX_INDICATORS + 1)
-    if len(entries) > MAX_INDICATORS:
-        raise DataError(
-            f"{list(columns)} hold more than {MAX_INDICATORS} categories, too many for a column "
-            "each; encode them as slots or by their purchase rate"
-        )
-    types = dict(rows.dtypes)
-    features = [
-        Feature(indicator, column, category if types[column] == "string" else int(category))
-        for column, category, indicator in entries
-    ]
-    return sorted(features, key=lambda feature: (columns.index(feature.source), feature.category))
+def as_one_hot(slot: Column, name: str, slots: range, vocabulary_version: str = "") -> Column:
+    """Name a slot column, and note in its metadata which ``slots`` of which vocabulary it holds."""
+    facts = {"first_slot": slots.start, "n_slots": len(slots), "vocabulary": vocabulary_version}
+    return slot.alias(name, metadata=facts)
+
+
+def vectorise(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the vector ``features``: the numbers and the indicators of ``columns``, in order."""
+    fields = rows.schema
+    inputs, places = [], {}
+    for name in columns:
+        facts = fields[name].metadata
+        if "n_slots" not in facts:
+            inputs.append(name)
+        elif width := facts["n_slots"]:
+            # The encoder drops its last category, which is why a null is sent there.
+            place = F.coalesce(F.col(name) - facts["first_slot"], F.lit(width))
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
+            places[f"_{name}_indicators"] = place.alias(f"_{name}_place", metadata=nominal)
+            inputs.append(f"_{name}_indicators")
+    placed = rows.select("*", *places.values())
+    if places:
+        place_names = placed.columns[-len(places) :]
+        encoder = OneHotEncoder(inputCols=place_names, outputCols=list(places))
+        placed = encoder.fit(placed).transform(placed)
+    vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(placed)
+    # The assembler lists every indicator in the metadata; their number is all that is needed.
+    size = vectors.schema["features"].metadata["ml_attr"]["num_attrs"]
+    features = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": size}})
+    return vectors.select(*fields.names, features)
 
 
 def interval_indicators(

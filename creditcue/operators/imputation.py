@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from creditcue.operators.counting import CATEGORY, count_categories, rows_where
-from creditcue.operators.joins import HotKeys, find_hot_keys, join_lookup
+from creditcue.operators.joins import HotKeys, find_hot_keys, fits_broadcast, join_lookup
+from creditcue.session import run_concurrently
 from creditcue.sources.scratch import materialize
 from creditcue.sources.store import StoredTable, VersionedFolder
 
@@ -57,29 +58,37 @@ def column_modes(counts: DataFrame, numeric: Sequence[str] = ()) -> dict[str, st
 
 @dataclass(frozen=True)
 class GroupModes:
-    """What to fill ``columns`` with: the group's most frequent value, else the column's."""
+    """What to fill ``columns`` with: the group's most frequent value, else the column's.
 
+    ``small`` says that ``by_group`` was measured to fit a broadcast. Without ``hot``, the hot keys
+    are looked for in the rows that are filled.
+    """
+
+    keys: tuple[str, ...]
     columns: tuple[str, ...]
-    hot: HotKeys
     by_group: DataFrame
     by_column: dict[str, str]
+    small: bool
+    hot: HotKeys | None = None
 
     def fill_from_groups(self, rows: DataFrame) -> DataFrame:
         """Fill the gaps for which the row's own group has a value."""
-        joined = join_lookup(rows, self.by_group, self.hot.keys, hot=self.hot)
-        filled = {name: F.coalesce(name, f"{name}_mode") for name in self.columns}
+        joined = join_lookup(rows, self.by_group, self.keys, hot=self.hot, broadcast=self.small)
+        present = [name for name in self.columns if name in rows.columns]
+        filled = {name: F.coalesce(name, f"{name}_mode") for name in present}
         return joined.withColumns(filled).select(rows.columns)
 
     def fill(self, rows: DataFrame) -> DataFrame:
         """Fill all gaps, except in a column that never had a value."""
-        return fill_constants(self.fill_from_groups(rows), self.by_column)
+        defaults = {name: mode for name, mode in self.by_column.items() if name in rows.columns}
+        return fill_constants(self.fill_from_groups(rows), defaults)
 
     def save(self, folder: VersionedFolder) -> None:
         """Publish the modes as the folder's next version."""
 
         def write(path: str) -> dict[str, Any]:
             StoredTable(folder.spark, f"{path}/by_group").write(self.by_group)
-            return {"columns": self.columns, "hot": vars(self.hot), "by_column": self.by_column}
+            return {"keys": self.keys, "columns": self.columns, "by_column": self.by_column}
 
         folder.publish(write)
 
@@ -89,7 +98,8 @@ class GroupModes:
         version = folder.require()
         saved = version.manifest
         by_group = StoredTable(folder.spark, f"{version.path}/by_group").read()
-        return cls(tuple(saved["columns"]), HotKeys(**saved["hot"]), by_group, saved["by_column"])
+        keys, columns = tuple(saved["keys"]), tuple(saved["columns"])
+        return cls(keys, columns, by_group, saved["by_column"], fits_broadcast(by_group))
 
 
 def fit_group_modes(
@@ -98,6 +108,7 @@ def fit_group_modes(
     columns: Sequence[str],
     *,
     tidy: Column | None = None,
+    hot: HotKeys | None = None,
     for_new_rows: bool = False,
 ) -> GroupModes:
     """Learn the modes of all ``columns`` in one pass over ``rows``, which have a ``row_id``.
@@ -110,7 +121,7 @@ def fit_group_modes(
     evaluated once per group and spelling instead of once per row.
     """
     numeric = numeric_columns(rows)
-    hot = find_hot_keys(rows, keys)
+    hot = hot or find_hot_keys(rows, keys)
     counts = _count_in_groups(rows, hot, columns, tidy)
     # A group's mode stands for as many more rows as the group has gaps.
     fills = counts.groupBy(*keys, "column_name").agg(
@@ -130,12 +141,13 @@ def fit_group_modes(
         for name in columns
     ]
     filled_counts = tally.groupBy(*CATEGORY).agg(F.sum("n_rows").alias("n_rows"))
-    return GroupModes(
-        columns=tuple(columns),
-        hot=hot,
-        by_group=tally.where("is_fill").dropna(subset="category").groupBy(*keys).agg(*modes),
-        by_column=column_modes(filled_counts, numeric),
+    by_group = tally.where("is_fill").dropna(subset="category").groupBy(*keys).agg(*modes)
+    by_column, small = run_concurrently(
+        rows.sparkSession,
+        lambda: column_modes(filled_counts, numeric),
+        lambda: fits_broadcast(by_group),
     )
+    return GroupModes(tuple(keys), tuple(columns), by_group, by_column, small, hot)
 
 
 def describe_groups(

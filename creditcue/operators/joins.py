@@ -19,6 +19,7 @@ from creditcue.session import shuffle_partitions
 BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 _SALT = "_salt"
+_ENTRY = "_entry"
 
 
 @dataclass(frozen=True)
@@ -46,14 +47,18 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], fraction: float = 0.02) -> HotKeys:
-    """Estimate, from ``fraction`` of the rows, which keys fill over half a shuffle partition.
+    """Estimate the hot values of ``keys`` from ``fraction`` of the rows."""
+    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction=fraction, seed=0)
+    return hot_keys_among(sample.groupBy("key_hash").agg(F.count("*").alias("n_rows")), keys)
+
+
+def hot_keys_among(counts: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that fill over half a shuffle partition, given ``n_rows`` per ``key_hash``.
 
     There can be at most two such keys per partition, whatever the size of the table.
     """
-    slots = 2 * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction=fraction, seed=0)
-    counts = sample.groupBy("key_hash").count()
-    needed = slots * F.col("count") / counts.select(F.sum("count")).scalar()
+    slots = 2 * shuffle_partitions(counts.sparkSession)
+    needed = slots * F.col("n_rows") / counts.select(F.sum("n_rows")).scalar()
     tiers = defaultdict(list)
     for key_hash, splits in counts.where(needed > 1).select("key_hash", needed).collect():
         tiers[2 ** math.ceil(math.log2(splits))].append(key_hash)
@@ -112,19 +117,24 @@ def join_categories(
     value: str,
     spread_by: Sequence[str] = ("row_id",),
 ) -> DataFrame:
-    """Add ``<column>_<value>`` for each text column: null if its category is null or unknown.
+    """Add ``<column>_<value>`` for each column: null if its category is null or unknown.
 
     ``lookup`` is a stored table with one row per ``column_name`` and non-null ``category``. Code
     lists are normally tiny, so it is broadcast if it proves to be, and salted otherwise.
     """
-    small = fits_broadcast(lookup.select("category", value))
+    entry = F.concat("column_name", F.lit(":"), "category").alias(_ENTRY)
+    small = fits_broadcast(lookup.select(entry, value))
     joined = rows
     for column in columns:
-        entries = lookup.where(F.col("column_name") == column).select(
-            F.col("category").alias(column), F.col(value).alias(f"{column}_{value}")
-        )
-        hot = None if small else find_hot_keys(rows, [column])
+        key = F.concat(F.lit(f"{column}:"), F.col(column).cast("string"))
+        # Unfiltered, one broadcast serves all columns.
+        entries = lookup if small else lookup.where(F.col("column_name") == column)
         joined = join_lookup(
-            joined, entries, [column], spread_by=spread_by, hot=hot, broadcast=small
+            joined.withColumn(_ENTRY, key),
+            entries.select(entry, F.col(value).alias(f"{column}_{value}")),
+            [_ENTRY],
+            spread_by=spread_by,
+            hot=None if small else find_hot_keys(rows.select(key.alias(_ENTRY)), [_ENTRY]),
+            broadcast=small,
         )
-    return joined
+    return joined.drop(_ENTRY)

@@ -24,7 +24,7 @@ def stack_splits(train: DataFrame, test: DataFrame, *, all_columns: bool = False
 
 def take_split(stacked: DataFrame, split: str) -> DataFrame:
     """The rows of one split of a stacked table."""
-    return stacked.where(F.col("split") == split).drop("split")
+    return stacked.where(F.col("split") == split)
 
 
 def attach_labels(profile: DataFrame, labels: DataFrame) -> DataFrame:

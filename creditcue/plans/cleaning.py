@@ -6,13 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditcue.errors import DataError
 from creditcue.functions.text import shorten_number, strip_space, to_number
 from creditcue.operators.binning import Bins, fit_bins, histograms
-from creditcue.operators.counting import count_numbers
+from creditcue.operators.counting import count_categories, merge_numbers
 from creditcue.operators.imputation import GroupModes, fill_constants, fit_group_modes
+from creditcue.operators.joins import HotKeys, hot_keys_among
 from creditcue.operators.panel import stack_splits, strip_columns
-from creditcue.schema import AGE_COLUMNS, CODE_COLUMNS, CUSTOMER, FLAGS
+from creditcue.schema import AGE_COLUMNS, CODE_COLUMNS, CUSTOMER, flags_among
+from creditcue.session import run_concurrently
+from creditcue.sources.scratch import materialize
 from creditcue.timeline import RunMonths
 
 BIN_COUNTS = {"age": 5, "account_age": 4}
@@ -27,14 +29,23 @@ UNDATED_MONTH = RunMonths().last_logged
 
 ROW_KEYS = ("row_id", "customer_id", "open_date", "period")
 
+# One row in so many is enough to find the customers that are too large for a task.
+_ROWS_PER_SAMPLED_ROW = 50
+
 
 def clean_logs(train: DataFrame, test: DataFrame, undated_month: str = UNDATED_MONTH) -> DataFrame:
     """Both logs stacked on their shared columns, with null flags as 0 and all test rows dated.
 
     There is no shuffle, and the logs may be streams.
     """
-    logs = stack_splits(train, fill_constants(test, {"period": undated_month}))
-    return fill_constants(strip_columns(logs, ["period"]), dict.fromkeys(FLAGS, 0))
+    return clean_stacked_logs(stack_splits(train, test), undated_month)
+
+
+def clean_stacked_logs(logs: DataFrame, undated_month: str = UNDATED_MONTH) -> DataFrame:
+    """``clean_logs`` for rows that already have their ``split``, whatever products they report."""
+    period = F.coalesce("period", F.when(F.col("split") == "test", undated_month))
+    dated = strip_columns(logs.withColumn("period", period), ["period"])
+    return fill_constants(dated, dict.fromkeys(flags_among(logs.columns), 0))
 
 
 def tidy_code(column_name: Column, code: Column) -> Column:
@@ -50,10 +61,29 @@ def tidy_category() -> Column:
 
 def fit_age_bins(counts: DataFrame, bin_counts: Mapping[str, int] = BIN_COUNTS) -> dict[str, Bins]:
     """K-means bins for each age column, from the result of ``count_numbers``."""
-    cells = histograms(counts, list(bin_counts))
+    cells = histograms(counts, bin_counts)
     return {name: fit_bins(cells[name], k) for name, k in bin_counts.items()}
 
 
+class ProfileCensus:
+    """One pass over the stacked raw profiles, which counts the ages and a sample of customers."""
+
+    def __init__(self, profiles: DataFrame, seed: int = 0) -> None:
+        drawn = F.pmod(F.xxhash64(F.lit(seed), "row_id"), _ROWS_PER_SAMPLED_ROW) == 0
+        marked = profiles.withColumn("key_hash", F.when(drawn, F.xxhash64(*CUSTOMER)))
+        self._counts = materialize(count_categories(marked, [*AGE_COLUMNS, "key_hash"]))
+
+    def ages(self) -> DataFrame:
+        """The ``count_numbers`` of both age columns."""
+        return merge_numbers(self._counts.where(F.col("column_name").isin(*AGE_COLUMNS)))
+
+    def hot_customers(self) -> HotKeys:
+        """The customers whose rows have to be split over several tasks."""
+        sample = self._counts.where(F.col("column_name") == "key_hash")
+        hashes = sample.withColumn("key_hash", F.col("category").cast("bigint"))
+        return hot_keys_among(hashes, CUSTOMER)
+
+
 @dataclass(frozen=True)
 class ProfileCleaner:
     """What cleaning learns from all snapshots. With that, each row can be cleaned on its own."""
@@ -62,45 +92,47 @@ class ProfileCleaner:
     modes: GroupModes
 
     @classmethod
-    def fit(cls, profiles: DataFrame, bins: Mapping[str, Bins] | None = None) -> "ProfileCleaner":
-        """Learn the modes of the stacked raw profiles, and the age bins unless they are given."""
-        bins = bins or fit_age_bins(count_numbers(profiles, AGE_COLUMNS))
-        binned, columns = _with_bins(profiles, bins), [*BIN_COLUMNS, *CODE_COLUMNS]
-        return cls(bins, fit_group_modes(binned, CUSTOMER, columns, tidy=tidy_category()))
+    def fit(
+        cls, profiles: DataFrame, bin_counts: Mapping[str, int] = BIN_COUNTS
+    ) -> "ProfileCleaner":
+        """Learn the age bins and the modes of the stacked raw profiles, in two passes."""
+        census = ProfileCensus(profiles)
+        bins, hot = run_concurrently(
+            profiles.sparkSession,
+            lambda: fit_age_bins(census.ages(), bin_counts),
+            census.hot_customers,
+        )
+        return cls.fit_modes(profiles, bins, hot)
 
-    def clean(self, profiles: DataFrame) -> DataFrame:
-        """One clean row per raw row.
+    @classmethod
+    def fit_modes(
+        cls,
+        profiles: DataFrame,
+        bins: Mapping[str, Bins],
+        hot: HotKeys | None = None,
+        codes: Sequence[str] = CODE_COLUMNS,
+    ) -> "ProfileCleaner":
+        """Learn the modes of ``codes`` and of age bins that are already fitted."""
+        binned, columns = _with_bins(profiles, bins), [*BIN_COLUMNS, *codes]
+        return cls(bins, fit_group_modes(binned, CUSTOMER, columns, tidy=tidy_category(), hot=hot))
+
+    def clean(self, profiles: DataFrame, keep: Sequence[str] = ("split",)) -> DataFrame:
+        """One clean row per raw row, with the further columns named in ``keep``.
 
         Ages become numbers and get a bin. Gaps in bins and codes are filled from the customer's
         other snapshots, and those in the indexes by a default. The ``UNUSED_COLUMNS`` are dropped.
         """
-        tidy = (
-            _with_bins(fill_constants(profiles, INDEX_DEFAULTS), self.bins)
-            .withColumns({name: tidy_code(F.lit(name), F.col(name)) for name in CODE_COLUMNS})
-            .select("split", *ROW_KEYS, *AGE_COLUMNS, *BIN_COLUMNS, *CODE_COLUMNS, *INDEX_DEFAULTS)
-        )
+        binned = _with_bins(fill_constants(profiles, INDEX_DEFAULTS), self.bins)
+        columns = [*keep, *ROW_KEYS, *AGE_COLUMNS, *BIN_COLUMNS, *CODE_COLUMNS, *INDEX_DEFAULTS]
+        return self.clean_codes(binned.select(columns))
+
+    def clean_codes(self, rows: DataFrame) -> DataFrame:
+        """Tidy and fill those of the codes and bins that ``rows`` has."""
+        codes = [name for name in CODE_COLUMNS if name in rows.columns]
+        tidy = rows.withColumns({name: tidy_code(F.lit(name), F.col(name)) for name in codes})
         return self.modes.fill(tidy)
 
 
-def check_rows_kept(name: str, before: DataFrame, after: DataFrame, keys: Sequence[str]) -> None:
-    """Fail unless both tables have the same number of rows, with the same values of ``keys``.
-
-    Sums of row hashes are compared, which takes a scan of the keys but no join.
-    """
-
-    def marks(rows: DataFrame, sign: int) -> DataFrame:
-        # Marks of 20 bits can be added up over trillions of rows without overflow.
-        mark = F.shiftright(F.xxhash64(*keys), 44)
-        return rows.select(F.lit(sign).alias("sign"), mark.alias("mark"))
-
-    both = marks(after, 1).unionByName(marks(before, -1))
-    surplus, difference = both.agg(F.sum("sign"), F.sum(F.col("sign") * F.col("mark"))).first()
-    if surplus:
-        raise DataError(f"cleaning changed the row count of {name} by {surplus:+d}")
-    if difference:
-        raise DataError(f"cleaning changed {list(keys)} in some rows of {name}")
-
-
 def _with_bins(profiles: DataFrame, bins: Mapping[str, Bins]) -> DataFrame:
     numbers = profiles.withColumns({name: to_number(name) for name in AGE_COLUMNS})
     return numbers.withColumns({f"{name}_bin": bins[name].assign(F.col(name)) for name in bins})

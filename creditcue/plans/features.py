@@ -1,26 +1,30 @@
 """The three feature blocks as of a cutoff month, and their layout as model inputs.
 
-A block holds each one-hot group as the one value whose indicator is 1. Indicators are expanded
-only after the last join, so shuffles carry 37 columns rather than well over a hundred.
+A block holds each one-hot group as the one value whose indicator is 1, and a set holds that value's
+slot. Indicators are expanded only into a model's sparse input vector, so tables and shuffles have
+the same few columns however many categories there are.
 """
 
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass
-from functools import cached_property
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditcue.errors import DataError
 from creditcue.functions.months import RECENCY_BUCKETS, months_since, recency_bucket
 from creditcue.functions.outcomes import is_purchase, rate_or_zero
 from creditcue.functions.text import recode
-from creditcue.operators.counting import target_rates
-from creditcue.operators.encoding import Feature, fit_indicators
+from creditcue.operators.counting import count_categories
+from creditcue.operators.encoding import as_one_hot, vocabulary, with_slots
 from creditcue.operators.joins import join_categories
 from creditcue.operators.recency import last_held
-from creditcue.plans.cleaning import STAFF_SYNONYMS
-from creditcue.schema import ACCOUNT, CORE_FLAGS, CORE_PRODUCTS, RATE_COLUMNS
+from creditcue.plans.cleaning import BIN_COUNTS, STAFF_SYNONYMS
+from creditcue.schema import ACCOUNT, CORE_PRODUCTS, RATE_COLUMNS, flag_of
 from creditcue.sources.scratch import materialize
+from creditcue.sources.store import StoredTable, digest
 
 ONE_HOT_GROUPS = (
     "age_bin",
@@ -38,25 +42,32 @@ ONE_HOT_GROUPS = (
     "activity_index",
 )
 RATES = tuple(f"{name}_rate" for name in RATE_COLUMNS)
-RECENCIES = tuple(f"{product}_recency" for product in CORE_PRODUCTS)
+CUSTOMER_FEATURES = ("is_new", "purchase_rate")
 
-BLOCKS = {
-    "account": (*ONE_HOT_GROUPS, *RATES),
-    "customer": ("is_new", "purchase_rate"),
-    "product": (*CORE_FLAGS, *RECENCIES),
-}
 
+@dataclass(frozen=True)
+class FeatureChoice:
+    """How many bins each age gets, and the products whose ``has_`` flags the model sees."""
 
-def account_block(latest: DataFrame, outcomes: DataFrame, cutoff: str) -> DataFrame:
-    """The attributes of each account's ``latest`` snapshot, and its channel's and area's rates.
+    bin_counts: Mapping[str, int] = field(default_factory=BIN_COUNTS.copy)
+    products: Sequence[str] = CORE_PRODUCTS
 
-    The rates come from the labelled rows ``outcomes`` before the cutoff.
-    """
-    rates = materialize(target_rates(outcomes.where(F.col("period") < cutoff), RATE_COLUMNS))
+
+def blocks(products: Sequence[str] = CORE_PRODUCTS) -> dict[str, list[str]]:
+    """The features of each block, in the order in which a model takes them."""
+    return {
+        "account": [*ONE_HOT_GROUPS, *RATES],
+        "customer": list(CUSTOMER_FEATURES),
+        "product": [*map(flag_of, products), *map(_recency_of, products)],
+    }
+
+
+def account_block(latest: DataFrame, rates: DataFrame) -> DataFrame:
+    """The attributes of each account's ``latest`` snapshot, and its channel's and area's rates."""
     return (
-        join_categories(latest, rates, RATE_COLUMNS, "rate")
+        join_categories(latest, materialize(rates), RATE_COLUMNS, "rate")
         .withColumn("staff_flag", recode(F.col("staff_flag"), STAFF_SYNONYMS))
-        .select(*ACCOUNT, F.col("row_id").alias("source_row_id"), *BLOCKS["account"])
+        .select(*ACCOUNT, F.col("row_id").alias("source_row_id"), *ONE_HOT_GROUPS, *RATES)
     )
 
 
@@ -71,60 +82,98 @@ def customer_block(outcomes: DataFrame, cutoff: str) -> DataFrame:
     )
 
 
-def product_block(log: DataFrame, cutoff: str) -> DataFrame:
-    """Per customer logged before the cutoff: whether each core product was held, and how lately."""
-    held = last_held(log.where(F.col("period") < cutoff), CORE_FLAGS)
+def product_block(
+    log: DataFrame, cutoff: str, products: Sequence[str] = CORE_PRODUCTS
+) -> DataFrame:
+    """Per customer logged before the cutoff: whether each product was held, and how lately."""
+    flags = [flag_of(product) for product in products]
+    if absent := sorted(set(flags).difference(log.columns)):
+        raise DataError(f"the product logs do not all have the columns {absent}")
+    held = last_held(log.where(F.col("period") < cutoff), flags)
     return held.select(
         "customer_id",
-        *[F.col(flag).isNotNull().cast("int").alias(flag) for flag in CORE_FLAGS],
+        *[F.col(flag).isNotNull().cast("int").alias(flag) for flag in flags],
         *[
-            recency_bucket(months_since(F.col(flag), cutoff)).alias(name)
-            for flag, name in zip(CORE_FLAGS, RECENCIES)
+            recency_bucket(months_since(F.col(flag), cutoff)).alias(_recency_of(product))
+            for flag, product in zip(flags, products)
         ],
     )
 
 
+def product_indicators(products: Sequence[str] = CORE_PRODUCTS) -> list[Column]:
+    """The flags of the product block, and a 0/1 column for every recency bucket, seen or not."""
+    return [F.col(flag_of(product)) for product in products] + [
+        (F.col(name) == bucket).cast("int").alias(f"{name}_{bucket}")
+        for name in map(_recency_of, products)
+        for bucket in RECENCY_BUCKETS
+    ]
+
+
+def account_vocabulary(accounts: DataFrame) -> DataFrame:
+    """The ``indicator`` name and the ``slot`` of every value of the accounts' one-hot groups."""
+    counts = materialize(count_categories(accounts, ONE_HOT_GROUPS))
+    return with_slots(vocabulary(counts), ONE_HOT_GROUPS)
+
+
 @dataclass(frozen=True)
 class Layout:
-    """The ordered model inputs. One layout encodes every set that a model is to see."""
+    """The ordered model inputs. One layout encodes every set that a model is to see.
 
-    features: tuple[Feature, ...]
-
-    @classmethod
-    def of_accounts(cls, accounts: DataFrame) -> "Layout":
-        """The inputs of the account block, with an indicator for each value in ``accounts``."""
-        return cls((*fit_indicators(accounts, ONE_HOT_GROUPS), *_plain(RATES)))
+    ``vocabulary`` is a stored ``account_vocabulary``, ``sizes`` its number of values per group, and
+    ``version`` a digest of its content.
+    """
 
-    @classmethod
-    def of_products(cls) -> "Layout":
-        """The inputs of the product block, with all recency buckets whether seen or not."""
-        buckets = [Feature(f"{name}_{n}", name, n) for name in RECENCIES for n in RECENCY_BUCKETS]
-        return cls((*_plain(CORE_FLAGS), *buckets))
+    vocabulary: DataFrame
+    sizes: dict[str, int]
+    version: str
+    products: Sequence[str]
 
     @classmethod
-    def of_all_blocks(cls, accounts: DataFrame) -> "Layout":
-        """The inputs of the three blocks, with the vocabulary of ``accounts``."""
-        account, product = cls.of_accounts(accounts), cls.of_products()
-        return cls((*account.features, *_plain(BLOCKS["customer"]), *product.features))
+    def of(cls, entries: DataFrame, products: Sequence[str] = CORE_PRODUCTS) -> "Layout":
+        """The layout with the stored vocabulary ``entries``."""
+        marks = F.bit_xor(F.xxhash64("category", "slot"))
+        groups = sorted(entries.groupBy("column_name").agg(F.count("*"), marks).collect())
+        sizes = dict.fromkeys(ONE_HOT_GROUPS, 0) | {name: size for name, size, _ in groups}
+        return cls(entries, sizes, digest(groups), list(products))
 
     @classmethod
-    def from_json(cls, stored: Sequence[Sequence]) -> "Layout":
-        """The reverse of ``to_json``."""
-        return cls(tuple(Feature(*fields) for fields in stored))
+    def load(cls, spark: SparkSession, path: str, description: dict[str, Any]) -> "Layout":
+        """Read what ``save`` wrote."""
+        return cls(StoredTable(spark, f"{path}/vocabulary").read(), **description)
 
-    def to_json(self) -> list:
-        """The features, vocabulary included, in the form in which manifests hold them."""
-        return [astuple(feature) for feature in self.features]
+    def save(self, path: str) -> dict[str, Any]:
+        """Write the vocabulary below ``path``. Returns the description that ``load`` needs."""
+        StoredTable(self.vocabulary.sparkSession, f"{path}/vocabulary").write(self.vocabulary)
+        return {"sizes": self.sizes, "version": self.version, "products": self.products}
 
     def names(self, block: str | None = None) -> list[str]:
-        """The names of all inputs in order, or those of one block."""
-        return [f.name for f in self.features if block is None or f.source in BLOCKS[block]]
+        """The names of all features in order, or those of one block."""
+        chosen = [names for own, names in blocks(self.products).items() if block in (None, own)]
+        return [name for names in chosen for name in names]
+
+    @property
+    def slots(self) -> dict[str, range]:
+        """The slots of each feature that is a one-hot group."""
+        borders = pairwise(accumulate(self.sizes.values(), initial=0))
+        recencies = dict.fromkeys(map(_recency_of, self.products), range(len(RECENCY_BUCKETS)))
+        return {name: range(*ends) for name, ends in zip(self.sizes, borders)} | recencies
+
+    def encode(self, rows: DataFrame, keep: Sequence[str], block: str | None = None) -> DataFrame:
+        """The columns ``keep``, which tell the rows apart, then the features as model inputs.
+
+        A one-hot group becomes its slot, null for a missing or unseen value. A missing number is 0.
+        """
+        slots = self.slots
+
+        def model_input(name: str) -> Column:
+            if name not in slots:
+                return F.coalesce(name, F.lit(0)).alias(name)
+            slot = F.col(f"{name}_slot" if name in self.sizes else name)
+            return as_one_hot(slot, name, slots[name], self.version)
 
-    @cached_property
-    def columns(self) -> list[Column]:
-        """The inputs as expressions over the block columns. Whatever is missing becomes 0."""
-        return [feature.column() for feature in self.features]
+        joined = join_categories(rows, self.vocabulary, ONE_HOT_GROUPS, "slot", spread_by=keep)
+        return joined.select(*keep, *map(model_input, self.names(block)))
 
 
-def _plain(columns: Sequence[str]) -> list[Feature]:
-    return [Feature(name, name) for name in columns]
+def _recency_of(product: str) -> str:
+    return f"{product}_recency"

@@ -2,19 +2,28 @@
 
 from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from creditcue.errors import DataError
 from creditcue.jobs import cleaning, datasets, history
 from creditcue.jobs.inputs import training_datasets
-from creditcue.plans.cleaning import check_rows_kept
+from creditcue.operators.checksums import RowCheck, check_rows_kept
+from creditcue.operators.encoding import vectorise
 from creditcue.plans.features import ONE_HOT_GROUPS, RATES
+from creditcue.sources.folders import Location
+from creditcue.sources.scratch import shared_folder
 from creditcue.timeline import Horizon
 from tests import by_hand
 from tests.made_up_bank import write_tables
-from tests.support import assert_same_rows, manifests, plans_of_large_tables, records
+from tests.support import (
+    assert_same_rows,
+    manifests,
+    plans_of_large_tables,
+    records,
+    settings,
+    written_plans,
+)
 
 
 @pytest.fixture(scope="module")
@@ -29,12 +38,18 @@ def builder(spark, odd_dir, out_dir):
 
 
 def assert_encoded(rows, layout, past, cutoff):
+    entries = layout.vocabulary.orderBy("slot").collect()
     for row in rows:
         found = by_hand.features_of(row, *past, cutoff)
-        for feature in layout.features:
-            value = found.get(feature.source)
-            expected = value or 0 if feature.category is None else int(value == feature.category)
-            assert row[feature.name] == pytest.approx(expected), feature.name
+        expected = [str(found[entry.column_name]) == entry.category for entry in entries]
+        for name in layout.names()[len(ONE_HOT_GROUPS) :]:
+            value = found.get(name)
+            expected += [value == n for n in range(6)] if "recency" in name else [value or 0]
+        assert list(row["features"].toArray()) == pytest.approx(list(map(float, expected)))
+
+
+def stored_table(spark, folder):
+    return spark.read.parquet(str(manifests(folder).pop().parent))
 
 
 def test_clean_profiles(spark, odd_bank, odd_dir):
@@ -53,6 +68,37 @@ def test_lost_doubled_and_rekeyed_rows_are_noticed(spark):
             check_rows_kept("rows", rows, damaged, rows.columns)
 
 
+def test_a_write_that_loses_rows_is_noticed_from_its_observed_sums(spark, tmp_path):
+    check = RowCheck("rows", spark.range(10), ["id"])
+    check.writing(check.reading().where("id > 0")).write.parquet(f"{tmp_path}/rows")
+    with pytest.raises(DataError, match="by -1"):
+        check.verify(spark.read.parquet(f"{tmp_path}/rows"))
+
+
+def test_cleaning_scans_the_raw_rows_three_times_and_leaves_no_scratch(spark, odd_dir, tmp_path):
+    scratch = Location(spark, shared_folder(spark))
+    before = scratch.children()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}), written_plans() as plans:
+        cleaning.clean_profiles(spark, odd_dir, out_dir=str(tmp_path))
+    assert sum("train_profile.parquet" in plan for plan in plans) == 3
+    assert scratch.children() == before
+
+
+def test_a_group_may_have_twenty_thousand_values(spark, tmp_path):
+    ids = range(20_000)
+    profile = [{"row_id": n, "customer_id": n, "period": "2016-03", "segment": str(n)} for n in ids]
+    labels = [{"row_id": n, "label": int(n < 5)} for n in ids]
+    data_dir = write_tables(tmp_path / "data", {"train_profile": profile, "train_label": labels})
+    slot_of = {int(text): slot for slot, text in enumerate(sorted(map(str, ids)))}
+
+    history.account_features(spark, data_dir, out_dir=str(tmp_path))
+    for row in stored_table(spark, tmp_path / "account_indicators").collect():
+        # Two indexes with one value each come before the segment, and one after it.
+        assert list(row.features.indices) == [0, 1, 2 + slot_of[row.customer_id], 20_002]
+    sample = datasets.training_set(spark, data_dir).collect()
+    assert len(sample) == 35 and all(row.segment == 2 + slot_of[row.customer_id] for row in sample)
+
+
 def test_account_features_and_their_indicators(spark, odd_bank, odd_dir, tmp_path):
     accounts = history.account_features(spark, odd_dir, out_dir=str(tmp_path))
     snapshots, log = by_hand.history(odd_bank, "2015-01", "2016-03", with_test=False)
@@ -62,12 +108,19 @@ def test_account_features_and_their_indicators(spark, odd_bank, odd_dir, tmp_pat
     }
     assert_same_rows(accounts, expected)
 
-    wide = pq.read_table(manifests(tmp_path / "account_indicators").pop().parent).to_pandas()
-    assert len(wide) == len(expected) and set(RATES) < set(wide)
+    entries = stored_table(spark, tmp_path / "vocabulary").orderBy("slot").collect()
     compact = records(accounts)
-    for group in ONE_HOT_GROUPS:
-        seen = Counter(row[group] for row in compact if row[group] is not None)
-        assert sorted(wide.filter(regex=f"^{group}_").sum()) == sorted(seen.values())
+    seen = {(g, str(row[g])) for row in compact for g in ONE_HOT_GROUPS if row[g] is not None}
+    assert {entry[:2] for entry in entries} == seen
+    assert len({entry.indicator.lower() for entry in entries}) == len(seen)
+    wide = stored_table(spark, tmp_path / "account_indicators").collect()
+    assert {row[:2]: list(row.features.toArray()) for row in wide} == {
+        (row["customer_id"], row["open_date"]): [
+            *(str(row[entry.column_name]) == entry.category for entry in entries),
+            *(row[name] or 0 for name in RATES),
+        ]
+        for row in compact
+    }
 
     stored = manifests(tmp_path)
     history.account_features(spark, odd_dir, out_dir=str(tmp_path))
@@ -83,7 +136,7 @@ def test_training_set(spark, odd_bank, odd_dir, out_dir, builder):
 
     past = by_hand.history(odd_bank, "2015-01", "2016-03", with_test=False)
     purchases = sum(row["period"] == "2016-03" and row["label"] == 1 for row in past[0])
-    rows = records(sample)
+    rows = records(vectorise(sample, layout.names()))
     assert Counter(row["label"] for row in rows) == {1: purchases, 0: 6 * purchases}
     assert_encoded(rows, layout, past, "2016-03")
 
@@ -93,7 +146,7 @@ def test_scoring_set(spark, odd_bank, odd_dir, out_dir, builder):
     layout = builder.layout(Horizon())
     assert scored.columns == ["row_id", "customer_id", "open_date", *layout.names()]
 
-    rows = records(scored)
+    rows = records(vectorise(scored, layout.names()))
     assert sorted(row["row_id"] for row in rows) == [r["row_id"] for r in odd_bank["test_profile"]]
     past = by_hand.history(odd_bank, "2015-01", "2016-03", with_test=True)
     assert_encoded(rows, layout, past, "2016-04")

@@ -1,8 +1,8 @@
 """The tie rules and fallbacks of the imputers, and the edges of the encoders."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from creditcue.errors import DataError
 from creditcue.operators import encoding
 from creditcue.operators.counting import count_categories
 from creditcue.operators.imputation import column_modes, fill_means, fit_group_modes
@@ -46,17 +46,10 @@ def test_min_max_scale_maps_a_constant_column_to_zero(spark):
     assert_same_rows(scaled, [(0.0, 0.0), (0.25, 0.0), (1.0, 0.0), (None, 0.0)])
 
 
-def test_indicators_cover_each_seen_value_and_ignore_others(spark):
-    schema = "code string, level int"
-    seen = frame(spark, schema, [("a", 10), ("A", 2), (None, None)])
-    features = encoding.fit_indicators(seen, ["code", "level"])
-    assert [feature.category for feature in features] == ["A", "a", 2, 10]
-    later = frame(spark, schema, [("a", 2), ("new", None)])
-    encoded = later.select([feature.column() for feature in features])
-    assert_same_rows(encoded, [(0, 1, 1, 0), (0, 0, 0, 0)])
-
-
-def test_too_many_indicators_are_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_INDICATORS", 5)
-    with pytest.raises(DataError, match="more than 5 categories"):
-        encoding.fit_indicators(spark.range(6), ["id"])
+def test_slots_become_indicators_and_a_null_gives_all_zeros(spark):
+    slots = {"code": range(2), "blank": range(2, 2), "level": range(2, 5)}
+    schema = "code int, blank int, level int, rate double"
+    rows = frame(spark, schema, [(1, None, 2, 0.5), (None, None, 4, 0.0)])
+    groups = [encoding.as_one_hot(F.col(name), name, own) for name, own in slots.items()]
+    vectors = encoding.vectorise(rows.select(*groups, "rate"), rows.columns).collect()
+    assert [list(row.features) for row in vectors] == [[0, 1, 1, 0, 0, 0.5], [0, 0, 0, 0, 1, 0]]

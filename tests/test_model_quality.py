@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from creditcue.jobs import experiments, models
+from creditcue.operators.boosting import QUICK
 from tests import by_hand
 from tests.support import run_sql
 
@@ -44,6 +45,16 @@ def test_past_buyers_get_higher_account_scores(run, data_dir, cases):
     assert 0.05 < scored.score[~bought].mean() < scored.score[bought].mean() < 0.3
 
 
+def test_the_whole_run_ranks_past_buyers_above_the_others(run, data_dir, cases):
+    scored = run(models.customer_propensity_run)
+    customers = run_sql(data_dir, "SELECT DISTINCT customer_id FROM test_profile")["customer_id"]
+    assert sorted(scored.customer_id) == sorted(customers.to_pylist())
+    window = cases[cases.period.between("2015-01", "2016-03")]
+    bought = scored.customer_id.isin(window.customer_id[window.label == 1])
+    assert 0.05 < scored.score.mean() < 0.3 and scored.score.between(0, 1).all()
+    assert scored.score[bought].mean() > scored.score[~bought].mean()
+
+
 def test_loaded_models_give_each_customer_their_best_account_score(run):
     scored = run(models.score_with_saved_models).sort_values("customer_id")
     best = run(models.train_and_score_accounts).groupby("customer_id").score.max()
@@ -67,6 +78,7 @@ def test_the_loss_curves_fall_and_mark_their_best_round(run):
     for _, curve in curves.sort_values("round_no").groupby("fold"):
         assert list(curve.round_no) == list(range(1, len(curve) + 1))
         assert list(curve.index[curve.is_best]) == [curve.valid_loss.idxmin()]
+        assert not curve.is_best.tail(QUICK.patience).any()
         assert curve.train_loss.iloc[-1] < curve.train_loss.iloc[0]
     assert 0.2 < curves.valid_loss[curves.is_best].mean() < BASE_RATE_LOSS
 

@@ -1,9 +1,11 @@
 """The whole run from the command line: its file, its restart, and scoring without training."""
 
 import csv
+from collections import defaultdict
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from creditcue.catalog import all_jobs
@@ -12,9 +14,12 @@ from creditcue.errors import FeatureMismatchError
 from creditcue.operators.boosting import Boosting
 from creditcue.plans.model import PropensityModel
 from creditcue.plans.run import run_propensity
+from creditcue.schema import CORE_PRODUCTS, EXTRACT_TABLES
 from creditcue.sources.extracts import Extracts, export_as_csv
 from creditcue.sources.store import SnapshotStore, VersionedFolder
+from tests.made_up_bank import write_tables
 from tests.support import frame, manifests
+from tests.test_extracts import write_keyless
 
 SMALL = Boosting(step_size=0.3, max_rounds=2)
 SMALL_OPTIONS = ["--step-size", "0.3", "--max-rounds", "2"]
@@ -88,7 +93,7 @@ def test_a_repeated_run_loads_its_model(extracts, out_dir, delivery, capsys):
 
 def test_a_saved_model_scores_alike_in_a_run_that_fits_nothing(odd_dir, delivery, tmp_path, capsys):
     command = ["score", odd_dir, str(tmp_path), "--format=parquet", "--model", delivery.model_dir]
-    without_binning = patch("creditcue.plans.ingest.fit_age_bins", side_effect=AssertionError)
+    without_binning = patch("creditcue.plans.cleaning.fit_age_bins", side_effect=AssertionError)
     with without_training(), without_binning:
         assert main(command) == 0
     assert score_lines(printed(capsys)["scores"]) == score_lines(delivery.scores_dir)
@@ -97,7 +102,7 @@ def test_a_saved_model_scores_alike_in_a_run_that_fits_nothing(odd_dir, delivery
 def test_a_saved_model_refuses_other_features(spark, delivery):
     model = PropensityModel.load(VersionedFolder(spark, delivery.model_dir))
     names = model.layout.names()
-    for wrong in (names[1:], [*names, "extra"], names[::-1]):
+    for wrong in (names[1:], [*names, "extra"], names[::-1], names):
         with pytest.raises(FeatureMismatchError):
             model.score(frame(spark, ", ".join(f"{name} int" for name in wrong), []))
 
@@ -112,3 +117,34 @@ def test_single_jobs_run_from_the_command_line(spark, odd_dir, tmp_path, capsys)
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
     assert main(["job", "fold_log_loss", odd_dir, str(tmp_path)]) == 0
     assert spark.read.parquet(printed(capsys)["result"]).count() == 3
+
+
+def test_a_run_from_keyless_files_learns_labels_by_their_position(spark, tmp_path, capsys):
+    def snapshot(customer, period):
+        known = {"customer_id": customer, "period": period, "segment": "AB"[customer % 4 == 0]}
+        return defaultdict(lambda: None, known | {"label": int(customer % 4 == 0), "age": "30"})
+
+    train = [snapshot(customer, "2016-03") for customer in range(200, 0, -1)]
+    test = [snapshot(customer, "2016-04") for customer in range(300, 308)]
+    for name in EXTRACT_TABLES:
+        write_keyless(tmp_path, name, train if name.startswith("train") else test)
+    command = ["run", str(tmp_path), f"{tmp_path}/out", "--format=keyless-csv", *SMALL_OPTIONS]
+    assert main(command) == 0
+    scores = score_lines(printed(capsys)["scores"])
+    assert [(n, score > 0.5) for n, score in scores] == [(n, n % 4 == 0) for n in range(300, 308)]
+
+
+def test_a_new_product_and_six_age_bins_need_no_code_change(spark, odd_bank, tmp_path, capsys):
+    data_dir = write_tables(tmp_path / "data", odd_bank)
+    for part in tmp_path.glob("data/*_log.parquet/*.parquet"):
+        log = pq.read_table(part)
+        pq.write_table(log.append_column("has_pension", log["has_tax"]), part)
+    files = export_as_csv(Extracts(spark, data_dir), SnapshotStore(spark, str(tmp_path)))
+    choices = ["--age-bins=6", "--products", *CORE_PRODUCTS, "pension"]
+    assert main(["run", files.folder, f"{tmp_path}/out", *SMALL_OPTIONS, *choices]) == 0
+
+    model = PropensityModel.load(VersionedFolder(spark, printed(capsys)["model"]))
+    assert len(model.bins["age"].centres) == model.layout.sizes["age_bin"] == 6
+    sample = pq.read_table(manifests(tmp_path / "out/training_set").pop().parent)
+    assert {"has_pension", "pension_recency"} < set(model.ensemble.features)
+    assert sample["pension_recency"].to_pylist() == sample["tax_recency"].to_pylist()

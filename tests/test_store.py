@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from creditcue.jobs import clicks, encoders, evaluation, history, ingestion, maintenance
 from creditcue.schema import EXTRACT_TABLES, TABLES
+from creditcue.session import run_concurrently
 from creditcue.sources.folders import Location
-from creditcue.sources.scratch import materialize, shared_folder
+from creditcue.sources.score_files import ScoreFiles
+from creditcue.sources.scratch import materialize, materialize_stage, shared_folder
 from creditcue.sources.store import StoredTable
 from creditcue.timeline import Horizon
 from tests.made_up_bank import write_tables
-from tests.support import assert_same_rows, manifests, records
+from tests.support import assert_same_rows, frame, manifests, records
 
 
 def current(spark, root) -> Path:
@@ -57,6 +59,39 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_stage_frees_its_own_scratch_tables_and_no_others(spark):
+    earlier, folder = materialize(spark.range(3)), Location(spark, shared_folder(spark))
+    before = set(folder.children())
+
+    def build():
+        (copy,) = run_concurrently(spark, lambda: materialize(earlier))
+        return materialize(copy)
+
+    assert materialize_stage(spark, build).count() == earlier.count() == 3
+    assert len(set(folder.children()) - before) == 1
+
+
+def test_only_a_claimed_place_is_removed(spark, tmp_path):
+    existing = Location(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        existing.claim()
+    existing.remove_claimed()
+    assert tmp_path.exists()
+
+
+def test_changed_scores_supersede_a_delivery_only_once_they_are_whole(spark, tmp_path):
+    files, schema = ScoreFiles(spark, str(tmp_path)), "customer_id long, score double"
+    (tmp_path / "notes.txt").write_text("not ours")
+    files.write(frame(spark, schema, [(1, 0.5)]))
+    with patch.object(Location, "create_text", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            files.write(frame(spark, schema, [(1, 0.6)]))
+    assert_same_rows(files.read(), [(1, 0.5)])
+    files.write(frame(spark, schema, [(1, 0.6)]))
+    assert_same_rows(files.read(), [(1, 0.6)])
+    assert (tmp_path / "notes.txt").read_text() == "not ours"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -66,7 +101,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_an_ingest_that_failed_its_check_publishes_nothing_and_can_be_rerun(
     spark, odd_bank, odd_dir, tmp_path
 ):
-    failing = patch("creditcue.plans.ingest.check_rows_kept", side_effect=InterruptedError)
+    failing = patch("creditcue.plans.ingest.RowCheck.verify", side_effect=InterruptedError)
     with failing, pytest.raises(InterruptedError):
         ingestion.ingest_and_store(spark, odd_dir, out_dir=str(tmp_path))
     assert not any(manifests(tmp_path / name) for name in EXTRACT_TABLES)
@@ -117,12 +152,12 @@ def test_merging_again_changes_nothing_and_needs_no_history(
 
 
 @pytest.mark.usefixtures("large_table_plans")
-def test_exported_scores_are_ordered_headerless_and_replaced(spark, odd_dir, tmp_path):
+def test_exported_scores_are_ordered_headerless_and_written_once(spark, odd_dir, tmp_path):
     evaluation.export_customer_scores(spark, odd_dir, out_dir=str(tmp_path))
     returned = evaluation.export_customer_scores(spark, odd_dir, out_dir=str(tmp_path))
     written = [
         (part.parent.name.removeprefix("period="), int(customer), float(score))
-        for part in sorted(current(spark, tmp_path / "scores").glob("period=*/*.csv"))
+        for part in sorted(tmp_path.rglob("*.csv"))
         for customer, score in csv.reader(part.read_text().splitlines())
     ]
     assert written == sorted(set(written)) == sorted(map(tuple, returned.collect()))
