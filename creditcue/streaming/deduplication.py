@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditcue.streaming.sinks import BATCH, ChangeTable, run_available
+from creditcue.streaming.sinks import run_available, totals_table
 
 
 def count_once(
@@ -17,12 +17,7 @@ def count_once(
     them before the shuffle, and a row is new if all its copies bear the time of one micro-batch,
     which a replayed batch repeats.
     """
-
-    def add_up(increments: DataFrame) -> DataFrame:
-        counts = increments.drop(*keys, BATCH).columns
-        return increments.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
-
-    totals = ChangeTable(rows.sparkSession, f"{folder}/table", count(rows).schema, add_up)
+    totals = totals_table(rows.sparkSession, f"{folder}/table", count(rows).schema, keys)
     seen = (
         rows.withColumn("arrived", F.current_timestamp())
         .groupBy(rows.columns)

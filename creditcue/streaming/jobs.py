@@ -13,9 +13,9 @@ from creditcue.functions.months import period_of
 from creditcue.functions.outcomes import count_cells, has_class, has_score, log_loss, rate_or_zero
 from creditcue.functions.text import strip_space
 from creditcue.operators.boosting import QUICK, Boosting
-from creditcue.operators.counting import CATEGORY, click_counts, target_rates, with_click_rates
+from creditcue.operators.counting import click_counts, with_click_rates
 from creditcue.operators.imputation import GroupModes, fit_group_modes
-from creditcue.operators.panel import attach_purchases, latest_rows, strip_columns
+from creditcue.operators.panel import latest_rows, strip_columns
 from creditcue.operators.recency import last_held
 from creditcue.plans.cleaning import UNDATED_MONTH, clean_logs
 from creditcue.plans.run import PropensityRun
@@ -26,7 +26,6 @@ from creditcue.schema import (
     CUSTOMER,
     FLAGS,
     LOG_TABLES,
-    RATE_COLUMNS,
     flag_of,
 )
 from creditcue.sources.extracts import Extracts
@@ -35,8 +34,9 @@ from creditcue.sources.store import VersionedFolder
 from creditcue.sources.tables import read_table, stream_table
 from creditcue.streaming.deduplication import count_once
 from creditcue.streaming.matching import count_labelled_rows
+from creditcue.streaming.rates import count_purchases
 from creditcue.streaming.scoring import prepare_scorer
-from creditcue.streaming.sinks import append_stream, upsert_stream
+from creditcue.streaming.sinks import append_batches, append_stream, upsert_stream
 from creditcue.timeline import RunMonths
 
 
@@ -72,7 +72,8 @@ def stream_impute_profiles(
 ) -> DataFrame:
     """Fill the gaps of arriving test snapshots with customer and column modes of the history.
 
-    The modes are fitted and saved on the first call, so a resumed stream fills alike.
+    The modes are fitted and saved on the first call, so a resumed stream fills alike. Hot customers
+    are looked for anew in every micro-batch.
     """
     codes = ["gender", "segment", "join_channel", "area_name"]
     folder = _stream_folder(spark, out_dir, "stream_impute_profiles")
@@ -82,7 +83,7 @@ def stream_impute_profiles(
         fit_group_modes(history, CUSTOMER, codes, tidy=tidy, for_new_rows=True).save(saved)
     arrivals = stream_table(spark, data_dir, "test_profile", files_per_batch)
     stripped = strip_columns(arrivals.select("row_id", "customer_id", *codes), codes)
-    return append_stream(GroupModes.load(saved).fill(stripped), folder)
+    return append_batches(stripped, GroupModes.load(saved).fill, folder)
 
 
 def stream_latest_accounts(
@@ -150,9 +151,9 @@ def stream_target_rates(
 ) -> DataFrame:
     """Keep the channel and area purchase rates while snapshots arrive for the stored labels."""
     snapshots = stream_table(spark, data_dir, "train_profile", files_per_batch)
-    labelled = attach_purchases(snapshots, read_table(spark, data_dir, "train_label"))
-    rates = target_rates(strip_columns(labelled, RATE_COLUMNS), RATE_COLUMNS)
-    return upsert_stream(rates, CATEGORY, _stream_folder(spark, out_dir, "stream_target_rates"))
+    folder = _stream_folder(spark, out_dir, "stream_target_rates")
+    counts = count_purchases(snapshots, Extracts(spark, data_dir), folder)
+    return counts.withColumn("rate", F.col("purchases") / F.col("n_rows"))
 
 
 def stream_daily_click_rates(
@@ -215,7 +216,7 @@ def stream_score_accounts(
     run = PropensityRun(Extracts(spark, data_dir), f"{folder}/stages", months, boosting=boosting)
     scorer = prepare_scorer(run, VersionedFolder(spark, f"{folder}/scorer"))
     requests = stream_table(spark, data_dir, "test_profile", files_per_batch)
-    return append_stream(scorer.score(requests), folder)
+    return append_batches(requests.select("row_id", *ACCOUNT), scorer.score, folder)
 
 
 def _stream_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:

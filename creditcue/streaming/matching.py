@@ -1,8 +1,7 @@
 """Matching snapshots with labels that arrive on another stream, any time before or after them.
 
-Without a watermark, a stream-stream join would keep every row of both sides for ever. A ``row_id``
-occurs once on each side, so a pair can be forgotten as soon as it is complete. The only state here
-is a table of the rows still waiting for their partner, which each micro-batch writes anew.
+A ``row_id`` occurs once on each side. Its two halves meet in keyed state, of which a micro-batch
+reads and writes only the keys that it holds.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditcue.functions.months import first_day
 from creditcue.functions.outcomes import is_purchase
-from creditcue.streaming.sinks import ChangeTable, batch_table, run_available
+from creditcue.streaming.sinks import ChangeTable, run_available
 
 _TOTALS = "customer_id long, first_month date, n_rows long, labelled_rows long, purchases long"
 
@@ -19,37 +18,32 @@ def count_labelled_rows(snapshots: DataFrame, labels: DataFrame, folder: str) ->
     """Per customer: ``first_month``, ``n_rows``, ``labelled_rows`` and ``purchases`` so far."""
     spark = snapshots.sparkSession
     totals = ChangeTable(spark, f"{folder}/table", _TOTALS, _add_up)
-    # ``month`` marks a snapshot that has not been counted yet, and ``answered`` any label row.
     arrivals = snapshots.select(
         "row_id", "customer_id", first_day(F.col("period")).alias("month")
-    ).unionByName(labels.withColumn("answered", F.lit(True)), allowMissingColumns=True)
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        if batch_id:
-            waiting = batch_table(spark, f"{folder}/waiting", batch_id - 1).read()
-            batch = batch.unionByName(waiting, allowMissingColumns=True)
-        sides = [F.max(name).alias(name) for name in batch.columns if name != "row_id"]
-        pairs = batch.groupBy("row_id").agg(*sides).persist()
-        try:
-            totals.apply(_increments(pairs), batch_id)
-            lonely = pairs.where(F.col("customer_id").isNull() | F.col("answered").isNull())
-            batch_table(spark, f"{folder}/waiting", batch_id).write(lonely.drop("month"))
-        finally:
-            pairs.unpersist()
-
-    run_available(spark, arrivals.writeStream.foreachBatch(match), folder)
+    ).unionByName(labels, allowMissingColumns=True)
+    # The time is that of the micro-batch, which a replayed batch repeats.
+    snapshot_time = F.max(F.when(F.col("customer_id").isNotNull(), F.col("arrived")))
+    halves = [F.max(name).alias(name) for name in ("customer_id", "month", "label")]
+    pairs = (
+        arrivals.withColumn("arrived", F.current_timestamp())
+        .groupBy("row_id")
+        .agg(*halves, (snapshot_time == F.max("arrived")).alias("snapshot_is_new"))
+    )
+    writer = pairs.writeStream.outputMode("update").foreachBatch(
+        lambda changed, batch_id: totals.apply(_increments(changed), batch_id)
+    )
+    run_available(spark, writer, folder)
     return totals.read()
 
 
-def _increments(pairs: DataFrame) -> DataFrame:
+def _increments(changed: DataFrame) -> DataFrame:
     """What the new snapshots and the newly completed pairs add to their customers."""
-    news = F.col("month").isNotNull() | F.col("label").isNotNull()
     return (
-        pairs.where(F.col("customer_id").isNotNull() & news)
+        changed.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
             F.min("month").alias("first_month"),
-            F.count("month").alias("n_rows"),
+            F.count_if("snapshot_is_new").alias("n_rows"),
             F.count("label").alias("labelled_rows"),
             F.count_if(is_purchase()).alias("purchases"),
         )

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from creditcue.operators.joins import HotKeys, find_hot_keys
 from creditcue.plans.datasets import encode_anchors
 from creditcue.plans.model import PropensityModel
 from creditcue.plans.run import PropensityRun
@@ -15,16 +14,15 @@ from creditcue.sources.store import StoredTable, VersionedFolder
 
 @dataclass(frozen=True)
 class AccountScorer:
-    """A model, one stored row of features per account, and the accounts expected to be hot."""
+    """A model, and one stored row of features per account."""
 
     model: PropensityModel
     features: DataFrame
-    hot: HotKeys
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Each request's ``row_id``, account and ``score``. Unknown accounts get zero features."""
         anchors = requests.select("row_id", *ACCOUNT)
-        rows = encode_anchors(anchors, self.features, self.model.layout, self.hot)
+        rows = encode_anchors(anchors, self.features, self.model.layout)
         return self.model.score(rows).select(*anchors.columns, "score")
 
 
@@ -37,14 +35,13 @@ def prepare_scorer(run: PropensityRun, folder: VersionedFolder) -> AccountScorer
     features = StoredTable(spark, f"{folder.root}/features")
     if prepared := folder.current():
         model = PropensityModel.load(VersionedFolder(spark, prepared.manifest["model"]))
-        return AccountScorer(model, features.read(), HotKeys(**prepared.manifest["hot"]))
+        return AccountScorer(model, features.read())
 
     model_dir = run.model_folder.root
-    model, accounts, hot = run_concurrently(
+    model, accounts = run_concurrently(
         spark,
         run.train,
         lambda: features.write(run.datasets.scoring_features(run.months).joined()),
-        lambda: find_hot_keys(run.tables["test_profile"], ACCOUNT),
     )
-    folder.record(model=model_dir, hot=vars(hot))
-    return AccountScorer(model, accounts, hot)
+    folder.record(model=model_dir)
+    return AccountScorer(model, accounts)

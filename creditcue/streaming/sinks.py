@@ -7,7 +7,7 @@ resumes where the last one ended or failed.
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from threading import Lock
 
@@ -40,6 +40,9 @@ class ChangeTable:
     A batch writes only the keys that it changed. Every ``compact_every``-th batch writes the merged
     whole instead, which bounds what a reader has to merge. A replayed batch replaces its own
     earlier output. ``merge`` gets the stacked changes, with their order in the column ``BATCH``.
+
+    Batches that this object wrote are removed once two later wholes contain them, which leaves a
+    reader or a replay everything that it may still need.
     """
 
     spark: SparkSession
@@ -47,12 +50,16 @@ class ChangeTable:
     schema: StructType | str
     merge: Callable[[DataFrame], DataFrame]
     compact_every: int = 16
+    _written: dict[int, StoredTable] = field(default_factory=dict, init=False, repr=False)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Store the changes of one micro-batch."""
         if batch_id and batch_id % self.compact_every == 0:
             changes = self._merged([*self._parts(through=batch_id - 1), changes])
-        self._batch(batch_id).write(changes)
+        self._written.setdefault(batch_id, self._batch(batch_id)).write(changes)
+        previous_whole = batch_id - batch_id % self.compact_every - self.compact_every
+        for number in [number for number in self._written if number < previous_whole]:
+            self._written.pop(number).withdraw()
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
@@ -76,6 +83,18 @@ class ChangeTable:
         return self.merge(reduce(DataFrame.unionByName, stamped)).select(parts[0].columns)
 
 
+def totals_table(
+    spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str]
+) -> ChangeTable:
+    """A table whose changes are added up per ``keys``."""
+
+    def add_up(increments: DataFrame) -> DataFrame:
+        counts = increments.drop(*keys, BATCH).columns
+        return increments.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
+
+    return ChangeTable(spark, root, schema, add_up)
+
+
 def batch_table(spark: SparkSession, root: str, batch_id: int) -> StoredTable:
     """The table below ``root`` that belongs to one micro-batch."""
     return StoredTable(spark, f"{root}/{batch_id:012d}")
@@ -100,6 +119,26 @@ def append_stream(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def append_batches(
+    rows: DataFrame, transform: Callable[[DataFrame], DataFrame], folder: str
+) -> DataFrame:
+    """Append what ``transform`` makes of each micro-batch to a table.
+
+    Unlike a streaming plan, ``transform`` may look at the batch first, to find its hot keys.
+    """
+    spark, root = rows.sparkSession, f"{folder}/table"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch_table(spark, root, batch_id).read_or_write(lambda: transform(batch))
+
+    run_available(spark, rows.writeStream.foreachBatch(append), folder)
+    batches = [batch_table(spark, root, int(name)) for name in Location(spark, root).children()]
+    paths = [version.path for batch in batches if (version := batch.current())]
+    if not paths:
+        return transform(spark.createDataFrame([], rows.schema))
+    return spark.read.parquet(*paths)
+
+
 def upsert_stream(totals: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """Keep a table equal to a streaming aggregation by upserting the ``keys`` that changed."""
     spark = totals.sparkSession

@@ -8,14 +8,24 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from creditcue.catalog import all_jobs, sql_statements
 from creditcue.jobs.models import train_and_score_accounts
 from creditcue.operators.boosting import Boosting
+from creditcue.sources.ranges import RangeTable
 from creditcue.streaming import jobs
 from creditcue.streaming.sinks import ChangeTable
 from tests.made_up_bank import HOUSE_CUSTOMER, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, frame, run_side_by_side
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    manifests,
+    plans_of_large_tables,
+    run_side_by_side,
+    settings,
+)
 
 JOBS = all_jobs()
 STATEMENTS = sql_statements()
@@ -60,7 +70,13 @@ def test_a_resumed_stream_equals_the_batch_result(resumed_streams, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_latest_accounts", "stream_customer_features", "stream_daily_click_rates"]
+    "name",
+    [
+        "stream_latest_accounts",
+        "stream_customer_features",
+        "stream_target_rates",
+        "stream_daily_click_rates",
+    ],
 )
 def test_a_batch_that_was_written_but_not_committed_counts_once(spark, odd_bank, tmp_path, name):
     data_dir = write_tables(tmp_path / "data", instalments(odd_bank, name, 1)[0], files=3)
@@ -112,6 +128,51 @@ def test_compaction_keeps_the_content_and_bounds_what_is_read(spark, tmp_path):
         table.apply(frame(spark, schema, [(batch_id % 3, 1), (9, batch_id)]), batch_id)
     assert_same_rows(table.read(), [(0, 2), (1, 2), (2, 2), (9, 15)])
     assert {int(path.split("/")[-3]) for path in table.read().inputFiles()} == {4, 5}
+    assert {int(path.parts[-3]) for path in manifests(tmp_path)} == {2, 3, 4, 5}
+
+
+def test_the_work_of_a_batch_does_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    options = {"out_dir": str(tmp_path / "out"), "files_per_batch": 1}
+    for first in range(0, 800, 100):
+        ids = range(first, first + 100)
+        profile = [{"row_id": n, "customer_id": n, "period": "2016-01"} for n in ids]
+        # Every other snapshot waits for its label for ever.
+        labels = [{"row_id": n, "label": 1} for n in ids[::2]]
+        data_dir = write_tables(tmp_path, {"train_profile": profile, "train_label": labels})
+
+    updated, await_termination = [], StreamingQuery.awaitTermination
+
+    def note_progress(query):
+        await_termination(query)
+        updated.extend(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress)
+
+    with patch.object(StreamingQuery, "awaitTermination", note_progress):
+        totals = jobs.stream_customer_features(spark, data_dir, **options)
+    assert len(updated) == 8 and max(updated) <= 150
+    assert totals.agg(F.sum("n_rows"), F.sum("purchases")).first() == (800, 400)
+
+    labels_read, read_between = [], RangeTable.read_between
+
+    def note_rows(table, *span):
+        rows = read_between(table, *span)
+        labels_read.append(spark.read.parquet(*rows.inputFiles()).count())
+        return rows
+
+    monkeypatch.setattr(RangeTable, "read_between", note_rows)
+    with plans_of_large_tables(spark), settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        jobs.stream_target_rates(spark, data_dir, **options)
+    assert len(labels_read) == 8 and max(labels_read) <= 100
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_a_customer_that_turns_hot_later_is_split(spark, odd_bank, tmp_path):
+    data_dir, out_dir = write_tables(tmp_path / "data", odd_bank), str(tmp_path / "out")
+    jobs.stream_impute_profiles(spark, data_dir, out_dir=out_dir)
+    flood = [{"row_id": 1000 + n, "customer_id": 999} for n in range(4000)]
+    write_tables(tmp_path / "data", {"test_profile": flood})
+    filled = jobs.stream_impute_profiles(spark, data_dir, out_dir=out_dir)
+    per_task = filled.where("customer_id = 999").groupBy(F.input_file_name()).count()
+    assert per_task.agg(F.sum("count"), F.max("count") < 3000).first() == (4000, True)
 
 
 def test_state_is_kept_off_the_heap_without_changing_the_session(spark, odd_dir, tmp_path):
