@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from creditcue.functions.months import MONTH_PATTERN
-from creditcue.functions.text import matches
+from creditcue.functions.text import matches, strip_space
 
 # An RFC 4180 field, quoted or bare. Possessive quantifiers keep matching linear on any input.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -33,6 +33,12 @@ def to_id(field: Column) -> Column:
     return F.when(matches(field, "[0-9]{1,18}"), field.try_cast("bigint"))
 
 
+def to_index(field: Column) -> Column:
+    """The number that 1 to 9 ASCII digits spell once white space is removed, else null."""
+    digits = strip_space(field)
+    return F.when(matches(digits, "[0-9]{1,9}"), digits.try_cast("int"))
+
+
 def to_period(field: Column) -> Column:
     """The field if it is a month written ``YYYY-MM``, else null."""
     return F.when(matches(field, MONTH_PATTERN), field)

@@ -1,18 +1,26 @@
 """Taking in CSV extracts and the files that branches deliver."""
 
+from collections.abc import Mapping
+from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditcue.errors import DataError
+from creditcue.functions.csv_fields import to_index
 from creditcue.functions.outcomes import count_cells
+from creditcue.operators.imputation import fill_constants
+from creditcue.operators.recency import holdings_by_product
+from creditcue.plans.cleaning import BIN_COUNTS, INDEX_DEFAULTS, ProfileCleaner
 from creditcue.plans.ingest import ingest
-from creditcue.schema import FLAGS, PROFILE_TABLES
+from creditcue.schema import PROFILE_TABLES, flags_among
 from creditcue.sources import deliveries
 from creditcue.sources.extracts import Extracts, export_as_csv
-from creditcue.sources.scratch import output_folder
+from creditcue.sources.scratch import materialize, output_folder, scratch_scope
 from creditcue.sources.store import SnapshotStore, StoredTable
-from creditcue.sources.tables import read_table
+from creditcue.sources.tables import read_log, read_table
+from creditcue.timeline import Horizon
 
 
 def ingest_and_store(
@@ -56,6 +64,65 @@ def match_labels_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.pair_labels(read_table(spark, data_dir, "delivery_lines"))
 
 
+def ingest_keyless_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    bin_counts: Mapping[str, int] = BIN_COUNTS,
+) -> DataFrame:
+    """Turn delivered profile and label files into one cleaned, labelled table, divided by month.
+
+    Damaged lines, and deliveries whose two files differ in length, are quarantined with their text
+    and affect no fill and no bin. Returns every profile line with its ``status``. Nothing is
+    published unless the loaded and the quarantined lines add up to all lines.
+    """
+    lines = read_table(spark, data_dir, "delivery_lines")
+    folder = output_folder(spark, out_dir, "ingest_keyless_deliveries")
+    table = StoredTable(spark, f"{folder}/labelled_profiles")
+    line, is_loaded = ["line_id", "delivery_id", "status"], F.col("status") == "loaded"
+
+    def check(stored: DataFrame) -> None:
+        found, expected = stored.count(), deliveries.count_data_lines(lines, "profile")
+        if found != expected:
+            raise DataError(f"{found} lines were loaded or quarantined, out of {expected}")
+
+    with scratch_scope():
+        judged = materialize(deliveries.label_profile_lines(lines))
+        indexes = {name: to_index(F.col(name)) for name in INDEX_DEFAULTS}
+        loaded = judged.where(is_loaded).withColumns({"row_id": F.col("line_id"), **indexes})
+        cleaned = ProfileCleaner.fit(loaded, bin_counts).clean(loaded, keep=[*line, "label"])
+        refused = judged.where(~is_loaded).select(*line, "line_text")
+        rows = cleaned.drop("row_id").unionByName(refused, allowMissingColumns=True)
+        return deliveries.store_parsed_lines(rows, table, "loaded", ["period"], check)
+
+
+def ingest_all_products(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, horizon: Horizon = Horizon()
+) -> DataFrame:
+    """Add the delivered log files to the stored log, and build features for all its products.
+
+    The products are whatever flag columns the stored log has. In the stacked log an empty flag is
+    0, and a flag that a file does not report is null. Bad lines are quarantined. Returns a row per
+    customer and product, which is stored under its window and product list.
+    """
+    log = read_log(spark, data_dir, "train_log")
+    flags = flags_among(log.columns)
+    store = SnapshotStore(spark, output_folder(spark, out_dir, "ingest_all_products"))
+    inputs = Extracts(spark, data_dir).version(["train_log", "delivery_lines"])
+
+    def stack() -> DataFrame:
+        parsed = deliveries.parse_log_lines(read_table(spark, data_dir, "delivery_lines"), flags)
+        lines = deliveries.store_parsed_lines(parsed, store.table("delivered_log", inputs=inputs))
+        accepted = lines.where(F.col("status") == "ok").select(log.columns)
+        return fill_constants(log, dict.fromkeys(flags, 0)).union(accepted)
+
+    table = store.table("stacked_log", inputs=inputs)
+    window = table.read_or_write(stack, partition_by=["period"]).where(horizon.before_cutoff())
+    features = store.table("product_holdings", inputs=inputs, products=flags, **asdict(horizon))
+    return features.read_or_write(lambda: holdings_by_product(window, flags, horizon.cutoff))
+
+
 def _inventory(name: str, rows: DataFrame) -> DataFrame:
     size = [F.lit(name).alias("table_name"), F.count("*").alias("n_rows")]
     if name == "train_label":
@@ -63,6 +130,6 @@ def _inventory(name: str, rows: DataFrame) -> DataFrame:
     if name in PROFILE_TABLES:
         content = F.count_distinct("area_name").alias("n_areas")
     else:
-        content = count_cells(FLAGS, 1).alias("n_ones")
+        content = count_cells(flags_among(rows.columns), 1).alias("n_ones")
     customers = F.count_distinct("customer_id").alias("n_customers")
     return rows.groupBy("period").agg(*size, customers, content)

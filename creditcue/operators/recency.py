@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditcue.functions.months import first_day, months_after
+from creditcue.functions.months import first_day, months_after, months_since, recency_bucket
 
 
 def last_held(log: DataFrame, flags: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -21,6 +21,31 @@ def last_held(log: DataFrame, flags: Sequence[str], by: Sequence[str] = ()) -> D
     )
 
 
+def holdings_by_product(log: DataFrame, flags: Sequence[str], cutoff: str) -> DataFrame:
+    """Per customer and ``product``: the ``n_rows`` that report it, ``held`` and its ``recency``.
+
+    The log is aggregated with one column per product, and only the result is turned into rows.
+    """
+    entries = [
+        F.struct(
+            F.lit(flag).alias("product"),
+            F.count(flag).alias("n_rows"),
+            F.max(F.when(F.col(flag) == 1, F.col("month"))).alias("last"),
+        )
+        for flag in flags
+    ]
+    products = F.array(*entries).cast("array<struct<product: string, n_rows: bigint, last: date>>")
+    dated, last = log.withColumn("month", first_day(F.col("period"))), F.col("last")
+    return (
+        dated.groupBy("customer_id")
+        .agg(products.alias("products"))
+        .select("customer_id", F.inline("products"))
+        .withColumn("held", last.isNotNull().cast("int"))
+        .withColumn("recency", recency_bucket(months_since(last, cutoff)))
+        .drop("last")
+    )
+
+
 def last_held_by_cutoff(log: DataFrame, flags: Sequence[str], last_cutoff: str) -> DataFrame:
     """``last_held`` as of every ``cutoff``, from a customer's second month to ``last_cutoff``.
 

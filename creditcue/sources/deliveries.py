@@ -5,6 +5,8 @@ large share of all lines, so no step gathers a file: lines are parsed where they
 headers travel.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from creditcue.schema import FLAGS, SNAPSHOT_COLUMNS
 from creditcue.sources.scratch import materialize
 from creditcue.sources.store import StoredTable
 
-_LOG_COLUMNS = ("customer_id", "period", *FLAGS)
 _LINE_COLUMNS = ("line_id", "delivery_id", "line_text")
 
 
@@ -48,14 +49,15 @@ def parse_profile_lines(lines: DataFrame) -> DataFrame:
     return _with_status(parsed, SNAPSHOT_COLUMNS, F.lit(len(SNAPSHOT_COLUMNS)), valid, "bad_key")
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
+def parse_log_lines(lines: DataFrame, flags: Sequence[str] = FLAGS) -> DataFrame:
     """The data lines of the log files, with a ``status`` and fields aligned by header name.
 
     The status is ``bad_shape`` for broken quoting or another field count than the header's,
     ``bad_value`` for an unusable customer, month or flag, else ``ok``. An empty flag is 0, and a
-    column that the file lacks is null. Bad lines have no fields.
+    column that the file lacks is null. Other columns than ``flags`` are ignored. Bad lines have no
+    fields.
     """
-    content = _content_lines(lines, "log")
+    content, columns = _content_lines(lines, "log"), ("customer_id", "period", *flags)
     header = F.regexp_replace(F.min_by("text", "line_id"), r"\A\x{FEFF}", "")
     headers = (
         content.groupBy("delivery_id")
@@ -63,38 +65,60 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
         .withColumn("width", F.array_size("names"))
         # An absent column gets place -1, where ``get`` finds null.
         .withColumns(
-            {
-                f"{name}_place": F.array_position("names", name).cast("int") - 1
-                for name in _LOG_COLUMNS
-            }
+            {f"{name}_place": F.array_position("names", name).cast("int") - 1 for name in columns}
         )
         .drop("names")
     )
     split = _split_data_lines(content, headers)
 
-    raw = {name: F.get("fields", F.col(f"{name}_place")) for name in _LOG_COLUMNS}
+    raw = {name: F.get("fields", F.col(f"{name}_place")) for name in columns}
     values = {
         "customer_id": to_id(raw["customer_id"]),
         "period": to_period(raw["period"]),
-        **{flag: (raw[flag] == "1").cast("int") for flag in FLAGS},
+        **{flag: (raw[flag] == "1").cast("int") for flag in flags},
     }
     valid = F.col("customer_id").isNotNull() & (
         F.col("period").isNotNull() | (F.coalesce(raw["period"], F.lit("")) == "")
     )
-    for flag in FLAGS:
+    for flag in flags:
         valid &= F.coalesce(raw[flag], F.lit("")).isin("", "0", "1")
-    return _with_status(split.withColumns(values), _LOG_COLUMNS, F.col("width"), valid, "bad_value")
+    return _with_status(split.withColumns(values), columns, F.col("width"), valid, "bad_value")
 
 
-def store_parsed_lines(parsed: DataFrame, table: StoredTable) -> DataFrame:
-    """Write good rows to ``outcome=accepted`` and bad lines to ``outcome=quarantined``.
+def store_parsed_lines(
+    parsed: DataFrame,
+    table: StoredTable,
+    good_status: str = "ok",
+    partition_by: Sequence[str] = (),
+    check: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Write good rows to ``outcome=accepted``, and bad lines with text to ``outcome=quarantined``.
 
     Each of the two folders is a Parquet table of its own. One pass writes both, and they appear
-    together. Returns all lines as stored, without their text.
+    together, after any ``check``. Returns all lines as stored, without their text.
+    """
+    good = F.col("status") == good_status
+    outcome = F.when(good, "accepted").otherwise("quarantined")
+    rows = parsed.withColumns({"line_text": F.when(~good, F.col("line_text")), "outcome": outcome})
+    return table.write(rows, ["outcome", *partition_by], check).drop("outcome", "line_text")
+
+
+def count_data_lines(lines: DataFrame, kind: str) -> int:
+    """How many non-empty lines the files of one kind have below their headers."""
+    data_lines = F.count("*") - F.count_distinct("delivery_id")
+    return _content_lines(lines, kind).agg(data_lines).first()[0]
+
+
+def label_profile_lines(lines: DataFrame) -> DataFrame:
+    """``parse_profile_lines`` with each line's ``label``, and ``loaded`` in place of ``ok``.
+
+    A good line of a delivery whose files differ in length is ``misaligned`` instead. A bad line
+    uses up its label, so the later ones do not shift.
     """
-    outcome = F.when(F.col("status") == "ok", "accepted").otherwise("quarantined")
-    stored = table.write(parsed.withColumn("outcome", outcome), partition_by=["outcome"])
-    return stored.drop("outcome", "line_text")
+    pairs = pair_labels(lines).select(F.col("profile_line_id").alias("line_id"), "label", "aligned")
+    status = F.when(F.col("status") != "ok", F.col("status")).when(F.col("aligned"), "loaded")
+    labelled = parse_profile_lines(lines).join(pairs, "line_id")
+    return labelled.withColumn("status", status.otherwise("misaligned"))
 
 
 def pair_labels(lines: DataFrame) -> DataFrame:
@@ -149,7 +173,7 @@ def _split_data_lines(content: DataFrame, headers: DataFrame) -> DataFrame:
 def _with_status(
     parsed: DataFrame, columns: tuple[str, ...], width: Column, valid: Column, invalid_status: str
 ) -> DataFrame:
-    """Judge each line, and keep the fields of good lines and the text of bad ones."""
+    """Judge each line, and keep the fields of the good ones."""
     status = (
         F.when(~F.coalesce(F.array_size("fields") == width, F.lit(False)), "bad_shape")
         .when(valid, "ok")
@@ -157,6 +181,5 @@ def _with_status(
     )
     ok = F.col("status") == "ok"
     return parsed.select(*_LINE_COLUMNS, status.alias("status"), *columns).withColumns(
-        {"line_text": F.when(~ok, F.col("line_text"))}
-        | {name: F.when(ok, F.col(name)) for name in columns}
+        {name: F.when(ok, F.col(name)) for name in columns}
     )

@@ -4,7 +4,13 @@ import pytest
 
 from creditcue.catalog import all_jobs, sql_statements
 from tests.made_up_bank import write_tables
-from tests.support import assert_matches_sql, physical_plan, plans_of_large_tables, run_side_by_side
+from tests.support import (
+    assert_matches_sql,
+    physical_plan,
+    plans_of_large_tables,
+    run_side_by_side,
+    written_plans,
+)
 
 JOBS = all_jobs()
 STATEMENTS = sql_statements()
@@ -28,9 +34,14 @@ def on_sample_tables(spark, sample_dir):
 
 
 @pytest.fixture(scope="module")
-def on_odd_rows(spark, odd_dir):
-    with plans_of_large_tables(spark):
-        return compare_all(spark, odd_dir)
+def odd_run(spark, odd_dir):
+    with plans_of_large_tables(spark), written_plans() as plans:
+        return compare_all(spark, odd_dir), plans
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(odd_run):
+    return odd_run[0]
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +62,10 @@ def test_odd_rows_with_the_plans_of_large_tables(on_odd_rows, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_empty_tables(on_empty_tables, name):
     on_empty_tables[name].result()
+
+
+@pytest.mark.parametrize("operator", FORBIDDEN_OPERATORS)
+def test_the_plans_behind_stored_tables_avoid_it_too(odd_run, operator):
+    _, plans = odd_run
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not [plan for plan in plans if operator in plan]
