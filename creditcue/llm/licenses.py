@@ -25,7 +25,7 @@ _LEGAL_WORD = (
 _PASSAGE_END = r"\n(?![ \t]*(?:#|//|\*|--|;))"
 _PARAGRAPH_END = r"\n[ \t\r]*\n"
 _TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
-# About the norm of a one-line statement, whose cosine counts half against that of a long text.
+# About the norm of a one-line statement, whose cosine counts for less than that of a long text.
 _SHORT_NORM = 5.0
 
 
@@ -118,7 +118,7 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
         .agg(best.alias("best"))
         .join(norms, "digest")
         .withColumn("cosine", F.round(-F.col("best.rank") / F.col("norm"), 6))
-        .withColumn("rank", F.round(F.col("best.rank") / (F.col("norm") + _SHORT_NORM), 6))
+        .withColumn("rank", F.round(F.col("best.rank") / F.hypot("norm", _SHORT_NORM), 6))
         .select("digest", "rank", "best.license", "cosine")
     )
 
