@@ -25,7 +25,7 @@ _MONTH_OPTIONS = {
     "end": "the last month of the training window",
     "scoring": "the month to predict",
 }
-_BOOSTING_OPTIONS = {"step_size": float, "max_rounds": int, "patience": int}
+_BOOSTING_OPTIONS = {"step_size": float, "max_rounds": int, "patience": int, "expected_rounds": int}
 
 
 def main(argv: Sequence[str] | None = None) -> int:

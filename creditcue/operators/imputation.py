@@ -141,11 +141,12 @@ def fit_group_modes(
         for name in columns
     ]
     filled_counts = tally.groupBy(*CATEGORY).agg(F.sum("n_rows").alias("n_rows"))
-    by_group = tally.where("is_fill").dropna(subset="category").groupBy(*keys).agg(*modes)
+    found = tally.where("is_fill").dropna(subset="category")
+    by_group = found.groupBy(*keys).agg(*modes)
     by_column, small = run_concurrently(
         rows.sparkSession,
         lambda: column_modes(filled_counts, numeric),
-        lambda: fits_broadcast(by_group),
+        lambda: fits_broadcast(found),
     )
     return GroupModes(tuple(keys), tuple(columns), by_group, by_column, small, hot)
 

@@ -124,17 +124,16 @@ def join_categories(
     """
     entry = F.concat("column_name", F.lit(":"), "category").alias(_ENTRY)
     small = fits_broadcast(lookup.select(entry, value))
-    joined = rows
-    for column in columns:
-        key = F.concat(F.lit(f"{column}:"), F.col(column).cast("string"))
-        # Unfiltered, one broadcast serves all columns.
-        entries = lookup if small else lookup.where(F.col("column_name") == column)
-        joined = join_lookup(
-            joined.withColumn(_ENTRY, key),
-            entries.select(entry, F.col(value).alias(f"{column}_{value}")),
-            [_ENTRY],
-            spread_by=spread_by,
-            hot=None if small else find_hot_keys(rows.select(key.alias(_ENTRY)), [_ENTRY]),
-            broadcast=small,
-        )
-    return joined.drop(_ENTRY)
+    keys = {f"{_ENTRY}_{name}": F.concat(F.lit(f"{name}:"), F.col(name)) for name in columns}
+    # Unfiltered, one broadcast serves all columns.
+    shared = F.broadcast(lookup.select(entry, value))
+    joined = keyed = rows.withColumns(keys)
+    for column, key in zip(columns, keys):
+        names = (key, f"{column}_{value}")
+        if small:
+            joined = joined.join(shared.toDF(*names), key, "left")
+        else:
+            entries = lookup.where(F.col("column_name") == column).select(entry, value).toDF(*names)
+            hot = find_hot_keys(keyed, [key])
+            joined = join_lookup(joined, entries, [key], spread_by=spread_by, hot=hot)
+    return joined.drop(*keys)

@@ -111,8 +111,7 @@ def product_indicators(products: Sequence[str] = CORE_PRODUCTS) -> list[Column]:
 
 def account_vocabulary(accounts: DataFrame) -> DataFrame:
     """The ``indicator`` name and the ``slot`` of every value of the accounts' one-hot groups."""
-    counts = materialize(count_categories(accounts, ONE_HOT_GROUPS))
-    return with_slots(vocabulary(counts), ONE_HOT_GROUPS)
+    return with_slots(vocabulary(count_categories(accounts, ONE_HOT_GROUPS)), ONE_HOT_GROUPS)
 
 
 @dataclass(frozen=True)
