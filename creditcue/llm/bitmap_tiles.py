@@ -1,5 +1,7 @@
 """Finding the similar sets inside a tile: sizes first, then bitmaps, then exact intersection."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -25,29 +27,61 @@ def overlap(smaller: np.ndarray, larger: np.ndarray) -> int:
     return np.count_nonzero(larger.take(larger.searchsorted(smaller), mode="clip") == smaller)
 
 
-def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+class _Tile:
+    """The ``rows`` of a tile by rising size of their ``shingles``, each with its bitmap."""
+
+    def __init__(self, rows: pa.Table, similarity: Similarity) -> None:
+        sets = [np.frombuffer(packed, np.uint64) for packed in rows["shingles"].to_pylist()]
+        sizes = np.array([len(shingles) for shingles in sets])
+        order = np.argsort(sizes, kind="stable")
+        self.rows = rows.drop_columns("shingles").take(order)
+        self.sets, self.sizes = [sets[i] for i in order], sizes[order]
+        words = int(self.sizes[-1]) * _BITS_PER_SHINGLE // 64 + 1
+        self._bitmaps = np.stack([bitmap(shingles, words) for shingles in self.sets])
+        self._similarity = similarity
+
+    def candidates(self, own: int, wanted: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The ``wanted`` sets before ``own`` that may be similar, with the overlap each needs."""
+        size = int(self.sizes[own])
+        first = self.sizes.searchsorted(self._similarity.least_size(size))
+        others = first + np.flatnonzero(wanted[first:own])
+        both_sizes = size + self.sizes[others]
+        needed = self._similarity.least_overlap(both_sizes)
+        possible = overlap_bounds(self._bitmaps[own], self._bitmaps[others], both_sizes) >= needed
+        return zip(others[possible].tolist(), needed[possible].tolist())
+
+
+def link_tile(rows: pa.Table, similarity: Similarity) -> pa.Table:
     """Merge the groups that similar sets connect, as edges from a ``node`` to a smaller ``parent``.
 
     Each row has its ``shingles`` and the ``group`` that it is known to be in. Sets that are already
     connected are not compared, and a tile gives fewer edges than it has rows.
     """
-    sets = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
-    sizes = np.array([len(shingles) for shingles in sets])
-    order = np.argsort(sizes, kind="stable")
-    sets, sizes, known = [sets[i] for i in order], sizes[order], tile["group"].to_numpy()[order]
-    words = int(sizes[-1]) * _BITS_PER_SHINGLE // 64 + 1
-    bitmaps = np.stack([bitmap(shingles, words) for shingles in sets])
-
+    tile = _Tile(rows, similarity)
+    known = tile.rows["group"].to_numpy()
     groups = known.copy()
-    for own, size in enumerate(sizes.tolist()):
-        first = sizes.searchsorted(similarity.least_size(size))
-        others = first + np.flatnonzero(groups[first:own] != groups[own])
-        both_sizes = size + sizes[others]
-        needed = similarity.least_overlap(both_sizes)
-        possible = overlap_bounds(bitmaps[own], bitmaps[others], both_sizes) >= needed
-        for other, least in zip(others[possible].tolist(), needed[possible].tolist()):
-            if groups[other] != groups[own] and overlap(sets[other], sets[own]) >= least:
+    for own, shingles in enumerate(tile.sets):
+        for other, least in tile.candidates(own, groups != groups[own]):
+            if groups[other] != groups[own] and overlap(tile.sets[other], shingles) >= least:
                 kept, merged = sorted((groups[own], groups[other]))
                 groups[groups == merged] = kept
     moved = groups != known
     return pa.table({"node": known[moved], "parent": groups[moved]})
+
+
+def pair_tile(rows: pa.Table, similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """The similar sets, as the smaller ``digest``, the ``partner`` and their ``jaccard`` index.
+
+    Each row has its ``shingles``, their ``digest`` and a ``side``. Sets on the same side are not
+    compared, unless that is side 0. Pairs are handed on set by set, and never held together.
+    """
+    tile = _Tile(rows, similarity)
+    sides, digests = tile.rows["side"].to_numpy(), tile.rows["digest"].to_pylist()
+    for own, shingles in enumerate(tile.sets):
+        pairs = []
+        for other, least in tile.candidates(own, (sides != sides[own]) | (sides == 0)):
+            if (shared := overlap(tile.sets[other], shingles)) >= least:
+                union = len(shingles) + len(tile.sets[other]) - shared
+                pairs.append((*sorted((digests[own], digests[other])), shared / union))
+        if pairs:
+            yield pa.record_batch(list(zip(*pairs)), names=["digest", "partner", "jaccard"])

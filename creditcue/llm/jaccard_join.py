@@ -10,18 +10,23 @@
 4. In a cell of several tiles, the sets outside its largest group are then compared with the whole
    cell. A huge family of near copies is one group by then, and costs no more. The work is quadratic
    only in sets that share rare shingles and yet stay unlinked, and is spread over bounded tiles.
+
+:func:`similarity_groups` gives the connected groups in this way. :func:`similar_pairs` lists and
+counts the links themselves, and therefore skips no pair of a cell in steps 3 and 4.
 """
 
-from fractions import Fraction
+from collections.abc import Iterator
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditcue.llm.batches import as_bytes, spare_name
-from creditcue.llm.bitmap_tiles import link_tile
+from creditcue.llm.bitmap_tiles import link_tile, pair_tile
 from creditcue.llm.components import connected_components
 from creditcue.llm.shingle_sets import Similarity, describe_sets
-from creditcue.operators.joins import fits_broadcast, join_lookup
+from creditcue.operators.joins import find_hot_keys, fits_broadcast, join_lookup
 from creditcue.sources.scratch import materialize, materialize_stage
 
 _SET = ["id", "digest"]
@@ -54,12 +59,7 @@ def similarity_groups(
     null id has no links and a null component. Rows that share an id are all returned, and share
     their links. Other columns are not read, and no rows give no rows.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("width must be positive, and threshold above 0 and at most 1")
-    similarity = Similarity(width, Fraction(threshold).limit_denominator(1_000_000))
-    texts = docs.select(
-        F.col(id_column).cast("bigint").alias("id"), as_bytes(text_column).alias("text")
-    )
+    similarity, texts = Similarity.of(width, threshold), _texts(docs, id_column, text_column)
 
     def build() -> DataFrame:
         sets = materialize(describe_sets(texts, similarity, block_bytes))
@@ -98,24 +98,122 @@ def drop_near_duplicates(
     return kept.union(ranked.where(F.col(place) == 1).drop(place))
 
 
+class SimilarPairs(NamedTuple):
+    """The links of a corpus. Documents with equal sets form a class, named by its smallest id.
+
+    ``pairs`` has a row for each two similar classes: ``left_id``, a ``right_id`` that is not
+    smaller, and their ``jaccard`` index. ``members`` has a row for each document: its id,
+    ``n_shingles``, ``class_id``, and ``n_links``, the number of other rows that are similar to it.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame,
+    *,
+    width: int = 5,
+    threshold: float = 0.8,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    block_bytes: int = 8 << 20,
+    tile_weight: int = 1 << 19,
+) -> SimilarPairs:
+    """Every link behind :func:`similarity_groups`, which describes the arguments.
+
+    Copies are never expanded into pairs. Different texts are, so a family of near copies costs as
+    much as it has links; that work is spread over bounded tiles.
+
+    A null or blank text is a class of its own without links, and a row with a null id has a null
+    class and no links. Long texts are used whole, and a pair exactly at the threshold is linked.
+    Rows that share an id count as separate documents. Other columns are not read, and no rows give
+    no rows.
+    """
+    similarity, texts = Similarity.of(width, threshold), _texts(docs, id_column, text_column)
+    spark, sets = docs.sparkSession, materialize(describe_sets(texts, similarity, block_bytes))
+    links = materialize_stage(spark, lambda: _link_classes(sets, similarity, tile_weight))
+    classes = materialize(
+        sets.where(F.col("digest").isNotNull())
+        .groupBy("digest")
+        .agg(F.min("id").alias("class_id"), F.count("*").alias("copies"))
+    )
+    partners = classes.toDF("partner", "partner_id", "partner_copies")
+    linked = join_lookup(links, classes, ["digest"], spread_by=["partner"])
+    hot = find_hot_keys(links, ["partner"])
+    linked = join_lookup(linked, partners, ["partner"], spread_by=["digest"], hot=hot)
+    ends = ("class_id", "partner_id")
+    pairs = linked.select(F.least(*ends), F.greatest(*ends), "jaccard")
+
+    shares = (
+        classes.select("digest", "class_id", (F.col("copies") - 1).alias("n_links"))
+        .union(linked.select("digest", "class_id", "partner_copies"))
+        .union(linked.select("partner", "partner_id", "copies"))
+    )
+    counted = shares.groupBy("digest", "class_id").agg(F.sum("n_links").alias("n_links"))
+    rows = sets.select("id", "size", "digest")
+    members = join_lookup(rows, counted, ["digest"], spread_by=["id"]).select(
+        "id", "size", F.coalesce("class_id", "id"), F.zeroifnull("n_links")
+    )
+    return SimilarPairs(
+        pairs.toDF("left_id", "right_id", "jaccard"),
+        members.toDF(id_column, "n_shingles", "class_id", "n_links"),
+    )
+
+
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.select(F.col(id_column).cast("bigint"), as_bytes(text_column)).toDF("id", "text")
+
+
+def _block_heads(sets: DataFrame) -> DataFrame:
+    """The first row of each set in each block, as a ``copy_of`` the set's smallest id of all."""
+    # A digest occurs here at most once per block, however many copies there are.
+    first_id = F.min("id").over(Window.partitionBy("digest"))
+    heads = sets.where(F.col("indexed").isNotNull()).drop("shingles")
+    return materialize(heads.withColumn("copy_of", first_id))
+
+
+def _with_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    return members.join(sets.select(*_SET, "shingles").dropna(), _SET)
+
+
+def _link_classes(sets: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
+    """Each two similar, unequal sets, as ``digest``, ``partner`` and ``jaccard``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from pair_tile(pa.Table.from_batches(batches), similarity)
+
+    members = materialize(_cell_members(_block_heads(sets), similarity))
+    cells = members.groupBy(_CELL).agg(F.ceil(_total_weight() / tile_weight).alias("parts"))
+    members = _with_cell_facts(members, materialize(cells.where(F.col("parts") > 1)))
+    parts, other = F.coalesce("parts", F.lit(1)), F.col("other")
+    own = F.pmod(F.xxhash64("digest"), parts)
+    places = {"low": F.least(own, other), "high": F.greatest(own, other), "side": own - other}
+    return (
+        _with_shingles(members, sets)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumns(places)
+        .groupBy(*_CELL, "low", "high")
+        .applyInArrow(compare, "digest binary, partner binary, jaccard double")
+        .distinct()
+    )
+
+
 def _connect(sets: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
     """The components of the links between the described sets."""
-    # A digest occurs at most once per block, however many copies there are.
-    first_id = F.min("id").over(Window.partitionBy("digest"))
-    described = sets.where(F.col("digest").isNotNull())
-    heads = materialize(described.drop("shingles").withColumn("copy_of", first_id))
+    heads = _block_heads(sets)
     copies = sets.select("id", "copy_of").union(heads.select("id", "copy_of"))
     copies = copies.where(F.col("id") != F.col("copy_of")).toDF("node", "parent")
 
     def links(members: DataFrame, tiles: Column) -> DataFrame:
-        placed = members.join(described.select(*_SET, "shingles"), _SET).select(
+        placed = _with_shingles(members, sets).select(
             *_CELL, F.explode(tiles).alias("tile"), "group", "shingles"
         )
         return placed.groupBy(*_CELL, "tile").applyInArrow(
             lambda tile: link_tile(tile, similarity), "node bigint, parent bigint"
         )
 
-    members = materialize(_cell_members(heads.where(F.col("id") == F.col("copy_of")), similarity))
+    members = materialize(_cell_members(heads, similarity))
     cells = members.groupBy(_CELL).agg(
         F.count("*").alias("sets"), F.ceil(_total_weight() / tile_weight).alias("tiles")
     )
@@ -133,8 +231,9 @@ def _connect(sets: DataFrame, similarity: Similarity, tile_weight: int) -> DataF
     return connected_components(components.union(found))
 
 
-def _cell_members(distinct_sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The cells of each set. Two similar sets share one in the size band of the smaller."""
+def _cell_members(heads: DataFrame, similarity: Similarity) -> DataFrame:
+    """The cells of each distinct set. Two similar ones share a cell in the band of the smaller."""
+    distinct_sets = heads.where(F.col("id") == F.col("copy_of"))
     above, below = similarity.threshold.as_integer_ratio()
     own_band = F.length(F.bin("size"))
     lowest_band = F.length(F.bin(F.expr(f"(size * {above} + {below - 1}) div {below}")))

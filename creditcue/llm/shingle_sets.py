@@ -46,6 +46,13 @@ class Similarity:
     width: int
     threshold: Fraction
 
+    @classmethod
+    def of(cls, width: int, threshold: float) -> "Similarity":
+        """Take a decimal threshold as the fraction that it means, so that ties are exact."""
+        if width < 1 or not 0 < threshold <= 1:
+            raise ValueError("width must be positive, and threshold above 0 and at most 1")
+        return cls(width, Fraction(threshold).limit_denominator(1_000_000))
+
     def least_overlap(self, both_sizes):
         """How many shingles two similar sets share at least, given the sum of their sizes."""
         above, below = self.threshold.as_integer_ratio()
@@ -60,8 +67,8 @@ class Similarity:
 def describe_sets(texts: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """For each row of ``id`` and binary ``text``, its ``id`` and the ``size`` of its set.
 
-    A set that may have a partner either is a ``copy_of`` a smaller id in its block, or has a
-    ``digest``, its ``shingles`` and its ``probes``. Of two similar sets, the larger has a probe
+    A set that may have a partner has a ``digest``. It either is a ``copy_of`` an earlier row of its
+    block, or has its ``shingles`` and its ``probes``. Of two similar sets, the larger has a probe
     that is among the first ``indexed`` probes of the smaller.
     """
     total = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
@@ -129,13 +136,13 @@ def _describe_block(block: pa.Table, answers: pa.Table, similarity: Similarity)
         shared = np.count_nonzero(levels)
         if doc_id is None or not size or shared < similarity.least_size(size):
             continue
-        digest = xxhash.xxh3_128_digest(shingles)
+        row["digest"] = digest = xxhash.xxh3_128_digest(shingles)
         if digest in first_with:
             row["copy_of"] = first_with[digest]
             continue
         first_with[digest] = doc_id
         rarest_first = shingles[np.argsort(levels, kind="stable")[size - shared :]]
-        row["digest"], row["shingles"] = digest, shingles.tobytes()
+        row["shingles"] = shingles.tobytes()
         row["probes"] = rarest_first[: shared - similarity.least_size(size) + 1].view(np.int64)
         row["indexed"] = shared - similarity.least_overlap(2 * size) + 1
     return pa.Table.from_pylist(rows, _SETS)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from creditcue.llm.bitmap_tiles import bitmap, overlap, overlap_bounds
 from creditcue.llm.components import connected_components
-from creditcue.llm.jaccard_join import drop_near_duplicates, similarity_groups
+from creditcue.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_groups
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, assert_columns_kept, prose, texts
 from tests.support import assert_same_rows, frame
 
@@ -24,13 +24,14 @@ def smallest_reachable(nodes, edges):
     return group
 
 
-def by_hand(rows, width, threshold):
-    def shingles(text):
-        words = (text or "").encode().lower().split()
-        starts = range(max(len(words) - width + 1, 1)) if words else ()
-        return {tuple(words[start : start + width]) for start in starts}
+def shingles(text, width):
+    words = (text or "").encode().lower().split()
+    starts = range(max(len(words) - width + 1, 1)) if words else ()
+    return frozenset(tuple(words[start : start + width]) for start in starts)
+
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+def by_hand(rows, width, threshold):
+    sets = [(doc_id, shingles(text, width)) for doc_id, text in rows]
     known = [entry for entry in sets if entry[0] is not None]
     links = [
         (i, j)
@@ -41,6 +42,29 @@ def by_hand(rows, width, threshold):
     return [(doc_id, len(own), group.get(doc_id)) for doc_id, own in sets]
 
 
+def pairs_by_hand(rows, width, threshold):
+    def similar(a, b):
+        return len(a & b) >= Fraction(str(threshold)) * len(a | b)
+
+    sets, classes = [(doc_id, shingles(text, width)) for doc_id, text in rows], {}
+    for doc_id, own in sets:
+        if own and doc_id is not None:
+            classes.setdefault(own, []).append(doc_id)
+    pairs, links = [], {own: len(ids) - 1 for own, ids in classes.items()}
+    for a, b in combinations(classes, 2):
+        if similar(a, b):
+            pairs.append((*sorted((min(classes[a]), min(classes[b]))), len(a & b) / len(a | b)))
+            links[a] += len(classes[b])
+            links[b] += len(classes[a])
+    members = [
+        (doc_id, len(own), min(classes[own]), links[own])
+        if doc_id in classes.get(own, ())
+        else (doc_id, len(own), doc_id, 0)
+        for doc_id, own in sets
+    ]
+    return pairs, members
+
+
 def families(seed, count):
     """Chains of small edits, of all lengths, that often share an opening passage."""
     chance, made = random.Random(seed), []
@@ -90,6 +114,20 @@ def test_odd_rows(spark):
     assert_same_rows(similarity_groups(texts(spark, rows)), expected)
 
 
+@pytest.mark.usefixtures("large_table_plans")
+def test_pairs_and_link_counts_equal_those_from_all_pairs(spark):
+    rows = families(4, 200) + [(6000 + n, prose(2, 40)) for n in range(150)]
+    rows += [(7000 + n, f"{prose(2, 40)} end{n % 60}") for n in range(90)]
+    rows += [*ODD_TEXTS, (8, "ONE"), (21, prose(20, 30)), (21, prose(20, 30) + " more")]
+    rows += [(30, " ".join("abcdefghijklmn")), (31, " ".join("abcdefghijkl"))]
+    pairs, members = pairs_by_hand(rows, 5, 0.8)
+    assert (30, 31, 0.8) in pairs and (6149, 36, 6000, 239) in members
+
+    found = similar_pairs(texts(spark, rows), block_bytes=200_000, tile_weight=3000)
+    assert_same_rows(found.pairs, pairs)
+    assert_same_rows(found.members, members)
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [*ODD_TEXTS[:-1], (8, "ONE"), (9, prose(5, 80) + " more"), (2, "zz")]
     kept = drop_near_duplicates(texts(spark, rows))
@@ -99,6 +137,7 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_no_rows(spark):
     assert drop_near_duplicates(texts(spark, [])).count() == 0
+    assert [table.count() for table in similar_pairs(texts(spark, []))] == [0, 0]
 
 
 @given(*[st.sets(st.integers(0, 300), min_size=1)] * 2, st.integers(1, 3))
