@@ -2,7 +2,8 @@
 
 The distinct words of a few megabytes of text are merged together. Their symbols lie in one flat
 array, the rank of each adjacent pair is found by binary search over the sorted pair keys, and in
-each merge step every word joins its lowest-ranked pair. Finished words leave the array.
+each merge step every word joins its lowest-ranked pair. Finished words leave the array. A very
+long word joins many pairs in a step, where they lie too far apart to affect each other.
 """
 
 import json
@@ -119,6 +120,7 @@ class MergeTable:
         order = np.argsort(keys)
         self._keys = np.append(keys[order], np.iinfo(np.int64).max)
         self._ranks = np.append(order, _NO_MERGE).astype(np.int32)
+        self._longest_token = max(map(len, ids))
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of some non-empty binary words."""
@@ -140,7 +142,11 @@ class MergeTable:
             done_symbols.append(symbols[done])
             done_owners.append(owners[done])
 
-            joined = _without_overlaps(np.flatnonzero((ranks == lowest) & stays))
+            # A shorter word is all within reach of each of its pairs.
+            if lengths.max() > 2 * self._longest_token:
+                lowest = self._lowest_within_reach(ranks, owners, starts)
+            due = np.flatnonzero((ranks == lowest) & (ranks != _NO_MERGE))
+            joined = _without_overlaps(due, ranks)
             symbols[joined] = self._merged[ranks[joined]]
             stays[joined + 1] = False
             ranks[joined] = ranks[joined - 1] = -1
@@ -154,6 +160,21 @@ class MergeTable:
         in_order = np.concatenate(done_symbols)[np.argsort(owners, kind="stable")]
         return pa.ListArray.from_arrays(offsets, in_order)
 
+    def _lowest_within_reach(
+        self, ranks: np.ndarray, owners: np.ndarray, word_starts: np.ndarray
+    ) -> np.ndarray:
+        """For each pair, the lowest rank in its stretch of the word and in the two next to that.
+
+        A stretch is as long as the longest token. No token that begins to form further away can
+        grow up to the pair, so a pair of this rank is joined whatever happens there.
+        """
+        starts = np.union1d(word_starts, np.arange(0, len(ranks), self._longest_token))
+        own = np.minimum.reduceat(ranks, starts)
+        lowest, same_word = own.copy(), owners[starts[1:]] == owners[starts[:-1]]
+        np.minimum(lowest[1:], own[:-1], out=lowest[1:], where=same_word)
+        np.minimum(lowest[:-1], own[1:], out=lowest[:-1], where=same_word)
+        return np.repeat(lowest, np.diff(starts, append=len(ranks)))
+
     def _rank_pairs(self, symbols: np.ndarray, owners: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each given place, if it is a merge within a word."""
         following = np.minimum(at + 1, len(symbols) - 1)
@@ -163,10 +184,13 @@ class MergeTable:
         return np.where(found, self._ranks[places], _NO_MERGE)
 
 
-def _without_overlaps(places: np.ndarray) -> np.ndarray:
-    """Every other place of each run of adjacent ones, so that ``aaa`` merges from the left."""
-    run_starts = np.where(np.diff(places, prepend=-2) > 1, places, 0)
-    return places[(places - np.maximum.accumulate(run_starts)) & 1 == 0]
+def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Every other place of each run of adjacent ones, so that ``aaa`` merges from the left.
+
+    A run waits if its equal pairs begin before it, as it is not yet known where they will start.
+    """
+    run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
+    return places[((places - run_starts) & 1 == 0) & (ranks[run_starts - 1] != ranks[places])]
 
 
 class BytePairCodec:

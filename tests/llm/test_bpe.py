@@ -2,7 +2,10 @@
 
 import json
 import os
+import random
+import string
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from creditcue.llm import bpe
 from creditcue.llm.bpe import ID_TYPE, BytePairCodec, decode_ids, encode_texts
 from tests.llm.corpus import ODD_TEXTS, assert_columns_kept, prose, texts
 from tests.support import assert_same_rows, frame
@@ -52,6 +56,33 @@ def test_odd_rows_and_very_long_words(spark, codecs):
     assert encode_texts(texts(spark, []), codec).count() == 0
 
 
+@pytest.mark.parametrize(
+    "pieces",
+    [
+        list(string.ascii_lowercase),
+        list("雾区的一是在人éжあ"),
+        "inter national ization the re sponsibilities s ing".split(),
+        ["a", "a" * 7, "a" * 301, "o" * 500, "ha" * 150, "h", "in", "t"],
+        ["!", "." * 333, "-" * 700, "=" * 65, "_" * 129, "😂" * 50, "*"],
+    ],
+)
+def test_long_words_equal_the_library(codecs, pieces):
+    (codec, library), chance = codecs, random.Random(0)
+    words = ["".join(chance.choices(pieces, k=chance.randint(1, 400))) for _ in range(12)]
+    expected = [library.encode(word, add_special_tokens=False).ids for word in words]
+    assert [ids.tolist() for ids in codec.encode(words)] == expected
+
+
+def test_merge_steps_hardly_grow_with_the_length_of_a_word(codecs):
+    def steps(length):
+        word = "".join(random.Random(0).choices(string.ascii_lowercase, k=length))
+        with patch.object(bpe, "_without_overlaps", wraps=bpe._without_overlaps) as step:
+            codecs[0].encode([word])
+        return step.call_count
+
+    assert steps(60_000) < 1.5 * steps(3_000)
+
+
 def test_a_byte_level_vocabulary_gives_the_texts_back(spark):
     codec, _ = load("byte_bpe_50k.json")
     decoded = decode_ids(encode_texts(texts(spark, ODD_TEXTS), codec), codec)
