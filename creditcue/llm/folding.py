@@ -27,6 +27,25 @@ class Folder(dict):
         return self[code_point]
 
 
+class AccentKeeper(Folder):
+    """Folds like :class:`Folder`, letter for letter, but leaves the accents on."""
+
+    def words(self, text: str) -> list[str]:
+        """The folded words, whether their accents were typed with the letters or after them."""
+        return super().words(unicodedata.normalize("NFC", text))
+
+    def __missing__(self, code_point: int) -> str:
+        plain, lowered = super().__missing__(code_point), chr(code_point).lower()
+        if len(plain) == len(lowered) == 1 and plain.isalpha() and has_accents(lowered):
+            self[code_point] = lowered
+        return self[code_point]
+
+
+def has_accents(folded: str) -> bool:
+    """Whether :class:`AccentKeeper` left an accent in this text."""
+    return not unicodedata.is_normalized("NFD", folded)
+
+
 def _plain(character: str) -> str:
     category = unicodedata.category(character)
     if category in ("Mn", "Me", "Cf"):

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Set
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditcue.llm.batches import as_bytes, as_strings, slices, with_results
-from creditcue.llm.folding import Folder
+from creditcue.llm.folding import AccentKeeper, Folder, has_accents
 from creditcue.llm.samples import sample_classes
 from creditcue.llm.toxicity import ENGLISH_INSULTS, Lexicon, TermMatcher
 from creditcue.llm.words import shingle_hashes
@@ -68,8 +68,8 @@ def fit_lexicon(
         if len(sizes) < 2:
             return start
         sample = sample.repartition(shuffle_partitions(docs.sparkSession), "text")
-        folder = Folder()
-        folded = {" ".join(folder.words(term)) + "*" * term.endswith("*") for term in start.weights}
+        keeper = AccentKeeper()
+        folded = {" ".join(keeper.words(term)) + "*" * term.endswith("*") for term in start.weights}
         candidates = _candidates(sample, sizes[1] / (sizes[0] + sizes[1]), max_candidates)
         offered = {term: weight for term, weight in candidates.items() if term not in folded}
         terms = [*start.weights, *offered]
@@ -106,12 +106,12 @@ def _candidates(sample: DataFrame, toxic_share: float, limit: int) -> dict[str,
     """The words and stems that are mostly used in toxic texts, each with its weight."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = Folder()
+        folder, keeper = Folder(), AccentKeeper()
         for batch in batches:
             for rows in (batch[part] for part in slices(batch["text"], 4 << 20)):
                 counters = (Counter(), Counter())
                 for text, label in zip(as_strings(rows["text"].to_pylist()), rows["label"]):
-                    counters[label.as_py()].update(_words_and_stems(folder.words(text)))
+                    counters[label.as_py()].update(_terms_of(text, folder, keeper))
                 for label, counter in enumerate(counters):
                     terms = pa.array(list(counter), pa.string())
                     uses = pa.array(list(counter.values()), pa.int64())
@@ -136,10 +136,17 @@ def _candidates(sample: DataFrame, toxic_share: float, limit: int) -> dict[str,
     return dict(best.select("term", share * share).collect())
 
 
-def _words_and_stems(words: Sequence[str]) -> list[str]:
+def _terms_of(text: str, folder: Folder, keeper: AccentKeeper) -> list[str]:
+    """The words and stems of a text without accents, and again with them where they have any."""
+    plain = set(folder.words(text))
+    accented = set() if text.isascii() else set(keeper.words(text)) - plain
+    return [*_words_and_stems(plain), *filter(has_accents, _words_and_stems(accented))]
+
+
+def _words_and_stems(words: Set[str]) -> list[str]:
     """Each distinct word, and its stems. A stem is thus used once for each form of it."""
-    distinct, lengths = set(words), range(_SHORTEST_STEM, _LONGEST_STEM + 1)
-    return [*distinct, *[f"{word[:n]}*" for n in lengths for word in distinct if len(word) >= n]]
+    lengths = range(_SHORTEST_STEM, _LONGEST_STEM + 1)
+    return [*words, *[f"{word[:n]}*" for n in lengths for word in words if len(word) >= n]]
 
 
 def _find_hits(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> _Hits:

@@ -4,23 +4,25 @@ Texts and terms are folded alike (:mod:`~creditcue.llm.folding`), and one Aho-Co
 finds all terms and all exception phrases in a single pass, however many there are.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
 from pyspark.sql import DataFrame
 
 from creditcue.llm.batches import as_strings, with_results
-from creditcue.llm.folding import Folder
+from creditcue.llm.folding import AccentKeeper, Folder
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """Weighted terms, and the phrases inside which they are harmless.
 
-    A term is a word or a phrase. If it ends in ``*``, its last word may go on. A text's density is
-    the weight of its terms over ``padding_words`` plus its own words, so one word weighs little
-    even in a short text. The score is one half at a density of ``threshold``.
+    A term is a word or a phrase. If it ends in ``*``, its last word may go on. Written without
+    accents it matches with any, and otherwise only with its own, as ``año`` is not ``ano``.
+
+    A text's density is the weight of its terms over ``padding_words`` plus its own words, so one
+    word weighs little even in a short text. The score is one half at a density of ``threshold``.
     """
 
     weights: Mapping[str, float]
@@ -61,33 +63,51 @@ class TermMatcher:
     """Finds terms in texts, except where they lie inside an exception phrase."""
 
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str] = ()) -> None:
-        self._folder, self._automaton = Folder(), ahocorasick.Automaton()
+        self._folder, self._keeper = Folder(), AccentKeeper()
+        self._automaton = ahocorasick.Automaton()
         entries = {term: term for term in terms} | dict.fromkeys(exceptions)
         for phrase, term in entries.items():
             if words := self._folder.words(phrase):
-                key = f" {' '.join(words)}{'' if phrase.endswith('*') else ' '}"
-                self._automaton.add_word(key, (len(key), term))
+                end = -1 if phrase.endswith("*") else None
+                key, spelling = _spaced(words)[:end], _spaced(self._keeper.words(phrase))[:end]
+                _, spellings = self._automaton.get(key, (key, {}))
+                self._automaton.add_word(key, (key, spellings | {spelling: term}))
         self._automaton.make_automaton()
 
     def match(self, text: str) -> tuple[int, list[list[str]]]:
         """The number of words, and for each word at which terms start, those terms."""
         words = self._folder.words(text)
         found, excused_until = [], {}
-        for end, (length, term) in self._automaton.iter(f" {' '.join(words)} ") if self else ():
+        for start, end, term in self._spans(text, words) if self else ():
             if term is None:
-                excused_until.update(dict.fromkeys(range(end - length + 1, end), end))
+                excused_until.update(dict.fromkeys(range(start, end), end))
             else:
-                found.append((end - length + 1, end, term))
+                found.append((start, end, term))
         by_start = {}
         for start, end, term in found:
             if end > excused_until.get(start, 0):
                 by_start.setdefault(start, []).append(term)
         return len(words), list(by_start.values())
 
+    def _spans(self, text: str, words: Sequence[str]) -> Iterator[tuple[int, int, str | None]]:
+        """The first and last place of each match, and its term, which is None for an exception."""
+        accented = None
+        for end, (key, spellings) in self._automaton.iter(_spaced(words)):
+            start = end - len(key) + 1
+            for spelling, term in spellings.items():
+                if spelling != key:
+                    accented = accented or _spaced(self._keeper.words(text))
+                if spelling == key or accented.startswith(spelling, start):
+                    yield start, end, term
+
     def __len__(self) -> int:
         return len(self._automaton)
 
 
+def _spaced(words: Sequence[str]) -> str:
+    return f" {' '.join(words)} "
+
+
 def score_toxicity(
     docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS, text_column: str = "text"
 ) -> DataFrame:

@@ -3,10 +3,12 @@
 import random
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from creditcue.llm.folding import Folder
+from creditcue.llm.folding import AccentKeeper, Folder
 from creditcue.llm.lexicon_fitting import fit_lexicon
-from creditcue.llm.toxicity import ENGLISH_INSULTS, Lexicon, score_toxicity
+from creditcue.llm.toxicity import ENGLISH_INSULTS, Lexicon, TermMatcher, score_toxicity
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, assert_columns_kept, prose, texts, with_clashes
 from tests.support import assert_same_rows, frame
 
@@ -30,6 +32,36 @@ def test_numbers_do_not_become_words():
     assert Folder().words("455 $5 a") == ["455", "5", "a"]
 
 
+@given(st.text() | st.text("aeÉßİǆᾳ가1$ ≠\u0301\u0323\u0338\u200b"))
+def test_keeping_accents_moves_no_letter(text):
+    assert [*map(len, AccentKeeper().words(text))] == [*map(len, Folder().words(text))]
+
+
+@pytest.mark.parametrize(
+    ("text", "terms"),
+    [
+        ("ZÖRK5 zo\u0308rk", [["zörk*"], ["zörk*"]]),
+        ("zork zórk", []),
+        ("blat blät blát", [["blat"], ["blat", "blät"], ["blat"]]),
+        ("zörk café, zörk cafe", [["zörk*"]]),
+    ],
+)
+def test_only_a_term_with_accents_needs_them(text, terms):
+    assert TermMatcher(["zörk*", "blat", "blät"], ["zörk café"]).match(text)[1] == terms
+
+
+def test_an_insult_is_learned_apart_from_the_harmless_word_without_its_accent(spark):
+    def document(number):
+        words, stem = prose(number, 60).split(), "vörx" if number % 8 == 0 else "vorx"
+        return " ".join(words + [stem + word for word in words[:3]])
+
+    rows = [(number, document(number)) for number in range(400)]
+    known = [(number, int(number % 8 == 0)) for number in range(300)]
+    lexicon = fit_lexicon(texts(spark, rows), labels(spark, known))
+    held_out = score_toxicity(texts(spark, rows[300:]), lexicon).collect()
+    assert all(row.predicted == (row.doc_id % 8 == 0) for row in held_out)
+
+
 def test_scores_are_weights_over_padded_length(spark):
     cases = {
         "CL0WN, clown": (2, 2),
