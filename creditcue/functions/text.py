@@ -17,7 +17,9 @@ def matches(text: Column, pattern: str) -> Column:
 
 def strip_space(text: Column | str) -> Column:
     """``text`` without any white space, inner white space included."""
-    return F.translate(text, _WHITE_SPACE, "")
+    text = (F.col(text) if isinstance(text, str) else text).cast("string")
+    # Most codes are visible ASCII, and looking at them is cheaper than rebuilding them.
+    return F.when(text.rlike("[^!-~]"), F.translate(text, _WHITE_SPACE, "")).otherwise(text)
 
 
 def to_number(text: Column | str) -> Column:
@@ -25,8 +27,9 @@ def to_number(text: Column | str) -> Column:
 
     A cast alone would also accept ``NaN``, ``1e3`` and ``4d``.
     """
+    bare = F.translate(text, _WHITE_SPACE, "")
     # ``regexp_substr`` would give the same, but evaluates its input twice.
-    return F.get(F.regexp_extract_all(strip_space(text), F.lit(_NUMBER), 0), 0).cast("double")
+    return F.get(F.regexp_extract_all(bare, F.lit(_NUMBER), 0), 0).cast("double")
 
 
 def shorten_number(text: Column) -> Column:

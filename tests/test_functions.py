@@ -27,6 +27,10 @@ def test_strip_space_removes_exactly_the_unicode_white_space(spark):
     assert apply(spark, text.strip_space, values) == [by_hand.strip(characters), "ab", "", None]
 
 
+def test_strip_space_gives_text_for_a_number(spark):
+    assert apply(spark, text.strip_space, [7, None], kind="bigint") == ["7", None]
+
+
 def test_to_number_accepts_plain_decimals_only(spark):
     good = {" 42": 42, "4 2.5\n": 42.5, "-1": -1, "007": 7, "9" * 400: float("inf")}
     bad = [None, "", "NA", "?", "NaN", "Infinity", "1e3", "+1", "1.", ".5", "4d", "0x1", "٤٢"]
