@@ -20,7 +20,7 @@ from creditcue.schema import ACCOUNT, PROFILE_TABLES, RATE_COLUMNS, UNUSED_COLUM
 from creditcue.session import run_concurrently
 from creditcue.sources.extracts import Extracts
 from creditcue.sources.scratch import materialize, output_folder
-from creditcue.sources.store import SnapshotStore, StoredTable
+from creditcue.sources.store import SnapshotStore, StoredTable, in_full_files
 from creditcue.sources.tables import read_table
 from creditcue.timeline import Horizon
 
@@ -138,7 +138,7 @@ def customer_features_backfill(
 
     folder = output_folder(spark, out_dir, "customer_features_backfill")
     table = StoredTable(spark, f"{folder}/customer_features_by_cutoff")
-    return table.write(features, partition_by=["cutoff"])
+    return table.write(in_full_files(features, "cutoff"), partition_by=["cutoff"])
 
 
 def account_label_history(

@@ -21,7 +21,7 @@ from creditcue.plans.features import product_block, product_indicators
 from creditcue.schema import CORE_FLAGS, CORE_PRODUCTS, FLAGS, PRODUCTS, flag_of
 from creditcue.sources.extracts import Extracts
 from creditcue.sources.scratch import materialize, output_folder
-from creditcue.sources.store import SnapshotStore, StoredTable
+from creditcue.sources.store import SnapshotStore, StoredTable, in_full_files
 from creditcue.sources.tables import read_log, read_table
 from creditcue.timeline import Horizon
 
@@ -99,7 +99,7 @@ def product_recency_backfill(
     )
     folder = output_folder(spark, out_dir, "product_recency_backfill")
     table = StoredTable(spark, f"{folder}/product_recency_by_cutoff")
-    return table.write(buckets, partition_by=["cutoff"])
+    return table.write(in_full_files(buckets, "cutoff"), partition_by=["cutoff"])
 
 
 def previous_month_holdings(spark: SparkSession, data_dir: str) -> DataFrame:

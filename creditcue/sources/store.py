@@ -146,6 +146,15 @@ class SnapshotStore:
         return f"{self.root}/{name}/{digest(parameters)}"
 
 
+def in_full_files(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Arrange ``rows`` for a table with these partition columns, so that its files come out large.
+
+    After a shuffle on other columns, every task would write a small file into every folder. Here
+    adaptive execution gives each folder as many tasks as its size needs; without it, nothing moves.
+    """
+    return rows.hint("rebalance", *partition_by)
+
+
 def digest(value: Any) -> str:
     """A short name for a JSON value, which differs whenever the value does."""
     return hashlib.sha256(json.dumps(value, sort_keys=True).encode()).hexdigest()[:20]

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from creditcue.session import local_session
+from creditcue.sources import scratch
 from tests.made_up_bank import odd_tables, write_tables
 from tests.support import plans_of_large_tables
 
@@ -42,6 +43,14 @@ def odd_dir(odd_bank, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_bank, files=3)
 
 
+@pytest.fixture
+def scratch_dir(monkeypatch, tmp_path_factory) -> str:
+    """A folder for the test's scratch tables, in which no other application writes."""
+    folder = str(tmp_path_factory.mktemp("scratch"))
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: folder)
+    return folder
+
+
 @pytest.fixture
 def large_table_plans(spark):
     """Run the test with the plans that large tables get."""

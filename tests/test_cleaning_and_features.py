@@ -12,7 +12,6 @@ from creditcue.operators.checksums import RowCheck, check_rows_kept
 from creditcue.operators.encoding import vectorise
 from creditcue.plans.features import ONE_HOT_GROUPS, RATES
 from creditcue.sources.folders import Location
-from creditcue.sources.scratch import shared_folder
 from creditcue.timeline import Horizon
 from tests import by_hand
 from tests.made_up_bank import write_tables
@@ -75,8 +74,10 @@ def test_a_write_that_loses_rows_is_noticed_from_its_observed_sums(spark, tmp_pa
         check.verify(spark.read.parquet(f"{tmp_path}/rows"))
 
 
-def test_cleaning_scans_the_raw_rows_three_times_and_leaves_no_scratch(spark, odd_dir, tmp_path):
-    scratch = Location(spark, shared_folder(spark))
+def test_cleaning_scans_the_raw_rows_three_times_and_leaves_no_scratch(
+    spark, odd_dir, scratch_dir, tmp_path
+):
+    scratch = Location(spark, scratch_dir)
     before = scratch.children()
     with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}), written_plans() as plans:
         cleaning.clean_profiles(spark, odd_dir, out_dir=str(tmp_path))

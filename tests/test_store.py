@@ -1,6 +1,7 @@
 """Stored results survive reruns and interruptions, and are never served stale."""
 
 import csv
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock, patch
@@ -10,21 +11,54 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditcue.jobs import clicks, encoders, evaluation, history, ingestion, maintenance
+from creditcue.operators import joins
+from creditcue.plans.ingest import ingest
 from creditcue.schema import EXTRACT_TABLES, TABLES
 from creditcue.session import run_concurrently
+from creditcue.sources.extracts import Extracts
 from creditcue.sources.folders import Location
 from creditcue.sources.score_files import ScoreFiles
 from creditcue.sources.scratch import materialize, materialize_stage, shared_folder
-from creditcue.sources.store import StoredTable
+from creditcue.sources.store import SnapshotStore, StoredTable, in_full_files
 from creditcue.timeline import Horizon
 from tests.made_up_bank import write_tables
-from tests.support import assert_same_rows, frame, manifests, records
+from tests.support import assert_same_rows, frame, manifests, records, settings
 
 
 def current(spark, root) -> Path:
     return Path(StoredTable(spark, str(root)).require().path)
 
 
+def files_per_folder(stored) -> Counter:
+    return Counter(Path(file).parent.name for file in stored.inputFiles())
+
+
+def test_only_a_large_folder_is_written_by_several_tasks(spark, tmp_path):
+    month = F.when(F.col("id") % 100 == 0, "quiet").otherwise("busy")
+    rows = spark.range(40_000, numPartitions=8).withColumn("month", month)
+    small_tasks = {
+        "spark.sql.shuffle.partitions": "101",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    }
+    with settings(spark, small_tasks):
+        stored = StoredTable(spark, str(tmp_path)).write(in_full_files(rows, "month"), ["month"])
+    files = files_per_folder(stored)
+    assert files["month=quiet"] == 1 and files["month=busy"] >= 4
+    assert stored.count() == 40_000
+
+
+def test_a_shuffle_on_the_customer_does_not_scatter_the_months(spark, sample_dir, tmp_path):
+    many_tasks = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    }
+    source, store = Extracts(spark, sample_dir), SnapshotStore(spark, str(tmp_path))
+    with settings(spark, many_tasks), patch.object(joins, "BROADCAST_BYTES", -1):
+        stored = ingest(source, store, ["train_profile"])["train_profile"]
+    assert set(files_per_folder(stored).values()) == {1}
+    assert stored.count() == source.read("train_profile").count()
+
+
 def test_a_failed_write_leaves_the_old_table_readable(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.write(spark.range(2))
@@ -59,8 +93,8 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_stage_frees_its_own_scratch_tables_and_no_others(spark):
-    earlier, folder = materialize(spark.range(3)), Location(spark, shared_folder(spark))
+def test_a_stage_frees_its_own_scratch_tables_and_no_others(spark, scratch_dir):
+    earlier, folder = materialize(spark.range(3)), Location(spark, scratch_dir)
     before = set(folder.children())
 
     def build():
