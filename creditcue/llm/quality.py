@@ -17,15 +17,28 @@ from pyspark.sql import functions as F
 from creditcue.llm.batches import with_results
 from creditcue.llm.words import hash_windows, hash_words
 
-# From so many bytes on: the lowest and the highest ratio of compressed to plain size.
+# From so many bytes on: the lowest and the highest ratio of compressed to plain size. They are the
+# 0.2% and 99.8% quantiles of documents labelled good, widened by 0.01. Those end below 64 KB, so
+# the last two lower limits continue their trend, the last one up to texts of some megabytes.
 PROSE_BANDS = (
-    (128, 0.40, 1.10),
-    (256, 0.36, 0.98),
-    (512, 0.32, 0.85),
-    (1024, 0.27, 0.77),
-    (2048, 0.23, 0.72),
-    (8192, 0.19, 0.66),
-    (32768, 0.16, 0.62),
+    (128, 0.496, 0.953),
+    (256, 0.509, 0.787),
+    (384, 0.527, 0.732),
+    (512, 0.514, 0.690),
+    (768, 0.491, 0.642),
+    (1024, 0.476, 0.597),
+    (1536, 0.463, 0.563),
+    (2048, 0.449, 0.546),
+    (3072, 0.440, 0.520),
+    (4096, 0.427, 0.506),
+    (6144, 0.416, 0.483),
+    (8192, 0.409, 0.470),
+    (12288, 0.405, 0.459),
+    (16384, 0.397, 0.450),
+    (24576, 0.392, 0.440),
+    (32768, 0.383, 0.437),
+    (65536, 0.370, 0.437),
+    (131072, 0.320, 0.437),
 )
 
 _SYMBOLS = b"#*$%&|<>"
@@ -116,4 +129,7 @@ def _compress(
     ratios = [len(compressor.compress(text[start : start + size])) / size for start in starts]
     bad = sum(rules.fault(chunk_ratio, size) is not None for chunk_ratio in ratios)
     in_parts = "bad chunks" if bad > rules.max_bad_chunk_share * len(starts) else None
-    return ratio, len(starts), bad, rules.fault(ratio, len(text)) or in_parts
+    as_whole = rules.fault(ratio, len(text))
+    # Where some chunks are prose, the fault lies with the others, even if it shows in the whole.
+    fault = (in_parts or as_whole) if bad < len(starts) else (as_whole or in_parts)
+    return ratio, len(starts), bad, fault

@@ -47,6 +47,14 @@ def test_the_bands_keep_every_good_document(spark, data_dir):
     assert {row.quality for row in judged.where("compression_fault IS NOT NULL").collect()} == {0}
 
 
+def test_the_bands_catch_most_held_out_bad_documents_that_the_counts_pass(spark, sample_root):
+    folder = str(sample_root / "sf0.1")
+    labels = jobs.read_corpus_table(spark, folder, "labels").where("crc32(string(doc_id)) % 5 = 0")
+    judged = jobs.quality_verdicts(spark, folder).where("NOT base_failed").join(labels, "doc_id")
+    outcomes = Counter((row.quality, row.kept) for row in judged.collect())
+    assert outcomes[0, False] > outcomes[0, True] and outcomes[1, True] > 200 * outcomes[1, False]
+
+
 def test_similar_documents(spark, sample_dir):
     rows = jobs.read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     assert_same_rows(jobs.similar_documents(spark, sample_dir), groups_by_hand(rows, 4, 0.85))

@@ -2,6 +2,7 @@
 
 import base64
 import random
+import string
 from collections import Counter
 
 from creditcue.llm.quality import QualityRules, judge_quality
@@ -61,3 +62,15 @@ def test_the_bands_reject_what_the_word_counts_let_through(spark):
         judged.select("doc_id", "base_failed", "compression_fault", "kept"),
         [(n, False, fault, fault is None) for n, fault in enumerate(faults.values())],
     )
+
+
+def test_the_bands_reject_texts_just_outside_the_range_of_prose(spark):
+    # The random words and the repeated passage are made up for the test.
+    chance = random.Random(1)
+    words = ["".join(chance.choices(string.ascii_lowercase, k=5)) for _ in range(400)]
+    rows = [(1, " ".join(words)), (2, f"{prose(1, 300)}\n{prose(1, 80)}"), (3, prose(1, 300))]
+    judged = judge_quality(texts(spark, rows))
+    assert_same_rows(
+        judged.select("doc_id", "base_failed", "kept"),
+        [(1, False, False), (2, False, False), (3, False, True)],
+    )
