@@ -5,9 +5,12 @@ vectors are sparse, one row per term, so a passage meets only the templates that
 it. A file without a notice takes the licence file of its nearest ancestor directory.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditcue.llm.license_passages import Wording, candidate_passages, terms_of
 from creditcue.operators.joins import fits_broadcast, join_lookup
 from creditcue.sources.scratch import materialize, materialize_stage
 
@@ -21,10 +24,6 @@ _LEGAL_WORD = (
     r"(?=[cClLpPrR])(?i:licen[cs]|copyright|rights reserved|permission|redistribut|public domain"
     r"|creative commons|\bcc(?:0|[ -]by))"
 )
-# A line break ends a passage, unless a comment goes on after it.
-_PASSAGE_END = r"\n(?![ \t]*(?:#|//|\*|--|;))"
-_PARAGRAPH_END = r"\n[ \t\r]*\n"
-_TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 # About the norm of a one-line statement, whose cosine counts for less than that of a long text.
 _SHORT_NORM = 5.0
 
@@ -41,11 +40,14 @@ def scan_licenses(
     """For each row its id, ``path``, ``license``, ``similarity``, ``origin`` and ``license_path``.
 
     Paths are separated by ``/`` and start with their repository. ``templates`` has the columns of
-    ``TEMPLATE_SCHEMA``, with any number of texts per licence. A notice is a line or a comment block
-    with a legal word, anywhere in a text of any length; a licence file is also matched whole and by
-    paragraph. Of the matches with a cosine of at least ``threshold``, the closest counts, a full
-    notice outranks a mere mention, and ties go to the name that sorts first. ``origin`` is ``own``
-    or ``inherited``, and ``license_path`` is the file that says so. All four are null if nothing
+    ``TEMPLATE_SCHEMA``, with any number of texts per licence.
+
+    A notice is a line or a comment block, anywhere in a text of any length; a licence file is also
+    matched whole and by paragraph.
+
+    Of the matches with a cosine of at least ``threshold``, the closest counts, a full notice
+    outranks a mere mention, and ties go to the name that sorts first. ``origin`` is ``own`` or
+    ``inherited``, and ``license_path`` is the file that says so. All four are null if nothing
     applies. A licence file that matches nothing is ``NOASSERTION``, and hides the licences above
     it.
 
@@ -54,18 +56,19 @@ def scan_licenses(
     """
     text, path = F.col(text_column).cast("string"), F.col(path_column).cast("string")
     is_license = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
-    # A name of its own, so that the stored rows can be told apart whatever their ids.
-    numbered = files.select(
-        F.monotonically_increasing_id().alias("file"),
-        F.col(id_column).alias("id"),
-        path.alias("path"),
-        is_license.alias("is_license"),
-        _passages(text, is_license).alias("passages"),
-    )
 
     def build() -> DataFrame:
-        stored = materialize(numbered)
-        own = materialize(_own_licenses(stored, templates, threshold))
+        postings, licenses = _index(templates)
+        wording = _wording(postings, licenses, threshold)
+        # A name of its own, so that the stored rows can be told apart whatever their ids.
+        numbered = files.select(
+            F.monotonically_increasing_id().alias("file"),
+            F.col(id_column).alias("id"),
+            path.alias("path"),
+            is_license.alias("is_license"),
+            candidate_passages(text, is_license, wording).alias("passages"),
+        )
+        own = materialize(_own_licenses(materialize(numbered), postings, licenses, threshold))
         found = F.coalesce("own", "inherited")
         origin = F.when(F.col("own").isNotNull(), "own").when(found.isNotNull(), "inherited")
         return _with_inherited(own).select(
@@ -81,26 +84,51 @@ def scan_licenses(
 
 
 def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
-    """For each distinct ``passage`` with a known term, its ``digest``, ``license`` and ``cosine``.
+    """For each distinct ``passage`` with a match, its ``digest``, ``license`` and ``cosine``.
 
     ``rank`` is the lower, the closer and the longer the match.
 
     A term weighs ``(1 + ln count) * ln(1 + licences / licences with it)``. Terms that no template
     has weigh like the rarest, so unrelated text around a few legal words does not match.
+
+    One rare word can make a high cosine, such as the German "mit" on a short line. A match thus
+    needs over a third of the template's terms, or else a legal word in the passage.
     """
+    return _match(passages, *_index(templates))
+
+
+def _weight(licenses: int) -> Column:
+    return (1 + F.log("count")) * F.log1p(licenses / F.coalesce("holders", F.lit(1)))
+
+
+def _index(templates: DataFrame) -> tuple[DataFrame, int]:
+    """The templates' unit vectors with a row for each term, and the number of licences."""
     usable = templates.select("license", "text").dropna().distinct()
     licenses = usable.select("license").distinct().count()
     template_terms = _term_counts(usable, "text", "license")
     holders = template_terms.groupBy("term").agg(F.count_distinct("license").alias("holders"))
-    weight = (1 + F.log("count")) * F.log1p(licenses / F.coalesce("holders", F.lit(1)))
-    unit = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("digest", "license")))
-    postings = materialize(
-        template_terms.join(holders, "term").select(
-            "term", "holders", "license", F.col("digest").alias("template"), unit.alias("unit")
-        )
+    weight, template = _weight(licenses), Window.partitionBy("digest", "license")
+    postings = template_terms.join(holders, "term").select(
+        "term",
+        "holders",
+        "license",
+        F.col("digest").alias("template"),
+        (weight / F.sqrt(F.sum(weight * weight).over(template))).alias("unit"),
+        F.count("*").over(template).alias("n_terms"),
     )
+    return materialize(postings), licenses
+
+
+def _wording(postings: DataFrame, licenses: int, threshold: float) -> Wording:
+    groups = postings.groupBy("holders").agg(F.collect_set("term")).collect()
+    terms = {math.log1p(licenses / holders): terms for holders, terms in groups}
+    return Wording(terms, math.log1p(licenses), threshold)
 
-    terms = materialize(_term_counts(passages.select("passage").distinct(), "passage"))
+
+def _match(passages: DataFrame, postings: DataFrame, licenses: int) -> DataFrame:
+    weight, legal = _weight(licenses), F.col("passage").rlike(_LEGAL_WORD)
+    distinct = passages.select("passage").distinct().withColumn("legal", legal)
+    terms = materialize(_term_counts(distinct, "passage", "legal"))
     options = {"spread_by": ["digest"], "broadcast": fits_broadcast(postings)}
     norms = (
         join_lookup(terms, postings.select("term", "holders").distinct(), ["term"], **options)
@@ -112,8 +140,9 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     return (
         join_lookup(terms, postings, ["term"], **options)
         .where(F.col("license").isNotNull())
-        .groupBy("digest", "license", "template")
-        .agg(F.sum(weight * F.col("unit")).alias("product"))
+        .groupBy("digest", "legal", "license", "template", "n_terms")
+        .agg(F.sum(weight * F.col("unit")).alias("product"), F.count("*").alias("shared"))
+        .where((3 * F.col("shared") > F.col("n_terms")) | F.col("legal"))
         .groupBy("digest")
         .agg(best.alias("best"))
         .join(norms, "digest")
@@ -123,27 +152,22 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
-def _passages(text: Column, is_license: Column) -> Column:
-    notices = F.split(text, _PASSAGE_END)
-    all_parts = F.concat(notices, F.split(text, _PARAGRAPH_END), F.array(text))
-    pieces = F.when(is_license, all_parts).otherwise(notices)
-    return F.array_distinct(F.filter(pieces, lambda piece: piece.rlike(_LEGAL_WORD)))
-
-
 def _digest(text: str) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
 def _term_counts(rows: DataFrame, text: str, *keys: str) -> DataFrame:
-    terms = F.explode(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
+    terms = F.explode(terms_of(text))
     exploded = rows.select(*keys, _digest(text).alias("digest"), text).withColumn("term", terms)
     return exploded.groupBy(*keys, "digest", "term").count()
 
 
-def _own_licenses(files: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
+def _own_licenses(
+    files: DataFrame, postings: DataFrame, licenses: int, threshold: float
+) -> DataFrame:
     """The files with their ``directory`` and ``own`` licence, which sorts best first."""
     passages = files.select("file", F.explode("passages").alias("passage"))
-    matches = materialize(match_templates(passages, templates).where(F.col("cosine") >= threshold))
+    matches = materialize(_match(passages, postings, licenses).where(F.col("cosine") >= threshold))
     keyed = passages.select("file", _digest("passage").alias("digest"))
     small = fits_broadcast(matches)
     best = (

@@ -93,3 +93,12 @@ def test_no_files_and_no_templates(spark):
     assert scan(spark, []).count() == 0
     nothing = frame(spark, TEMPLATE_SCHEMA, [])
     assert_same_rows(scan(spark, [(1, "a.py", MIT)], nothing), [(1, None, None, None)])
+
+
+def test_each_template_is_found_as_the_only_notice_but_a_stray_word_is_not(spark):
+    own = ("Own", "Share this freely, and buy Ann a tea.")
+    templates = [*map(tuple, common_licenses(spark).collect()), own]
+    cases = [*templates, (None, "Komm mit."), (None, "Nd of the.")]
+    files = [(n, None, f"{prose(n, 40)}\n{text}") for n, (_, text) in enumerate(cases)]
+    found = scan(spark, files, frame(spark, TEMPLATE_SCHEMA, templates))
+    assert_same_rows(found.select("doc_id", "license"), enumerate(name for name, _ in cases))
