@@ -3,13 +3,15 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A line break ends a block, unless a comment goes on after it.
 _BLOCK_END = r"\n(?![ \t]*(?:#|//|\*|--|;))"
 _PARAGRAPH_END = r"\n[ \t\r]*\n"
 _TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
+_ANY_TERM = r"[\p{L}0-9]"
+_RUN_STEPS = 16
 
 
 def terms_of(text: Column | str) -> Column:
@@ -58,11 +60,61 @@ class Wording:
 
 
 def candidate_passages(text: Column, is_license: Column, wording: Wording) -> Column:
-    """The distinct passages that may match."""
-    blocks = F.split(text, _BLOCK_END)
-    all_parts = F.concat(blocks, F.split(text, _PARAGRAPH_END), F.array(text))
-    pieces = F.when(is_license, all_parts).otherwise(blocks)
-    return F.filter(F.array_distinct(pieces), wording.may_match)
+    """A struct of the distinct ``passages`` and ``stretches`` of lines that may match.
+
+    Passages are lines, comment blocks, paragraphs and the whole of a licence file. A stretch has
+    any length, and goes on over lines without terms and over single other lines, such as a name.
+    """
+    blocks = F.concat(F.split(text, _BLOCK_END), F.split(text, _PARAGRAPH_END))
+    parts = F.when(is_license, F.concat(blocks, F.array(text))).otherwise(blocks)
+
+    def of_lines(lines: Column) -> Column:
+        def gather(places: Column) -> Column:
+            single = F.transform(places, lambda place: F.get(lines, place))
+            longer = F.filter(F.array_except(parts, lines), wording.may_match)
+            return F.struct(
+                F.array_union(single, longer).alias("passages"),
+                F.array_distinct(_stretches(lines, places)).alias("stretches"),
+            )
+
+        marks = F.transform(lines, lambda line, place: F.when(wording.may_match(line), place))
+        return _once(F.filter(marks, lambda place: place.isNotNull()), gather)
+
+    return _once(F.filter(F.split(text, "\n"), lambda line: line.rlike(_ANY_TERM)), of_lines)
+
+
+def runs_of_lines(stretches: DataFrame) -> DataFrame:
+    """A row for each run of two or more adjacent lines of a ``passage``, with its ``stretch``.
+
+    Runs of up to 16 lines start and end at every line, those of up to 32 at every second, and so
+    on up to the whole passage, so that the work on a long one stays close to linear.
+    """
+    lines, step, start, steps = map(F.col, ("lines", "step", "start", "steps"))
+    count = F.array_size(lines)
+    levels = F.sequence(F.lit(0), F.greatest(F.ceil(F.log2(count / _RUN_STEPS)), F.lit(0)))
+    fewest = F.when(step == 1, 2).otherwise(_RUN_STEPS // 2 + 1)
+    run = F.array_join(F.slice(lines, start + 1, steps * step), "\n")
+    return (
+        stretches.select("stretch", F.split("passage", "\n").alias("lines"))
+        .withColumn("step", F.explode(F.transform(levels, lambda level: (2**level).cast("int"))))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), count - 1, step)))
+        .withColumn("steps", F.explode(F.sequence(fewest, F.lit(_RUN_STEPS))))
+        .where(start + (steps - 1) * step < count)
+        .select("stretch", run.alias("passage"))
+    )
+
+
+def _stretches(lines: Column, places: Column) -> Column:
+    def borders(side: int) -> Column:
+        def is_border(place: Column, i: Column) -> Column:
+            return F.coalesce(F.abs(F.get(places, i + side) - place) > 2, F.lit(True))
+
+        return F.filter(places, is_border)
+
+    def joined(first: Column, last: Column) -> Column:
+        return F.when(last > first, F.array_join(F.slice(lines, first + 1, last - first + 1), "\n"))
+
+    return F.filter(F.zip_with(borders(-1), borders(1), joined), lambda text: text.isNotNull())
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

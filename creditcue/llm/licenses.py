@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditcue.llm.license_passages import Wording, candidate_passages, terms_of
+from creditcue.llm.license_passages import Wording, candidate_passages, runs_of_lines, terms_of
 from creditcue.operators.joins import fits_broadcast, join_lookup
 from creditcue.sources.scratch import materialize, materialize_stage
 
@@ -42,8 +42,8 @@ def scan_licenses(
     Paths are separated by ``/`` and start with their repository. ``templates`` has the columns of
     ``TEMPLATE_SCHEMA``, with any number of texts per licence.
 
-    A notice is a line or a comment block, anywhere in a text of any length; a licence file is also
-    matched whole and by paragraph.
+    A notice is a line, a comment block, a paragraph or a run of adjacent lines, anywhere in a text
+    of any length and in any file; a licence file is also matched whole.
 
     Of the matches with a cosine of at least ``threshold``, the closest counts, a full notice
     outranks a mere mention, and ties go to the name that sorts first. ``origin`` is ``own`` or
@@ -66,7 +66,7 @@ def scan_licenses(
             F.col(id_column).alias("id"),
             path.alias("path"),
             is_license.alias("is_license"),
-            candidate_passages(text, is_license, wording).alias("passages"),
+            candidate_passages(text, is_license, wording).alias("candidates"),
         )
         own = materialize(_own_licenses(materialize(numbered), postings, licenses, threshold))
         found = F.coalesce("own", "inherited")
@@ -94,7 +94,7 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     One rare word can make a high cosine, such as the German "mit" on a short line. A match thus
     needs over a third of the template's terms, or else a legal word in the passage.
     """
-    return _match(passages, *_index(templates))
+    return _match(passages, *_index(templates)).drop("norm")
 
 
 def _weight(licenses: int) -> Column:
@@ -148,7 +148,7 @@ def _match(passages: DataFrame, postings: DataFrame, licenses: int) -> DataFrame
         .join(norms, "digest")
         .withColumn("cosine", F.round(-F.col("best.rank") / F.col("norm"), 6))
         .withColumn("rank", F.round(F.col("best.rank") / F.hypot("norm", _SHORT_NORM), 6))
-        .select("digest", "rank", "best.license", "cosine")
+        .select("digest", "rank", "best.license", "cosine", "norm")
     )
 
 
@@ -166,12 +166,34 @@ def _own_licenses(
     files: DataFrame, postings: DataFrame, licenses: int, threshold: float
 ) -> DataFrame:
     """The files with their ``directory`` and ``own`` licence, which sorts best first."""
-    passages = files.select("file", F.explode("passages").alias("passage"))
-    matches = materialize(_match(passages, postings, licenses).where(F.col("cosine") >= threshold))
-    keyed = passages.select("file", _digest("passage").alias("digest"))
+    passages = files.select("file", F.explode("candidates.passages").alias("passage"))
+    stretches = files.select("file", F.explode("candidates.stretches").alias("passage"))
+    runs = materialize(
+        runs_of_lines(stretches.select(_digest("passage").alias("stretch"), "passage").distinct())
+    )
+    scored = _match(passages.select("passage").union(runs.select("passage")), postings, licenses)
+    close = materialize(scored.where(F.col("cosine") >= threshold))
+    # A stretch counts as the run that a template explains most of. The closest run would not do:
+    # two clauses of a three-clause notice are the whole of another licence.
+    explained = F.round(-F.col("norm") * F.col("cosine") ** 2, 6).alias("explained")
+    keyed_runs = runs.select("stretch", _digest("passage").alias("digest"))
+    options = {"spread_by": ["stretch"], "broadcast": fits_broadcast(close)}
+    fullest = (
+        join_lookup(keyed_runs, close, ["digest"], **options)
+        .where(F.col("license").isNotNull())
+        .groupBy("stretch")
+        .agg(F.min(F.struct(explained, "rank", "license", "cosine")).alias("best"))
+        .select("stretch", "best.rank", "best.license", "best.cosine", F.lit(True))
+    )
+    matches = materialize(close.drop("norm").withColumn("in_runs", F.lit(False)).union(fullest))
+    keyed = (
+        passages.withColumn("in_runs", F.lit(False))
+        .union(stretches.withColumn("in_runs", F.lit(True)))
+        .select("file", _digest("passage").alias("digest"), "in_runs")
+    )
     small = fits_broadcast(matches)
     best = (
-        join_lookup(keyed, matches, ["digest"], spread_by=["file"], broadcast=small)
+        join_lookup(keyed, matches, ["digest", "in_runs"], spread_by=["file"], broadcast=small)
         .where(F.col("license").isNotNull())
         .groupBy("file")
         .agg(F.min(F.struct("rank", "license", "cosine")).alias("best"))

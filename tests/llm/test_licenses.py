@@ -102,3 +102,25 @@ def test_each_template_is_found_as_the_only_notice_but_a_stray_word_is_not(spark
     files = [(n, None, f"{prose(n, 40)}\n{text}") for n, (_, text) in enumerate(cases)]
     found = scan(spark, files, frame(spark, TEMPLATE_SCHEMA, templates))
     assert_same_rows(found.select("doc_id", "license"), enumerate(name for name, _ in cases))
+
+
+def test_wrapped_notices_are_scored_whole_without_comment_marks(spark):
+    around = prose(1, 400)
+    layouts = ['"""{}\n"""\n' + around, around + "\n<!--\n{}\n-->\n" + around, around + "\n\n{}\n"]
+    cases = [
+        (name, layout.format(textwrap.fill(notice, width, break_long_words=False)))
+        for name, notice in NOTICES.items()
+        for width in (20, 72, 80)
+        for layout in layouts
+    ]
+    files = frame(spark, FILES, [(n, f"r/{n}.py", text) for n, (_, text) in enumerate(cases)])
+    found = scan_licenses(files, common_licenses(spark)).select("doc_id", "license", "similarity")
+    assert_same_rows(found, [(n, name, 1.0) for n, (name, _) in enumerate(cases)])
+
+
+def test_a_reworded_third_clause_in_its_own_paragraph_still_counts(spark):
+    # The holder is made up for the test.
+    notice = NOTICES["BSD-3-Clause"].replace("the copyright holder", "Acme Widgets")
+    header = "\n\n".join(textwrap.fill(clause, 72) for clause in re.split(r"(?<=[.:]) ", notice))
+    found = scan(spark, [(1, "a.c", f"/*\n{header}\n*/\n{prose(1, 400)}")])
+    assert_same_rows(found, [(1, "BSD-3-Clause", "own", "a.c")])
