@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditcue.llm.batches import as_bytes, as_strings, slices, with_results
@@ -16,6 +16,7 @@ from creditcue.llm.folding import AccentKeeper, Folder, has_accents
 from creditcue.llm.samples import sample_classes
 from creditcue.llm.toxicity import ENGLISH_INSULTS, Lexicon, TermMatcher
 from creditcue.llm.words import shingle_hashes
+from creditcue.operators.joins import fits_broadcast
 from creditcue.session import shuffle_partitions
 from creditcue.sources.scratch import materialize, scratch_scope
 
@@ -57,13 +58,8 @@ def fit_lexicon(
     known = labels.where(label.isin(0, 1)).select(id_column, label.cast("int")).toDF("id", "label")
     bound = F.when(F.col("label") == 1, max_toxic).otherwise(max_clean)
     with scratch_scope():
-        labelled = (
-            docs.select(F.col(id_column).alias("id"), as_bytes(text_column).alias("text"))
-            .join(F.broadcast(sample_classes(known, "label", ["id"], bound)), "id")
-            .groupBy("id")
-            .agg(F.max("text").alias("text"), F.max("label").alias("label"))
-        )
-        sample = materialize(_thin_out_copies(labelled))
+        texts = docs.select(F.col(id_column).alias("id"), as_bytes(text_column).alias("text"))
+        sample = materialize(_sample_without_copies(texts, known, bound))
         sizes = dict(sample.groupBy("label").agg(F.sum(F.length("text") + 1)).collect())
         if len(sizes) < 2:
             return start
@@ -92,14 +88,30 @@ class _Hits:
     term: np.ndarray
 
 
-def _thin_out_copies(labelled: DataFrame) -> DataFrame:
-    """One text per label and smallest shingle hash, which all copies and most near copies share."""
+def _sample_without_copies(texts: DataFrame, known: DataFrame, bound: Column) -> DataFrame:
+    """At most ``bound`` texts per label, drawn after copies are collapsed.
+
+    One text stands for each smallest shingle hash, which all copies and most near copies share.
+    Only the texts that are drawn are shuffled.
+    """
 
     def smallest_hashes(texts: list[bytes]) -> list[Sequence]:
         return [[shingle_hashes(text, _SHINGLE_WIDTH)[:1].tobytes() for text in texts]]
 
-    marked = with_results(labelled, ["text"], smallest_hashes, "family binary")
-    return marked.groupBy("family", "label").agg(F.max("text").alias("text")).drop("family")
+    labels = materialize(known.groupBy("id").agg(F.max("label").alias("label")))
+    if fits_broadcast(labels):
+        texts = texts.join(F.broadcast(labels), "id", "left_semi")
+    texts = texts.withColumn("digest", F.xxhash64("text"))
+    families = materialize(
+        with_results(texts, ["text"], smallest_hashes, "family binary")
+        .select("id", "family", "digest")
+        .distinct()
+        .join(labels, "id")
+        .groupBy("family", "label")
+        .agg(F.min("digest").alias("digest"))
+    )
+    drawn = sample_classes(families, "label", ["digest"], bound)
+    return texts.join(F.broadcast(drawn), "digest").select("label", "text").distinct()
 
 
 def _candidates(sample: DataFrame, toxic_share: float, limit: int) -> dict[str, float]:

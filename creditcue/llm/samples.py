@@ -15,13 +15,14 @@ def sample_classes(
     """At most ``per_class`` distinct values of ``columns`` for each non-null ``label``.
 
     A seeded hash first thins each class to about twice the bound, so that only a bounded number of
-    rows meets in one task, however large the class is.
+    rows meets in one task, however large the class is. Copies count once towards a class's size.
     """
     labelled = rows.where(F.col(label).isNotNull()).select(label, *columns)
-    sizes = materialize(labelled.groupBy(label).agg(F.count("*").alias("_class_size")))
+    digest = F.xxhash64(F.lit(seed), *columns)
+    sizes = materialize(labelled.groupBy(label).agg(F.count_distinct(digest).alias("_class_size")))
     small = fits_broadcast(sizes)
     sized = join_lookup(labelled, sizes, [label], spread_by=columns, broadcast=small)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / 2.0**53
+    draw = F.shiftrightunsigned(digest, 11) / 2.0**53
     thinned = sized.where(draw * F.col("_class_size") < 2 * per_class).select(label, *columns)
     place = F.row_number().over(Window.partitionBy(label).orderBy(draw, *columns))
     ranked = thinned.distinct().withColumn("_place", place)

@@ -88,3 +88,9 @@ def test_the_model_and_its_sample_are_bounded(spark):
     sample = sample_classes(rows, "rare", ["id"], 40)
     assert_same_rows(sample.groupBy("rare").count(), [(True, 3), (False, 40)])
     assert_same_rows(sample_classes(rows.repartition(5), "rare", ["id"], 40), sample)
+
+
+def test_copies_do_not_shrink_the_sample(spark):
+    rows = spark.range(10_000).selectExpr("id % 2 AS lang", "least(id, 6 + id % 2 * 400) AS text")
+    sample = sample_classes(rows, "lang", ["text"], 40)
+    assert_same_rows(sample.groupBy("lang").count(), [(0, 4), (1, 40)])

@@ -123,3 +123,10 @@ def test_without_both_classes_the_starting_lexicon_stays(spark, known):
 def test_labelled_texts_without_words_teach_nothing(spark):
     lexicon = fit_lexicon(texts(spark, ODD_TEXTS[:4]), labels(spark, [(1, 1), (3, 0)]), LEXICON)
     assert lexicon == LEXICON
+
+
+def test_copies_and_near_copies_do_not_crowd_out_other_toxic_texts(spark):
+    rows = [(n, prose(n, 60) + " vorx" * (n < 15)) for n in range(100)]
+    rows += [(n, prose(100, 200) + f" n{n}" * (n % 2)) for n in range(100, 1_100)]
+    known = [(n, int(not 15 <= n < 100)) for n, _ in rows]
+    assert "vorx" in fit_lexicon(texts(spark, rows), labels(spark, known), max_toxic=20).weights
