@@ -3,7 +3,7 @@
 import pytest
 
 from creditcue.operators import grouping, imputation
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan
 
 pytestmark = pytest.mark.usefixtures("large_table_plans", "small_tasks")
 
@@ -20,3 +20,10 @@ def test_values_are_counted_only_where_a_group_has_a_gap(spark):
     rows = frame(spark, schema, [(n, *cell) for n, cell in enumerate(cells)])
     counts = imputation._count_beside_gaps(rows, ["key"], ["full", "code"], None)
     assert_same_rows(counts, [(1, "code", value, 1) for value in ("x", None, "\x02", "")])
+
+
+def test_only_rows_with_a_gap_are_joined_to_the_modes(spark):
+    rows = frame(spark, "row_id int, key int, code string", [(1, None, "x"), (2, None, None)])
+    filled = imputation.fit_group_modes(rows, ["key"], ["code"]).fill_from_groups(rows)
+    assert "Union" in physical_plan(filled).partition("Join")[0]
+    assert_same_rows(filled, [(1, None, "x"), (2, None, "x")])
