@@ -2,7 +2,7 @@
 
 import pytest
 
-from creditcue.operators import grouping, imputation
+from creditcue.operators import grouping, imputation, panel
 from tests.support import assert_same_rows, frame, physical_plan
 
 pytestmark = pytest.mark.usefixtures("large_table_plans", "small_tasks")
@@ -27,3 +27,17 @@ def test_only_rows_with_a_gap_are_joined_to_the_modes(spark):
     filled = imputation.fit_group_modes(rows, ["key"], ["code"]).fill_from_groups(rows)
     assert "Union" in physical_plan(filled).partition("Join")[0]
     assert_same_rows(filled, [(1, None, "x"), (2, None, "x")])
+
+
+@pytest.mark.parametrize("words", [1, panel._MARK_WORDS])
+def test_the_history_of_current_keys_is_not_shuffled(spark, monkeypatch, words):
+    monkeypatch.setattr(panel, "_MARK_WORDS", words)
+    cells = [(key, month) for key in range(40) for month in range(9 if key % 10 else 4)]
+    cells += [(None, 2)] * 200 + [(77, None)]
+    rows = frame(spark, "id int, key int, month int", [(n, *cell) for n, cell in enumerate(cells)])
+    kept = panel._possibly_latest(rows, grouping.Grouping.of(rows, ["key"]), "month")
+    assert kept.where("key is not null").count() < 120
+    assert_same_rows(
+        panel.latest_snapshots(rows, ["key"], ["month", "id"]),
+        panel.latest_rows(rows, ["key"], ["month", "id"]),
+    )
