@@ -13,7 +13,7 @@ from creditcue.jobs.inputs import read_labelled, read_profiles, read_with_purcha
 from creditcue.operators.counting import CATEGORY
 from creditcue.operators.encoding import vectorise
 from creditcue.operators.imputation import count_gaps
-from creditcue.operators.panel import attach_purchases, latest_rows, stack_splits
+from creditcue.operators.panel import attach_purchases, latest_snapshots, stack_splits
 from creditcue.plans.cleaning import BIN_COUNTS, ROW_KEYS, ProfileCleaner
 from creditcue.plans.features import Layout, account_block, account_vocabulary, customer_block
 from creditcue.schema import ACCOUNT, PROFILE_TABLES, RATE_COLUMNS, UNUSED_COLUMNS
@@ -59,7 +59,7 @@ def account_features(
         cleaner, latest, counts = run_concurrently(
             spark,
             lambda: ProfileCleaner.fit(raw, bin_counts),
-            lambda: materialize(latest_rows(window, ACCOUNT, ["period", "row_id"])),
+            lambda: materialize(latest_snapshots(window, ACCOUNT, ["period", "row_id"])),
             lambda: materialize(_raw_outcomes(window.where(horizon.before_cutoff()), labels)),
         )
         return account_block(cleaner.clean(latest), _rates(cleaner.clean_codes(counts)))

@@ -2,8 +2,9 @@
 
 import pytest
 
+from creditcue.catalog import all_jobs
 from creditcue.operators import grouping, imputation, panel
-from tests.support import assert_same_rows, frame, physical_plan
+from tests.support import assert_same_rows, frame, physical_plan, written_plans
 
 pytestmark = pytest.mark.usefixtures("large_table_plans", "small_tasks")
 
@@ -41,3 +42,16 @@ def test_the_history_of_current_keys_is_not_shuffled(spark, monkeypatch, words):
         panel.latest_snapshots(rows, ["key"], ["month", "id"]),
         panel.latest_rows(rows, ["key"], ["month", "id"]),
     )
+
+
+def test_account_features_rest_on_the_latest_rows_of_a_thinned_history(spark, odd_dir, odd_bank):
+    with written_plans() as plans:
+        accounts = all_jobs()["account_features"](spark, odd_dir)
+    assert any("_marks" in plan and "SortAggregate" in plan for plan in plans)
+    in_order = sorted(odd_bank["train_profile"], key=lambda row: (row["period"], row["row_id"]))
+    latest = {
+        (row["customer_id"], row["open_date"]): (row["row_id"],)
+        for row in in_order
+        if "2015-01" <= row["period"] <= "2016-03"
+    }
+    assert_same_rows(accounts.select("source_row_id"), latest.values())
