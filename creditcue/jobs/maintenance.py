@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from creditcue.functions.months import first_day, months_since, period_of
 from creditcue.functions.text import recode
 from creditcue.jobs.inputs import read_profiles
+from creditcue.operators.grouping import Grouping
 from creditcue.operators.imputation import fill_constants
 from creditcue.operators.ordering import running_totals
 from creditcue.operators.panel import latest_rows, upsert
@@ -74,7 +75,10 @@ def dedupe_snapshots(
 ) -> DataFrame:
     """Store the panel with only the last delivered version of every account-month."""
     profile = read_table(spark, data_dir, "train_profile")
-    winners = latest_rows(profile, ACCOUNT_MONTH, ["row_id"], F.count("*").alias("n_versions"))
+    n_versions = F.count("*").alias("n_versions")
+    winners = Grouping.of(profile, ACCOUNT_MONTH).aggregate(
+        profile, lambda rows: latest_rows(rows, ACCOUNT_MONTH, ["row_id"], n_versions)
+    )
     table = StoredTable(spark, f"{output_folder(spark, out_dir, 'dedupe_snapshots')}/snapshots")
     return table.write(winners).select(
         *ACCOUNT_MONTH, "row_id", "relation_type", "segment", "activity_index", "n_versions"

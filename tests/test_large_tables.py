@@ -2,9 +2,9 @@
 
 import pytest
 
-from creditcue.catalog import all_jobs
+from creditcue.catalog import all_jobs, sql_statements
 from creditcue.operators import grouping, imputation, panel
-from tests.support import assert_same_rows, frame, physical_plan, written_plans
+from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, written_plans
 
 pytestmark = pytest.mark.usefixtures("large_table_plans", "small_tasks")
 
@@ -55,3 +55,17 @@ def test_account_features_rest_on_the_latest_rows_of_a_thinned_history(spark, od
         if "2015-01" <= row["period"] <= "2016-03"
     }
     assert_same_rows(accounts.select("source_row_id"), latest.values())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dedupe_snapshots",
+    ],
+)
+def test_keys_are_dealt_to_as_many_tasks_as_the_rows_need(spark, odd_dir, name):
+    with written_plans() as plans:
+        result = all_jobs()[name](spark, odd_dir)
+    exchanges = "".join([*plans, physical_plan(result)]).splitlines()
+    assert any("customer_id" in line and "REPARTITION_BY_NUM" in line for line in exchanges)
+    assert_matches_sql(result, odd_dir, sql_statements()[name])
