@@ -9,7 +9,7 @@ from creditcue.jobs.inputs import read_profiles
 from creditcue.operators.grouping import Grouping
 from creditcue.operators.imputation import fill_constants
 from creditcue.operators.ordering import running_totals
-from creditcue.operators.panel import latest_rows, upsert
+from creditcue.operators.panel import latest_rows, latest_snapshots, upsert
 from creditcue.operators.recency import last_held
 from creditcue.schema import ACCOUNT, ACCOUNT_MONTH, CORE_FLAGS, LOG_TABLES
 from creditcue.session import run_concurrently
@@ -30,7 +30,8 @@ def upsert_latest_accounts(
     profiles = read_profiles(spark, data_dir)
 
     def latest(split: str) -> DataFrame:
-        return latest_rows(profiles.where(F.col("split") == split), ACCOUNT, ["period", "row_id"])
+        snapshots = profiles.where(F.col("split") == split)
+        return latest_snapshots(snapshots, ACCOUNT, ["period", "row_id"])
 
     folder = output_folder(spark, out_dir, "upsert_latest_accounts")
     table = StoredTable(spark, f"{folder}/accounts")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditcue.functions.text import strip_space
-from creditcue.operators.grouping import Grouping
+from creditcue.operators.grouping import Grouping, deal, tasks_for
 from creditcue.sources.scratch import materialize
 
 # The most rows that the broadcast marks of departed keys can have; each holds 64 of them.
@@ -88,6 +88,7 @@ def upsert(
     both = stored.withColumn("_preferred", F.lit(not on_tie)).unionByName(
         incoming.withColumn("_preferred", F.lit(on_tie))
     )
+    both = deal(both, tasks_for(stored), *keys)
     merged = latest_rows(both, keys, [version, "_preferred"], F.count("*").alias("_sides"))
     outcome = (
         F.when(F.col("_preferred") != on_tie, "kept")

@@ -61,6 +61,7 @@ def test_account_features_rest_on_the_latest_rows_of_a_thinned_history(spark, od
     "name",
     [
         "dedupe_snapshots",
+        "upsert_latest_accounts",
     ],
 )
 def test_keys_are_dealt_to_as_many_tasks_as_the_rows_need(spark, odd_dir, name):
