@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from creditcue.functions.months import calendar_months, first_day, period_of, recency_bucket
 from creditcue.functions.outcomes import is_purchase, rate_or_zero
-from creditcue.jobs.inputs import read_labelled, read_profiles, read_with_purchases
+from creditcue.jobs.inputs import read_labelled, read_profiles
 from creditcue.operators.counting import CATEGORY
 from creditcue.operators.encoding import vectorise
+from creditcue.operators.grouping import Grouping, deal
 from creditcue.operators.imputation import count_gaps
 from creditcue.operators.panel import attach_purchases, latest_snapshots, stack_splits
 from creditcue.plans.cleaning import BIN_COUNTS, ROW_KEYS, ProfileCleaner
@@ -145,12 +146,15 @@ def account_label_history(
     spark: SparkSession, data_dir: str, *, horizon: Horizon = Horizon()
 ) -> DataFrame:
     """Per account: in how many months before the cutoff it bought, and how recently."""
-    monthly = (
-        read_with_purchases(spark, data_dir)
-        .where(horizon.through_cutoff())
-        .groupBy(*ACCOUNT, "period")
-        .agg(F.max("label").alias("label"))
-    )
+    window = read_table(spark, data_dir, "train_profile").where(horizon.through_cutoff())
+    labels = read_table(spark, data_dir, "train_label")
+    accounts = Grouping.of(window, ACCOUNT)
+    rows = attach_purchases(*[deal(side, accounts.tasks, "row_id") for side in (window, labels)])
+    return accounts.aggregate(rows, lambda part: _label_history(part, horizon))
+
+
+def _label_history(rows: DataFrame, horizon: Horizon) -> DataFrame:
+    monthly = rows.groupBy(*ACCOUNT, "period").agg(F.max("label").alias("label"))
     bought_in = F.when(horizon.before_cutoff() & is_purchase(), first_day(F.col("period")))
     gap = calendar_months(F.max(bought_in), first_day(F.lit(horizon.cutoff)))
     return monthly.groupBy(*ACCOUNT).agg(

@@ -61,6 +61,7 @@ def test_account_features_rest_on_the_latest_rows_of_a_thinned_history(spark, od
     "name",
     [
         "dedupe_snapshots",
+        "account_label_history",
         "upsert_latest_accounts",
     ],
 )
