@@ -30,9 +30,14 @@ def log_loss() -> Column:
     return -F.log(F.when(is_purchase(), score).otherwise(1 - score))
 
 
+def cells_equal(columns: Sequence[str], value: int) -> Column:
+    """How many of a row's ``columns`` equal ``value``."""
+    return sum(F.col(name).eqNullSafe(value).cast("int") for name in columns)
+
+
 def count_cells(columns: Sequence[str], value: int) -> Column:
     """The aggregate that counts how many cells of ``columns`` equal ``value``."""
-    return F.zeroifnull(F.sum(sum(F.col(name).eqNullSafe(value).cast("int") for name in columns)))
+    return F.zeroifnull(F.sum(cells_equal(columns, value)))
 
 
 def rate_or_zero(part: Column | str, whole: Column | str) -> Column:

@@ -11,8 +11,11 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,12 @@ from creditcue.sources.scratch import scratch_scope
 MANIFEST = "_manifest.json"
 _COMPLETE = "_COMPLETE"
 _VERSION_NAME = re.compile(r"v([0-9]{8})-[0-9a-f]{8}")
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# A task that meets more folders than this sorts the rest of its rows.
+_MAX_OPEN_FILES = 64
+# Writes that run side by side share the setting, and the last of them takes it back.
+_unsorted_writes: Counter[SparkSession] = Counter()
+_SETTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -155,6 +164,28 @@ def in_full_files(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
+@contextmanager
+def open_file_per_folder(spark: SparkSession) -> Iterator[None]:
+    """Let the block's writing tasks keep a file open per folder, unless the session says how many.
+
+    Otherwise each task sorts its whole split by folder, uncompressed, before it writes a row.
+    """
+    with _SETTING:
+        ours = spark in _unsorted_writes or spark.conf.get(_OPEN_FILES, None) is None
+        if ours:
+            spark.conf.set(_OPEN_FILES, _MAX_OPEN_FILES)
+            _unsorted_writes[spark] += 1
+    try:
+        yield
+    finally:
+        with _SETTING:
+            if ours:
+                _unsorted_writes[spark] -= 1
+                if not _unsorted_writes[spark]:
+                    del _unsorted_writes[spark]
+                    spark.conf.unset(_OPEN_FILES)
+
+
 def digest(value: Any) -> str:
     """A short name for a JSON value, which differs whenever the value does."""
     return hashlib.sha256(json.dumps(value, sort_keys=True).encode()).hexdigest()[:20]

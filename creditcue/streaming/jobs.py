@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditcue.functions.months import period_of
-from creditcue.functions.outcomes import count_cells, has_class, has_score, log_loss, rate_or_zero
+from creditcue.functions.outcomes import cells_equal, has_class, has_score, log_loss, rate_or_zero
 from creditcue.functions.text import strip_space
 from creditcue.operators.boosting import QUICK, Boosting
 from creditcue.operators.counting import click_counts, with_click_rates
+from creditcue.operators.grouping import Grouping
 from creditcue.operators.imputation import GroupModes, fit_group_modes
 from creditcue.operators.panel import latest_rows, strip_columns
 from creditcue.operators.recency import last_held
@@ -55,11 +56,15 @@ def stream_log_ingest(
     train, test = (stream_table(spark, data_dir, name, files_per_batch) for name in LOG_TABLES)
     folder = _stream_folder(spark, out_dir, "stream_log_ingest")
     table = append_stream(clean_logs(train, test, undated_month), folder, partition_by=["period"])
-    return table.groupBy("split", "period").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("customer_id").alias("n_customers"),
-        count_cells(FLAGS, 1).alias("n_held"),
-        count_cells(FLAGS, 0).alias("n_not_held"),
+    keys = ["split", "period", "customer_id"]
+    counts = {"n_held": cells_equal(FLAGS, 1), "n_not_held": cells_equal(FLAGS, 0)}
+    totals = [F.sum(name).alias(name) for name in counts]
+    customers = Grouping.of(table, keys).aggregate(
+        table.withColumns(counts),
+        lambda rows: rows.groupBy(keys).agg(F.count("*").alias("n_rows"), *totals),
+    )
+    return customers.groupBy("split", "period").agg(
+        F.sum("n_rows").alias("n_rows"), F.count("customer_id").alias("n_customers"), *totals
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from creditcue.operators.panel import latest_rows
 from creditcue.sources.folders import Location
-from creditcue.sources.store import StoredTable
+from creditcue.sources.store import StoredTable, open_file_per_folder
 
 BATCH = "_batch"
 
@@ -115,7 +115,8 @@ def append_stream(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     """Append every row of a stream to a Parquet table."""
     spark, path = rows.sparkSession, f"{folder}/table"
     writer = rows.writeStream.format("parquet").option("path", path)
-    run_available(spark, writer.partitionBy(*partition_by), folder)
+    with open_file_per_folder(spark):
+        run_available(spark, writer.partitionBy(*partition_by), folder)
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from creditcue.catalog import all_jobs, sql_statements
 from creditcue.operators import grouping, imputation, panel
+from creditcue.streaming import sinks
 from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, written_plans
 
 pytestmark = pytest.mark.usefixtures("large_table_plans", "small_tasks")
@@ -61,6 +62,7 @@ def test_account_features_rest_on_the_latest_rows_of_a_thinned_history(spark, od
     "name",
     [
         "dedupe_snapshots",
+        "stream_log_ingest",
         "account_label_history",
         "upsert_latest_accounts",
     ],
@@ -71,3 +73,15 @@ def test_keys_are_dealt_to_as_many_tasks_as_the_rows_need(spark, odd_dir, name):
     exchanges = "".join([*plans, physical_plan(result)]).splitlines()
     assert any("customer_id" in line and "REPARTITION_BY_NUM" in line for line in exchanges)
     assert_matches_sql(result, odd_dir, sql_statements()[name])
+
+
+def test_a_stream_writes_its_months_without_sorting_them(spark, odd_dir, monkeypatch):
+    setting, seen, run = "spark.sql.maxConcurrentOutputFileWriters", [], sinks.run_available
+
+    def note_setting(*arguments):
+        seen.append(int(spark.conf.get(setting)))
+        run(*arguments)
+
+    monkeypatch.setattr(sinks, "run_available", note_setting)
+    all_jobs()["stream_log_ingest"](spark, odd_dir)
+    assert seen[0] > 12 and spark.conf.get(setting, None) is None
