@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import asdict
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from creditcue.errors import DataError
 from creditcue.functions.csv_fields import to_index
 from creditcue.functions.outcomes import count_cells
+from creditcue.operators.grouping import Grouping
 from creditcue.operators.imputation import fill_constants
 from creditcue.operators.recency import holdings_by_product
 from creditcue.plans.cleaning import BIN_COUNTS, INDEX_DEFAULTS, ProfileCleaner
 from creditcue.plans.ingest import ingest
-from creditcue.schema import PROFILE_TABLES, flags_among
+from creditcue.schema import CUSTOMER, PROFILE_TABLES, flags_among
 from creditcue.sources import deliveries
 from creditcue.sources.extracts import Extracts, export_as_csv
 from creditcue.sources.scratch import materialize, output_folder, scratch_scope
@@ -120,7 +121,8 @@ def ingest_all_products(
     table = store.table("stacked_log", inputs=inputs)
     window = table.read_or_write(stack, partition_by=["period"]).where(horizon.before_cutoff())
     features = store.table("product_holdings", inputs=inputs, products=flags, **asdict(horizon))
-    return features.read_or_write(lambda: holdings_by_product(window, flags, horizon.cutoff))
+    holdings = partial(holdings_by_product, flags=flags, cutoff=horizon.cutoff)
+    return features.read_or_write(lambda: Grouping.of(window, CUSTOMER).aggregate(window, holdings))
 
 
 def _inventory(name: str, rows: DataFrame) -> DataFrame:

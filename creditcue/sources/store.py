@@ -109,7 +109,8 @@ class StoredTable(VersionedFolder):
         """
 
         def write_files(path: str) -> dict[str, Any]:
-            rows.write.partitionBy(*partition_by).parquet(path)
+            with open_file_per_folder(self.spark):
+                rows.write.partitionBy(*partition_by).parquet(path)
             if check:
                 check(self._scan(path, rows.schema))
             return {"schema": rows.schema.jsonValue()}

@@ -4,6 +4,7 @@ import pytest
 
 from creditcue.catalog import all_jobs, sql_statements
 from creditcue.operators import grouping, imputation, panel
+from creditcue.sources.store import StoredTable
 from creditcue.streaming import sinks
 from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, written_plans
 
@@ -62,6 +63,7 @@ def test_account_features_rest_on_the_latest_rows_of_a_thinned_history(spark, od
     "name",
     [
         "dedupe_snapshots",
+        "ingest_all_products",
         "stream_log_ingest",
         "account_label_history",
         "upsert_latest_accounts",
@@ -85,3 +87,18 @@ def test_a_stream_writes_its_months_without_sorting_them(spark, odd_dir, monkeyp
     monkeypatch.setattr(sinks, "run_available", note_setting)
     all_jobs()["stream_log_ingest"](spark, odd_dir)
     assert seen[0] > 12 and spark.conf.get(setting, None) is None
+
+
+def test_a_table_is_divided_into_folders_without_sorting_it(spark, tmp_path):
+    rows = spark.range(6, numPartitions=1).selectExpr("id", "5 - id as month")
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], type(rows.write).parquet
+
+    def note_setting(*arguments):
+        seen.append(int(spark.conf.get(setting)))
+        write(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(rows.write), "parquet", note_setting)
+        stored = StoredTable(spark, str(tmp_path)).write(rows, ["month"])
+    assert seen[0] > 12 and spark.conf.get(setting, None) is None
+    assert_same_rows(stored, rows)
