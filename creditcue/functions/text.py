@@ -27,9 +27,12 @@ def to_number(text: Column | str) -> Column:
 
     A cast alone would also accept ``NaN``, ``1e3`` and ``4d``.
     """
+    text = (F.col(text) if isinstance(text, str) else text).cast("string")
     bare = F.translate(text, _WHITE_SPACE, "")
     # ``regexp_substr`` would give the same, but evaluates its input twice.
-    return F.get(F.regexp_extract_all(bare, F.lit(_NUMBER), 0), 0).cast("double")
+    number = F.get(F.regexp_extract_all(bare, F.lit(_NUMBER), 0), 0)
+    # Most values are digits after blanks, which the cast reads as they are.
+    return F.when(matches(text, " *[0-9]+"), text).otherwise(number).cast("double")
 
 
 def shorten_number(text: Column) -> Column:

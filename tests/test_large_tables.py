@@ -3,6 +3,7 @@
 import pytest
 
 from creditcue.catalog import all_jobs, sql_statements
+from creditcue.functions.text import to_number
 from creditcue.operators import grouping, imputation, panel
 from creditcue.sources.store import StoredTable
 from creditcue.streaming import sinks
@@ -102,3 +103,11 @@ def test_a_table_is_divided_into_folders_without_sorting_it(spark, tmp_path):
         stored = StoredTable(spark, str(tmp_path)).write(rows, ["month"])
     assert seen[0] > 12 and spark.conf.get(setting, None) is None
     assert_same_rows(stored, rows)
+
+
+def test_padded_digits_are_read_without_rebuilding_the_text(spark):
+    ages = {"  07": 7.0, "1 2": 12.0, "3\n": 3.0, " -1.5": -1.5, "4d": None, " ": None, None: None}
+    rows = frame(spark, "age string", [(text,) for text in ages]).repartition(2)
+    numbers = rows.select("age", to_number("age"))
+    assert "CASE WHEN RLIKE(" in physical_plan(numbers)
+    assert_same_rows(numbers, ages.items())
