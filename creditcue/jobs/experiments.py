@@ -118,7 +118,7 @@ def _prepare(
 ) -> Datasets:
     """Build each horizon's feature tables once, before the trials that share them start."""
     datasets = training_datasets(spark, data_dir, folder, features)
-    map_concurrently(spark, datasets.training_features, horizons)
+    datasets.prepare(horizons)
     return datasets
 
 

@@ -4,10 +4,20 @@ import pytest
 
 from creditcue.catalog import all_jobs, sql_statements
 from creditcue.functions.text import to_number
+from creditcue.jobs.inputs import training_datasets
 from creditcue.operators import grouping, imputation, panel
-from creditcue.sources.store import StoredTable
+from creditcue.plans.datasets import Datasets
+from creditcue.sources.store import SnapshotStore, StoredTable
 from creditcue.streaming import sinks
-from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, written_plans
+from creditcue.timeline import Horizon
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    physical_plan,
+    settings,
+    written_plans,
+)
 
 pytestmark = pytest.mark.usefixtures("large_table_plans", "small_tasks")
 
@@ -111,3 +121,12 @@ def test_padded_digits_are_read_without_rebuilding_the_text(spark):
     numbers = rows.select("age", to_number("age"))
     assert "CASE WHEN RLIKE(" in physical_plan(numbers)
     assert_same_rows(numbers, ages.items())
+
+
+def test_a_later_horizon_builds_on_the_earlier_and_gets_the_same_features(spark, odd_dir, tmp_path):
+    together = training_datasets(spark, odd_dir, f"{tmp_path}/together")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}), written_plans() as plans:
+        together.prepare([Horizon(), Horizon(cutoff="2016-02")])
+    assert any("> 2016-02" in plan for plan in plans)
+    alone = Datasets(together._tables, SnapshotStore(spark, f"{tmp_path}/alone"))
+    assert_same_rows(*[one.training_features(Horizon()).joined() for one in (together, alone)])
