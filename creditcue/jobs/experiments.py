@@ -38,7 +38,7 @@ def rolling_backtest(
     datasets = _prepare(spark, data_dir, folder, features, horizons)
 
     def replay(scored: Horizon) -> DataFrame:
-        trial = _Trial(datasets, scored, Sampling(seed=boosting.seed))
+        trial = _Trial(datasets, scored, Sampling(seed=boosting.seed), _cases(datasets, scored))
         scores = trial.scores(boosting).withColumn("period", F.lit(scored.cutoff))
         return scores.select("row_id", "period", "label", "score")
 
@@ -58,9 +58,10 @@ def negative_ratio_sweep(
     """Compare numbers of sampled non-purchases per purchase by how well they rank a later month."""
     folder = output_folder(spark, out_dir, "negative_ratio_sweep")
     datasets = _prepare(spark, data_dir, folder, features, [horizon, _months_back(horizon, 1)])
+    cases = materialize(_cases(datasets, horizon))
 
     def try_ratio(ratio: int) -> DataFrame:
-        trial = _Trial(datasets, horizon, Sampling(ratio, boosting.seed))
+        trial = _Trial(datasets, horizon, Sampling(ratio, boosting.seed), cases)
         return materialize(trial.scores(boosting).withColumn("ratio", F.lit(ratio)))
 
     scores = reduce(DataFrame.unionByName, map_concurrently(spark, try_ratio, ratios))
@@ -80,7 +81,8 @@ def feature_block_ablation(
     """Measure how well each feature block ranks the next month alone, against all together."""
     folder = output_folder(spark, out_dir, "feature_block_ablation")
     datasets = _prepare(spark, data_dir, folder, features, [horizon, _months_back(horizon, 1)])
-    trial = _Trial(datasets, horizon, Sampling(seed=boosting.seed))
+    cases = _cases(datasets, horizon)
+    trial = _Trial(datasets, horizon, Sampling(seed=boosting.seed), cases)
 
     def try_block(block: str | None) -> DataFrame:
         return materialize(trial.scores(boosting, block).withColumn("block", F.lit(block or "all")))
@@ -92,10 +94,12 @@ def feature_block_ablation(
 class _Trial:
     """The sampled month before a cutoff, and the cutoff month's cases in the same layout."""
 
-    def __init__(self, datasets: Datasets, scored: Horizon, sampling: Sampling) -> None:
+    def __init__(
+        self, datasets: Datasets, scored: Horizon, sampling: Sampling, cases: DataFrame
+    ) -> None:
         earlier = _months_back(scored, 1)
         self._training = datasets.training_set(earlier, earlier.cutoff, sampling)
-        self._cases = datasets.evaluation_set(scored, self._training.layout)
+        self._cases = cases
 
     def scores(self, boosting: Boosting, block: str | None = None) -> DataFrame:
         """Fit a model, on one block or on all, and score the cases."""
@@ -105,6 +109,11 @@ class _Trial:
         return model.score(self._cases).select("row_id", "label", "score", n_train)
 
 
+def _cases(datasets: Datasets, scored: Horizon) -> DataFrame:
+    """The cutoff month's cases in the layout of the month before, which no sampling affects."""
+    return datasets.evaluation_set(scored, datasets.layout(_months_back(scored, 1)))
+
+
 def _months_back(horizon: Horizon, count: int) -> Horizon:
     return replace(horizon, cutoff=add_months(horizon.cutoff, -count))
 
