@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditcue.operators.grouping import ROWS_PER_TASK, tasks_for
 from creditcue.schema import (
     EXTRACT_TABLES,
     LOG_TABLES,
@@ -94,16 +95,21 @@ class CsvExtracts(Extracts):
 
 
 def export_as_csv(source: Extracts, store: SnapshotStore) -> CsvExtracts:
-    """Put the five extracts into CSV files that hold exactly their values, unless that is done."""
+    """Put the five extracts into CSV files that hold exactly their values, unless that is done.
+
+    A large extract is written as many gzip files, each of which one task reads.
+    """
     spark = source.spark
 
+    def write_extract(name: str, target: CsvExtracts) -> None:
+        rows = source.read(name)
+        compression = "none" if tasks_for(rows) == 1 else "gzip"
+        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_TASK)
+        writer.csv(target.path(name), compression=compression, **_CSV_FORMAT)
+
     def write(path: str) -> dict:
         target = CsvExtracts(spark, path)
-        map_concurrently(
-            spark,
-            lambda name: source.read(name).write.csv(target.path(name), **_CSV_FORMAT),
-            EXTRACT_TABLES,
-        )
+        map_concurrently(spark, lambda name: write_extract(name, target), EXTRACT_TABLES)
         return {"tables": EXTRACT_TABLES}
 
     folder = store.folder("extracts", inputs=source.version())

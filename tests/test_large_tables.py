@@ -1,5 +1,7 @@
 """The paths that large tables take move fewer rows, and give the results of the plain ones."""
 
+from pathlib import Path
+
 import pytest
 
 from creditcue.catalog import all_jobs, sql_statements
@@ -7,6 +9,7 @@ from creditcue.functions.text import to_number
 from creditcue.jobs.inputs import training_datasets
 from creditcue.operators import grouping, imputation, panel
 from creditcue.plans.datasets import Datasets
+from creditcue.sources.extracts import Extracts, export_as_csv
 from creditcue.sources.store import SnapshotStore, StoredTable
 from creditcue.streaming import sinks
 from creditcue.timeline import Horizon
@@ -130,3 +133,11 @@ def test_a_later_horizon_builds_on_the_earlier_and_gets_the_same_features(spark,
     assert any("> 2016-02" in plan for plan in plans)
     alone = Datasets(together._tables, SnapshotStore(spark, f"{tmp_path}/alone"))
     assert_same_rows(*[one.training_features(Horizon()).joined() for one in (together, alone)])
+
+
+def test_large_extracts_are_handed_over_compressed_with_the_same_rows(spark, odd_dir, tmp_path):
+    tables = Extracts(spark, odd_dir)
+    files = export_as_csv(tables, SnapshotStore(spark, str(tmp_path)))
+    for name in ("train_profile", "train_log", "train_label"):
+        assert {file.suffix for file in Path(files.path(name)).glob("part-*")} == {".gz"}
+        assert_same_rows(files.read(name), tables.read(name))
