@@ -1,6 +1,8 @@
 """The tie rules and fallbacks of the imputers, and the edges of the encoders."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.sql import functions as F
 
 from creditcue.operators import encoding
@@ -53,3 +55,23 @@ def test_slots_become_indicators_and_a_null_gives_all_zeros(spark):
     groups = [encoding.as_one_hot(F.col(name), name, own) for name, own in slots.items()]
     vectors = encoding.vectorise(rows.select(*groups, "rate"), rows.columns).collect()
     assert [list(row.features) for row in vectors] == [[0, 1, 1, 0, 0, 0.5], [0, 0, 0, 0, 1, 0]]
+
+
+@pytest.mark.parametrize(("width", "kind"), [(20, DenseVector), (5000, SparseVector)])
+def test_scoring_vectors_are_dense_unless_the_vocabulary_is_large(spark, width, kind):
+    slots = {"code": range(2), "blank": range(2, 2), "level": range(2, width)}
+    schema = "code int, blank int, level int, rate double, held int"
+    rows = frame(spark, schema, [(1, None, 2, 0.5, 1), (None, None, width - 1, 0.0, 0)])
+    groups = [encoding.as_one_hot(F.col(name), name, own) for name, own in slots.items()]
+    inputs = rows.select(*groups, "rate", "held")
+    for columns in (rows.columns, list(slots)):
+        vectors = encoding.vectorise_for_scoring(inputs, columns).collect()
+        assert {type(row.features) for row in vectors} == {kind}
+        assert vectors == encoding.vectorise(inputs, columns).collect()
+
+
+@pytest.mark.parametrize("rate", [None, float("nan")])
+def test_scoring_refuses_an_input_that_is_no_number(spark, rate):
+    rows = frame(spark, "rate double", [(0.5,), (rate,)])
+    with pytest.raises(Py4JJavaError, match="null or NaN"):
+        encoding.vectorise_for_scoring(rows, ["rate"]).collect()
