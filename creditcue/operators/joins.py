@@ -10,14 +10,17 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, MapType, StringType
 
 from creditcue.session import shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
+# Spark searches a map entry by entry, so maps pay only if they are short and save many joins.
+_MAP_ENTRIES = 200
+_FEW_JOINS = 4
 _SALT = "_salt"
 _ENTRY = "_entry"
 
@@ -120,10 +123,17 @@ def join_categories(
     """Add ``<column>_<value>`` for each column: null if its category is null or unknown.
 
     ``lookup`` is a stored table with one row per ``column_name`` and non-null ``category``. Code
-    lists are normally tiny, so it is broadcast if it proves to be, and salted otherwise.
+    lists are normally tiny, so it is broadcast if it proves to be, and salted otherwise. Many
+    columns with few categories get a map each, in one step instead of a chain of joins.
     """
     entry = F.concat("column_name", F.lit(":"), "category").alias(_ENTRY)
     small = fits_broadcast(lookup.select(entry, value))
+    if small and len(columns) > _FEW_JOINS:
+        known = lookup.select("column_name", "category", value).dropna(subset="category")
+        if len(few := known.take(_MAP_ENTRIES + 1)) <= _MAP_ENTRIES:
+            kind = MapType(StringType(), lookup.schema[value].dataType)
+            found = {f"{name}_{value}": _from_map(name, few, kind) for name in columns}
+            return rows.withColumns(found)
     keys = {f"{_ENTRY}_{name}": F.concat(F.lit(f"{name}:"), F.col(name)) for name in columns}
     # Unfiltered, one broadcast serves all columns.
     shared = F.broadcast(lookup.select(entry, value))
@@ -137,3 +147,8 @@ def join_categories(
             hot = find_hot_keys(keyed, [key])
             joined = join_lookup(joined, entries, [key], spread_by=spread_by, hot=hot)
     return joined.drop(*keys)
+
+
+def _from_map(column: str, entries: Sequence[Row], kind: MapType) -> Column:
+    cells = [F.lit(cell) for name, *pair in entries if name == column for cell in pair]
+    return F.try_element_at(F.create_map(*cells).cast(kind), F.col(column).cast("string"))

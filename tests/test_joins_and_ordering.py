@@ -54,6 +54,21 @@ def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, monkeypatch):
         assert_same_rows(joined, [(1, "a", 0), (2, "b", None), (3, None, None)])
 
 
+@pytest.mark.parametrize("n_fillers", [0, 300])
+def test_many_columns_need_joins_only_for_a_long_code_list(spark, monkeypatch, n_fillers):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+    cells = [(1, "a", 7, "", "a", None), (2, "A", None, "a", None, "a")]
+    columns = "code string, level int, mark string, unlisted string, rare string"
+    rows = frame(spark, f"row_id long, {columns}", cells).repartition(2)
+    entries = [("code", "a", 0), ("level", "7", 1), ("mark", "", 2), ("rare", None, 3)]
+    entries += [("rare", "a", 4), *[("code", f"c{n}", 5 + n) for n in range(n_fillers)]]
+    lookup = frame(spark, "column_name string, category string, slot int", entries)
+    joined = joins.join_categories(rows, lookup, rows.columns[1:], "slot")
+    assert ("Join" in physical_plan(joined)) == bool(n_fillers)
+    slots = [(0, 1, 2, None, None), (None, None, None, None, 4)]
+    assert_same_rows(joined, [(*row, *found) for row, found in zip(cells, slots)])
+
+
 @pytest.mark.parametrize("within", [[], ["key"]])
 def test_number_rows_equals_a_window_and_stays_balanced(skewed, within):
     rows = skewed.withColumn("score", F.col("row_id") % 2)
