@@ -149,17 +149,24 @@ def fit_group_modes(
             F.lit(True).alias("is_fill"),
         )
 
+    spellings = count_categories(rows, columns)
     if for_new_rows:
         fills = fills_from(_count_in_groups(rows, hot, columns, tidy))
     else:
         is_hot = hot.splits() > 1
         fills = fills_from(_count_beside_gaps(rows.where(~is_hot), keys, columns, tidy))
         if hot.tiers:
-            # The cells of hot keys combine in the tasks that read them.
-            spellings = count_categories(rows.where(is_hot), columns, by=keys, nulls=True)
-            fills = fills.unionByName(fills_from(_merge_spellings(spellings, keys, tidy)))
+            # The cells of hot keys combine in the tasks that read them, so the pass that counts
+            # whole columns can count theirs too.
+            hot_keys = [F.when(is_hot, F.col(key)).alias(key) for key in keys]
+            cells = rows.select(is_hot.alias("_hot"), *hot_keys, *columns)
+            counts = count_categories(cells, columns, by=["_hot", *keys], nulls=True)
+            both = materialize(fills.unionByName(counts, allowMissingColumns=True))
+            hot_fills = fills_from(_merge_spellings(both.where("_hot"), keys, tidy))
+            fills = both.where("is_fill").drop("_hot").unionByName(hot_fills)
+            spellings = both.dropna(subset=["_hot", "category"])
         fills = fills.where(F.col("n_rows") > 0)
-    present = _merge_spellings(count_categories(rows, columns), [], tidy)
+    present = _merge_spellings(spellings, [], tidy)
     tally = materialize(fills.unionByName(present, allowMissingColumns=True))
 
     modes = [

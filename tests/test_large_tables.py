@@ -7,7 +7,7 @@ import pytest
 from creditcue.catalog import all_jobs, sql_statements
 from creditcue.functions.text import to_number
 from creditcue.jobs.inputs import training_datasets
-from creditcue.operators import grouping, imputation, panel
+from creditcue.operators import grouping, imputation, joins, panel
 from creditcue.plans.datasets import Datasets
 from creditcue.sources.extracts import Extracts, export_as_csv
 from creditcue.sources.store import SnapshotStore, StoredTable
@@ -39,6 +39,21 @@ def test_values_are_counted_only_where_a_group_has_a_gap(spark):
     assert_same_rows(counts, [(1, "code", value, 1) for value in ("x", None, "\x02", "")])
 
 
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_hot_keys_cost_the_modes_no_further_scan(spark, tmp_path, hot_key):
+    cells = [(hot_key, code) for code in ["z"] * 30 + ["y"] * 10 + [None] * 60]
+    cells += [(key, "a") for key in range(80)] + [(0, None), (99, None)]
+    schema = "row_id int, key int, code string"
+    made = frame(spark, schema, [(n, *cell) for n, cell in enumerate(cells)])
+    rows = StoredTable(spark, str(tmp_path)).write(made)
+    hot = joins.find_hot_keys(rows, ["key"], fraction=1.0)
+    with written_plans() as plans:
+        modes = imputation.fit_group_modes(rows, ["key"], ["code"], hot=hot)
+    assert hot.tiers and "".join(plans).count("code:string>") == 2
+    expected = [(key, code or ("a" if key == 0 else "z")) for key, code in cells]
+    assert_same_rows(modes.fill(rows).select("key", "code"), expected)
+
+
 def test_only_rows_with_a_gap_are_joined_to_the_modes(spark):
     rows = frame(spark, "row_id int, key int, code string", [(1, None, "x"), (2, None, None)])
     filled = imputation.fit_group_modes(rows, ["key"], ["code"]).fill_from_groups(rows)
