@@ -3,11 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditcue.catalog import all_jobs, sql_statements
-from creditcue.functions.text import to_number
+from creditcue.errors import DataError
+from creditcue.functions.text import strip_space, to_number
 from creditcue.jobs.inputs import training_datasets
 from creditcue.operators import grouping, imputation, joins, panel
+from creditcue.operators.checksums import RowCheck
 from creditcue.plans.datasets import Datasets
 from creditcue.sources.extracts import Extracts, export_as_csv
 from creditcue.sources.store import SnapshotStore, StoredTable
@@ -156,3 +159,35 @@ def test_large_extracts_are_handed_over_compressed_with_the_same_rows(spark, odd
     for name in ("train_profile", "train_log", "train_label"):
         assert {file.suffix for file in Path(files.path(name)).glob("part-*")} == {".gz"}
         assert_same_rows(files.read(name), tables.read(name))
+
+
+def test_only_rare_spellings_are_tidied_row_by_row(spark, monkeypatch):
+    monkeypatch.setattr(imputation, "_SPELLINGS_PER_COLUMN", 2)
+    long = "x " * imputation._LONGEST_SPELLING
+    codes = [long] * 4 + [" a"] * 3 + [" "] * 2 + ["b\t", None]
+    schema = "row_id int, key int, code string"
+    rows = frame(spark, schema, [(n, 1, code) for n, code in enumerate(codes)])
+    modes = imputation.fit_group_modes(rows, ["key"], ["code"], tidy=strip_space("category"))
+    marked = modes.tidied("code", lambda code: F.when(code.isNotNull(), "computed"))
+    expected = {" a": "a", " ": "", "b\t": "computed", long: "computed", None: None}
+    assert_same_rows(rows.select("code", marked).distinct(), expected.items())
+    tidied = rows.select("row_id", modes.tidied("code", strip_space))
+    assert_same_rows(tidied, rows.select("row_id", strip_space("code")))
+
+
+def test_the_history_is_neither_copied_for_its_check_nor_scattered(spark, odd_dir, tmp_path):
+    with written_plans() as plans:
+        training_datasets(spark, odd_dir, str(tmp_path))
+    files = list((tmp_path / "outcomes").rglob("part-*.parquet"))
+    assert 0 < len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cleaning = [plan for plan in plans if "CollectMetrics" in plan and "Join" in plan]
+    assert [plan.count("CollectMetrics") for plan in cleaning] == [1]
+
+
+@pytest.mark.parametrize("damage", ["explode(array(id, id)) as id", "id + 1 as id"])
+def test_a_check_by_a_narrow_scan_refuses_changed_rows(spark, tmp_path, damage):
+    check = RowCheck("rows", spark.range(10), ["id"], columnar=True)
+    table = StoredTable(spark, str(tmp_path))
+    with pytest.raises(DataError, match="cleaning changed"):
+        table.write(check.writing(check.reading().selectExpr(damage)), check=check.verify)
+    assert table.current() is None
